@@ -55,9 +55,9 @@ def value_table(baseline: DataFrame, current: DataFrame, roles: list[tuple[str,
 
 
 def column_totals(vt: DataFrame) -> DataFrame:
-    """Per column: ``N_b``, ``N_c`` and ``d`` (distinct values over both sides)."""
+    """Per column: ``tot_b``, ``tot_c`` and ``d`` (distinct values over both sides)."""
     return vt.groupBy("column", "kind").agg(
-        F.sum("n_b").alias("N_b"), F.sum("n_c").alias("N_c"), F.count(F.lit(1)).alias("d"))
+        F.sum("n_b").alias("tot_b"), F.sum("n_c").alias("tot_c"), F.count(F.lit(1)).alias("d"))
 
 
 def _with_totals(vt: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ def _with_totals(vt: DataFrame) -> DataFrame:
 def jensen_shannon(vt: DataFrame) -> DataFrame:
     """``(column, score)``: Jensen-Shannon distance of value shares, natural log."""
     t = _with_totals(vt)
-    p = F.col("n_b") / F.col("N_b")
-    q = F.col("n_c") / F.col("N_c")
+    p = F.col("n_b") / F.col("tot_b")
+    q = F.col("n_c") / F.col("tot_c")
     m = (p + q) / 2
 
     def kl(a: Column) -> Column:
@@ -81,7 +81,7 @@ def jensen_shannon(vt: DataFrame) -> DataFrame:
 def chi_square(vt: DataFrame) -> DataFrame:
     """``(column, d, statistic, p_value)``: goodness of fit of current counts to baseline shares."""
     t = _with_totals(vt)
-    e = F.col("n_b") / F.col("N_b") * F.col("N_c")
+    e = F.col("n_b") / F.col("tot_b") * F.col("tot_c")
     agg = t.groupBy("column").agg(
         F.first("d").alias("d"),
         F.sum(F.when(F.col("n_b") > 0, (F.col("n_c") - e) * (F.col("n_c") - e) / e)).alias("_s"),
@@ -100,7 +100,7 @@ def z_test(vt: DataFrame, max_values: int = 2) -> DataFrame:
     # The smallest value: numbers in numeric order, text in binary order.
     w = Window.partitionBy("column").orderBy(F.col("vnum").asc_nulls_last(), F.col("vstr").asc_nulls_last())
     first = t.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-    n1, n2 = F.col("N_b"), F.col("N_c")
+    n1, n2 = F.col("tot_b"), F.col("tot_c")
     p1, p2 = F.col("n_b") / n1, F.col("n_c") / n2
     p = (F.col("n_b") + F.col("n_c")) / (n1 + n2)
     den = F.sqrt(p * (1 - p) * (1 / n1 + 1 / n2))
@@ -114,10 +114,10 @@ def distribution_gaps(vt: DataFrame) -> DataFrame:
     """Per numeric value: ``|F_b - F_c|`` and the gap to the next value, from running counts."""
     num = vt.where(F.col("vnum").isNotNull()).select("column", "vnum", "n_b", "n_c")
     run = running_totals(num, ["column"], "vnum", ["n_b", "n_c"], with_next=True)
-    tot = num.groupBy("column").agg(F.sum("n_b").alias("N_b"), F.sum("n_c").alias("N_c"))
+    tot = num.groupBy("column").agg(F.sum("n_b").alias("tot_b"), F.sum("n_c").alias("tot_c"))
     run = run.join(F.broadcast(tot), "column")
-    diff = F.abs(F.col("cum_n_b") / F.col("N_b") - F.col("cum_n_c") / F.col("N_c"))
-    return run.select("column", "vnum", "n_b", "N_b", "N_c", diff.alias("gap"),
+    diff = F.abs(F.col("cum_n_b") / F.col("tot_b") - F.col("cum_n_c") / F.col("tot_c"))
+    return run.select("column", "vnum", "n_b", "tot_b", "tot_c", diff.alias("gap"),
                       (F.col("next_vnum") - F.col("vnum")).alias("step"))
 
 
@@ -126,14 +126,14 @@ def wasserstein(vt: DataFrame) -> DataFrame:
     ``max(population std of the baseline, 0.001)``."""
     g = distribution_gaps(vt)
     area = g.groupBy("column").agg(F.sum(F.coalesce(F.col("gap") * F.col("step"), F.lit(0.0))).alias("_w"),
-                                   F.first("N_b").alias("N_b"), F.first("N_c").alias("N_c"))
+                                   F.first("tot_b").alias("tot_b"), F.first("tot_c").alias("tot_c"))
     num = vt.where(F.col("vnum").isNotNull())
     mean = num.groupBy("column").agg((F.sum(F.col("n_b") * F.col("vnum")) / F.sum("n_b")).alias("_mu"))
     var = num.join(F.broadcast(mean), "column").groupBy("column").agg(
         (F.sum(F.col("n_b") * (F.col("vnum") - F.col("_mu")) ** 2) / F.sum("n_b")).alias("_var"))
     out = area.join(var, "column", "left")
     sd = F.greatest(F.sqrt(F.col("_var")), F.lit(0.001))
-    score = F.when((F.col("N_b") > 0) & (F.col("N_c") > 0), F.col("_w") / sd)
+    score = F.when((F.col("tot_b") > 0) & (F.col("tot_c") > 0), F.col("_w") / sd)
     return out.select("column", score.cast("double").alias("score"))
 
 
@@ -141,9 +141,9 @@ def kolmogorov_smirnov(vt: DataFrame) -> DataFrame:
     """``(column, statistic, p_value)``: two-sample statistic; exact p-value up to 10,000 values
     a side, the asymptotic Kolmogorov distribution beyond."""
     g = distribution_gaps(vt)
-    s = g.groupBy("column").agg(F.max("gap").alias("statistic"), F.first("N_b").alias("N_b"),
-                                F.first("N_c").alias("N_c"))
-    return s.select("column", "statistic", ks_p_udf(F.col("statistic"), F.col("N_b"), F.col("N_c")).alias("p_value"))
+    s = g.groupBy("column").agg(F.max("gap").alias("statistic"), F.first("tot_b").alias("tot_b"),
+                                F.first("tot_c").alias("tot_c"))
+    return s.select("column", "statistic", ks_p_udf(F.col("statistic"), F.col("tot_b"), F.col("tot_c")).alias("p_value"))
 
 
 def drift_report(
@@ -277,10 +277,22 @@ def column_quality(baseline: DataFrame, current: DataFrame, roles: list[tuple[st
     )
 
 
+def _total(cols: list[Column]) -> Column:
+    """Sum of many columns as one array fold (keeps expression trees shallow)."""
+    if not cols:
+        return F.lit(0)
+    return F.aggregate(F.array(*[c.cast("long") for c in cols]), F.lit(0).cast("long"), lambda a, x: a + x)
+
+
 def dataset_quality(tables: list[tuple[str, DataFrame]], roles: list[tuple[str, str]],
                     almost: float = 0.95) -> DataFrame:
     """Per side: rows, columns per role, missing cells, duplicate and empty rows, and empty,
-    constant, almost constant, duplicated and almost duplicated columns."""
+    constant, almost constant, duplicated and almost duplicated columns.
+
+    Column statistics come from one value-count aggregate over stacked ``(column, value)`` rows;
+    column pairs of the same type are compared by stacking ``(pair, equal)`` rows, so the plan
+    stays the same size whatever the number of columns.
+    """
     cols = [c for c, _ in roles]
     n_num = sum(1 for _, k in roles if k == "numerical")
     out = None
@@ -288,36 +300,39 @@ def dataset_quality(tables: list[tuple[str, DataFrame]], roles: list[tuple[str,
         d = df.select(*cols)
         types = {f.name: f.dataType.simpleString() for f in d.schema.fields}
         pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:] if types[a] == types[b]]
-        base = d.agg(
-            F.count(F.lit(1)).alias("rows"),
-            sum(F.count_if(F.col(c).isNull()) for c in cols).alias("missing_cells"),
-            F.count_if(~F.greatest(*[F.col(c).isNotNull() for c in cols])).alias("empty_rows"),
-            *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in cols],
-            *[F.count_if(F.col(a).eqNullSafe(F.col(b))).alias(f"_eq_{i}") for i, (a, b) in enumerate(pairs)],
-        )
+        base = d.agg(F.count(F.lit(1)).alias("rows"),
+                     F.count_if(~F.greatest(*[F.col(c).isNotNull() for c in cols])).alias("empty_rows"))
         distinct_rows = d.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
         long = d.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"))
                                             for c in cols])).alias("kv")).select("kv.*")
         vc = long.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-        per_col = vc.groupBy("c").agg(F.count(F.lit(1)).alias("nv"), F.max("n").alias("top"))
+        per_col = vc.groupBy("c").agg(F.count(F.lit(1)).alias("nv"), F.max("n").alias("top"),
+                                      F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"))
         pc = per_col.agg(F.count_if(F.col("nv") == 1).alias("constant_columns"),
-                         F.collect_list(F.struct("c", "top")).alias("_tops"))
-        row = base.crossJoin(distinct_rows).crossJoin(pc)
+                         F.sum("nulls").alias("missing_cells"),
+                         F.collect_list(F.struct("top", "nulls")).alias("_cols"))
+        if pairs:
+            eq = d.select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(a).eqNullSafe(F.col(b)).alias("e"))
+                                              for i, (a, b) in enumerate(pairs)])).alias("kv")).select("kv.*")
+            pe = eq.groupBy("i").agg(F.count_if("e").alias("same"))
+            pp = pe.agg(F.collect_list("same").alias("_pairs"))
+        else:
+            pp = d.sparkSession.range(1).select(F.array().cast("array<bigint>").alias("_pairs"))
+        row = base.crossJoin(distinct_rows).crossJoin(pc).crossJoin(pp)
         rows = F.col("rows")
         res = row.select(
             F.lit(side).alias("side"), rows.cast("long").alias("rows"),
             F.lit(n_num).cast("int").alias("n_numerical"), F.lit(len(cols) - n_num).cast("int").alias("n_categorical"),
-            F.col("missing_cells").cast("long"), (rows - F.col("_distinct")).cast("long").alias("duplicate_rows"),
+            F.coalesce(F.col("missing_cells"), F.lit(0)).cast("long").alias("missing_cells"),
+            (rows - F.col("_distinct")).cast("long").alias("duplicate_rows"),
             F.col("empty_rows").cast("long"),
-            sum(((F.col(f"_null_{c}") == rows) & (rows > 0)).cast("int") for c in cols).cast("int")
-            .alias("empty_columns"),
+            F.size(F.filter("_cols", lambda t: (t["nulls"] == rows) & (rows > 0))).cast("int").alias("empty_columns"),
             F.col("constant_columns").cast("int"),
-            F.size(F.filter("_tops", lambda t: t["top"] >= F.lit(almost) * rows)).cast("int")
+            F.size(F.filter("_cols", lambda t: t["top"] >= F.lit(almost) * rows)).cast("int")
             .alias("almost_constant_columns"),
-            (sum((F.col(f"_eq_{i}") == rows).cast("int") for i in range(len(pairs))) if pairs else F.lit(0))
-            .cast("int").alias("duplicated_columns"),
-            (sum((F.col(f"_eq_{i}") >= F.lit(almost) * rows).cast("int") for i in range(len(pairs)))
-             if pairs else F.lit(0)).cast("int").alias("almost_duplicated_columns"),
+            F.size(F.filter("_pairs", lambda x: x == rows)).cast("int").alias("duplicated_columns"),
+            F.size(F.filter("_pairs", lambda x: x >= F.lit(almost) * rows)).cast("int")
+            .alias("almost_duplicated_columns"),
         )
         out = res if out is None else out.unionByName(res)
     return out

@@ -16,6 +16,12 @@ from pyspark.sql import types as T
 from driftwood.functions.quantiles import exact_quantiles, quantiles_from_counts, value_counts
 from driftwood.functions.stats import kurtosis_corrected, skewness_corrected
 
+def _total(cols: list[Column]) -> Column:
+    if not cols:
+        return F.lit(0)
+    return F.aggregate(F.array(*[c.cast("long") for c in cols]), F.lit(0).cast("long"), lambda a, x: a + x)
+
+
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
@@ -32,7 +38,7 @@ def dataset_summary(df: DataFrame) -> DataFrame:
     integer = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
     n_int = sum(isinstance(f.dataType, integer) for f in df.schema.fields)
     n_str = sum(isinstance(f.dataType, T.StringType) for f in df.schema.fields)
-    missing = sum(F.count_if(F.col(c).isNull()) for c in df.columns) if df.columns else F.lit(0)
+    missing = _total([F.count_if(F.col(c).isNull()) for c in df.columns])
     return df.agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.lit(len(df.columns)).cast("int").alias("n_columns"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.running import running_totals
 from driftwood.operators import drift as dr
+from driftwood.operators.drift import _total
 from driftwood.operators.features import align_columns, select_by_role
 from driftwood.plans.tables import current_table, table, utc_day
 from driftwood.schema import CATEGORICAL, FEATURES, NUMERICAL, TARGET
@@ -128,7 +129,7 @@ def quality_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     d = table(spark, data_dir, "monitoring_batches")
     cells = d.agg(F.count(F.lit(1)).alias("rows"),
-                  sum(F.count_if(F.col(c).isNull()) for c in QUALITY_COLUMNS).alias("nulls"))
+                  _total([F.count_if(F.col(c).isNull()) for c in QUALITY_COLUMNS]).alias("nulls"))
     distinct = d.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     s = cells.crossJoin(distinct)
     shares = s.select(F.explode(F.array(
