@@ -70,3 +70,22 @@ def pick_smallest(
     edge = edge.withColumn(out, (F.col("_before") + rank) <= F.col("_quota"))
     res = settled.unionByName(edge)
     return res.drop("_bucket", "_quota", "_before", "_state")
+
+
+def positions(df: DataFrame, u: str, tie: str, groups: list[str] | None = None, n_buckets: int = 1024,
+              out: str = "_position") -> DataFrame:
+    """0-based position of each row within its group in ``(u, tie)`` order.
+
+    Rows are cut into ``n_buckets`` ranges of ``u``; bucket sizes (a small table) give each
+    bucket's offset, and rows are ranked only within their bucket, so no task holds a whole group.
+    """
+    groups = groups or []
+    b = F.least(F.floor(F.col(u) * n_buckets), F.lit(n_buckets - 1)).cast("int")
+    d = df.withColumn("_bucket", b)
+    keys = groups + ["_bucket"]
+    sizes = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bsize"))
+    w = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, F.coalesce(F.sum("_bsize").over(w), F.lit(0)).alias("_before"))
+    d = d.join(F.broadcast(offsets), keys, "left")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(u), F.col(tie)))
+    return d.withColumn(out, F.col("_before") + rank - 1).drop("_bucket", "_before")

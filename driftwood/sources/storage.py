@@ -70,3 +70,10 @@ def read_committed(spark: SparkSession, path: str) -> DataFrame:
     if not committed(spark, path):
         raise FileNotFoundError(f"no committed table at {path}")
     return spark.read.parquet(path)
+
+
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: cuts the lineage, so later stages read
+    the stored rows instead of recomputing them, and a lost executor costs one stage, not the job."""
+    write_table(df, path)
+    return spark.read.parquet(path)
