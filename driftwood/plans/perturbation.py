@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from driftwood.operators import drift as dr
 from driftwood.operators import perturb as pt
 from driftwood.operators.sampling import sample_exact
+from driftwood.plans.monitoring import drift_thresholds
 from driftwood.plans.tables import baseline_rows, table
 from driftwood.schema import CATEGORICAL, NUMERICAL, TARGET
 from driftwood.sources.storage import job_dir, materialize, write_table
@@ -145,15 +146,9 @@ def scenario_drift_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, data_dir, "scenario_drift_matrix")
     write_table(rows, f"{out}/scenarios", partition_by=["scenario"])
     rows = spark.read.parquet(f"{out}/scenarios")
-    base = stored_baseline(spark, data_dir)
+    base = spark.read.parquet(job_dir(spark, data_dir, "baseline_rows"))
     n = base.count()
-    dist = 0.1
-    try:
-        from driftwood.plans.monitoring import drift_thresholds
-
-        dist, _ = drift_thresholds(spark, data_dir)
-    except Exception:
-        pass
+    dist, _ = drift_thresholds(spark, data_dir)
     roles = [(c, "numerical") for c in NUMERICAL] + [(c, "categorical") for c in CATEGORICAL] + [(TARGET, "categorical")]
     reports = []
     for name in valid:
