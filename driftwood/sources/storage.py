@@ -77,3 +77,10 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     the stored rows instead of recomputing them, and a lost executor costs one stage, not the job."""
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+def glob_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files matching a glob pattern (a directory listing, no data read)."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return sorted(str(s.getPath().toString()) for s in (found or []) if s.isFile())
