@@ -26,7 +26,7 @@ def sf001(data_root):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
-    path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    path = os.path.join(data_root, "odd")
     if not os.path.isdir(path):
         pytest.skip("no odd-rows folder next to the data folders")
     return path
