@@ -134,9 +134,11 @@ def attach_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold encodings for training rows, full-training encodings for test rows."""
     rows = ensure_splits(spark, data_dir)
-    train = stratified_kfold(rows.where(F.col("split") == "train"), TARGET, KEY, 2, FOLD_SEED)
+    work = job_dir(spark, data_dir, "target_encode")
+    train = materialize(spark, stratified_kfold(rows.where(F.col("split") == "train"), TARGET, KEY, 2, FOLD_SEED),
+                        f"{work}/train_folds")
     test = rows.where(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
-    stats = target_statistics_of(train, FEATURES, "fold")
+    stats = materialize(spark, target_statistics_of(train, FEATURES, "fold"), f"{work}/stats")
     prior = train.agg(F.avg(TARGET)).first()[0]
     sizes = md.vocabulary_sizes(stats)
     enc_train = md.encode(train, stats, FEATURES, prior, sizes, fold="fold")
@@ -164,7 +166,7 @@ def train_model(spark: SparkSession, train_rows: DataFrame, model_path: str, fea
     eval_rows = held.where(F.col("split") == "test").drop("split")
     fit_rows = materialize(spark, fit_rows, f"{work}/fit_rows")
     eval_rows = materialize(spark, eval_rows, f"{work}/eval_rows")
-    oof_stats = md.target_statistics(fit_rows, features, TARGET, "fold")
+    oof_stats = materialize(spark, md.target_statistics(fit_rows, features, TARGET, "fold"), f"{work}/oof_stats")
     prior = float(fit_rows.agg(F.avg(TARGET)).first()[0])
     sizes = md.vocabulary_sizes(oof_stats)
     enc_cols = [f + "__enc" for f in features]
