@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 from driftwood.operators.evaluate import roc_auc
 from driftwood.schema import MISSING
 
-# Largest vocabulary that is broadcast to the encoding joins.
-BROADCAST_VOCABULARY = 1_000_000
+# Largest total vocabulary (distinct values over all features) broadcast as lookup maps.
+BROADCAST_VOCABULARY = 2_000_000
 SMOOTHING = 1.0
 
 
@@ -58,26 +58,56 @@ def vocabulary_sizes(stats: DataFrame) -> dict[str, int]:
     return {r["feature"]: int(r["n"]) for r in rows}
 
 
+def _lookup_row(stats: DataFrame, features: list[str], fold: str | None) -> DataFrame:
+    """One row holding, per feature, a map from value to ``(pos, cnt)`` over all training rows and,
+    with folds, a map from ``value|fold`` to the fold's own ``(pos, cnt)``."""
+    tot = stats.groupBy("feature", "value").agg(F.sum("pos").alias("pos"), F.sum("cnt").alias("cnt"))
+    maps = tot.groupBy("feature").agg(
+        F.map_from_entries(F.collect_list(F.struct("value", F.struct("pos", "cnt")))).alias("m"))
+    row = maps.groupBy().pivot("feature", features).agg(F.first("m"))
+    row = row.select(*[F.col(f"`{f}`").alias(f"_tot_{f}") for f in features])
+    if fold:
+        own = stats.withColumn("_k", F.concat_ws("|", "value", F.col("fold").cast("string")))
+        omaps = own.groupBy("feature").agg(
+            F.map_from_entries(F.collect_list(F.struct("_k", F.struct("pos", "cnt")))).alias("m"))
+        orow = omaps.groupBy().pivot("feature", features).agg(F.first("m"))
+        orow = orow.select(*[F.col(f"`{f}`").alias(f"_own_{f}") for f in features])
+        row = row.crossJoin(orow)
+    return row
+
+
 def encode(df: DataFrame, stats: DataFrame, features: list[str], prior: float, sizes: dict[str, int],
            fold: str | None = None, a: float = SMOOTHING, suffix: str = "") -> DataFrame:
     """Replace each feature by its smoothed rate; with ``fold``, statistics of the row's own fold
-    are subtracted (out-of-fold). A value without counted rows gets the prior."""
+    are subtracted (out-of-fold). A value without counted rows gets the prior.
+
+    When all vocabularies together are small enough, they travel as one broadcast row of maps and
+    every feature is a map lookup in the same pass; otherwise each feature is a shuffle join.
+    """
+    if sum(sizes.get(f, 0) for f in features) <= BROADCAST_VOCABULARY:
+        out = df.crossJoin(F.broadcast(_lookup_row(stats, features, fold)))
+        for f in features:
+            v = as_category(df, f)
+            t = F.element_at(F.col(f"_tot_{f}"), v)
+            pos, cnt = F.coalesce(t["pos"], F.lit(0.0)), F.coalesce(t["cnt"], F.lit(0.0))
+            if fold:
+                o = F.element_at(F.col(f"_own_{f}"), F.concat_ws("|", v, F.col(fold).cast("string")))
+                pos = pos - F.coalesce(o["pos"], F.lit(0.0))
+                cnt = cnt - F.coalesce(o["cnt"], F.lit(0.0))
+            out = out.withColumn(f + suffix, (pos + F.lit(a * prior)) / (cnt + F.lit(a)))
+        drop = [f"_tot_{f}" for f in features] + ([f"_own_{f}" for f in features] if fold else [])
+        return out.drop(*drop)
     out = df
     for f in features:
         s = stats.where(F.col("feature") == f)
         tot = s.groupBy("value").agg(F.sum("pos").alias("_tp"), F.sum("cnt").alias("_tc"))
-        small = sizes.get(f, 0) <= BROADCAST_VOCABULARY
-
-        def side(t: DataFrame) -> DataFrame:
-            return F.broadcast(t) if small else t
-
         out = out.withColumn("_v", as_category(out, f))
-        out = out.join(side(tot.withColumnRenamed("value", "_v")), "_v", "left")
+        out = out.join(tot.withColumnRenamed("value", "_v"), "_v", "left")
         pos, cnt = F.coalesce(F.col("_tp"), F.lit(0.0)), F.coalesce(F.col("_tc"), F.lit(0.0))
         if fold:
             own = s.select(F.col("value").alias("_v"), F.col("fold").alias(fold),
                            F.col("pos").alias("_op"), F.col("cnt").alias("_oc"))
-            out = out.join(side(own), ["_v", fold], "left")
+            out = out.join(own, ["_v", fold], "left")
             pos = pos - F.coalesce(F.col("_op"), F.lit(0.0))
             cnt = cnt - F.coalesce(F.col("_oc"), F.lit(0.0))
         enc = (pos + F.lit(a * prior)) / (cnt + F.lit(a))

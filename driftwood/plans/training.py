@@ -54,16 +54,20 @@ def prepare_splits(df: DataFrame, out_dir: str | None = None, test_size: float =
     if df.limit(1).count() == 0:
         raise ValueError("the labelled table is empty")
     clean, quarantined = labelled_rows(df)
-    rows = stratified_split(add_flag_score(clean), TARGET, KEY, test_size, seed)
     if out_dir:
         spark = df.sparkSession
+        # The cleaned rows feed the class counts, the exact pick and three outputs: store them once.
+        clean = materialize(spark, clean, f"{out_dir}/_clean")
+        write_table(quarantined, f"{out_dir}/quarantine")
+        quarantined = spark.read.parquet(f"{out_dir}/quarantine")
+    rows = stratified_split(add_flag_score(clean), TARGET, KEY, test_size, seed)
+    if out_dir:
+        rows = materialize(spark, rows, f"{out_dir}/_rows")
         write_table(rows.select(KEY, "split", *FEATURES, "many_no"), f"{out_dir}/features", ["split"])
         write_table(rows.select(KEY, "split", TARGET), f"{out_dir}/labels", ["split"])
-        write_table(quarantined, f"{out_dir}/quarantine")
         feats = spark.read.parquet(f"{out_dir}/features")
         labels = spark.read.parquet(f"{out_dir}/labels")
         rows = feats.join(labels, [KEY, "split"])
-        quarantined = spark.read.parquet(f"{out_dir}/quarantine")
     return rows, quarantined
 
 
