@@ -29,6 +29,18 @@ def running_totals(
     """
     key = F.col(order) if not descending else -F.col(order)
     d = df.withColumn("_o", key.cast("double"))
+    if n_ranges <= 1:
+        # Many small groups: one window per group is already parallel across groups.
+        win = Window.partitionBy(*groups).orderBy("_o")
+        run = win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        for c in sums:
+            d = d.withColumn(f"cum_{c}", F.sum(c).over(run))
+        if with_next:
+            nxt = F.lead("_o").over(win)
+            d = d.withColumn(f"next_{order}", -nxt if descending else nxt)
+            for c in sums:
+                d = d.withColumn(f"next_{c}", F.lead(c).over(win))
+        return d.drop("_o")
     probs = [i / n_ranges for i in range(1, n_ranges)]
     if groups:
         bounds = d.groupBy(*groups).agg(F.percentile_approx("_o", probs, 1000).alias("_bounds"))

@@ -32,9 +32,11 @@ def _is_numeric(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, NUMERIC_TYPES)
 
 
-def stacked_values(df: DataFrame, roles: list[tuple[str, str]], side: int) -> DataFrame:
-    """``(side, column, kind, vnum, vstr)`` per row and column with drift null rules applied:
-    a null in a text column becomes ``'missing'``; other nulls are dropped."""
+def stacked_values(df: DataFrame, roles: list[tuple[str, str]], side: int,
+                   keep: list[str] | None = None) -> DataFrame:
+    """``(keep..., column, kind, vnum, vstr, side)`` per row and column with drift null rules
+    applied: a null in a text column becomes ``'missing'``; other nulls are dropped."""
+    keep = keep or []
     items = []
     for c, kind in roles:
         if _is_numeric(df, c):
@@ -43,7 +45,7 @@ def stacked_values(df: DataFrame, roles: list[tuple[str, str]], side: int) -> Da
             vnum, vstr = F.lit(None).cast("double"), F.coalesce(F.col(c).cast("string"), F.lit(MISSING))
         items.append(F.struct(F.lit(c).alias("column"), F.lit(kind).alias("kind"),
                               vnum.alias("vnum"), vstr.alias("vstr")))
-    s = df.select(F.explode(F.array(*items)).alias("kv")).select("kv.*")
+    s = df.select(*keep, F.explode(F.array(*items)).alias("kv")).select(*keep, "kv.*")
     return s.where(F.col("vnum").isNotNull() | F.col("vstr").isNotNull()).withColumn("side", F.lit(side))
 
 
@@ -54,19 +56,21 @@ def value_table(baseline: DataFrame, current: DataFrame, roles: list[tuple[str,
         F.count_if(F.col("side") == 0).alias("n_b"), F.count_if(F.col("side") == 1).alias("n_c"))
 
 
-def column_totals(vt: DataFrame) -> DataFrame:
+def column_totals(vt: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per column: ``tot_b``, ``tot_c`` and ``d`` (distinct values over both sides)."""
-    return vt.groupBy("column", "kind").agg(
+    return vt.groupBy(*(keys or []), "column", "kind").agg(
         F.sum("n_b").alias("tot_b"), F.sum("n_c").alias("tot_c"), F.count(F.lit(1)).alias("d"))
 
 
-def _with_totals(vt: DataFrame) -> DataFrame:
-    return vt.join(F.broadcast(column_totals(vt)), ["column", "kind"])
+def _with_totals(vt: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    tot = column_totals(vt, keys)
+    return vt.join(tot if keys else F.broadcast(tot), [*(keys or []), "column", "kind"])
 
 
-def jensen_shannon(vt: DataFrame) -> DataFrame:
+def jensen_shannon(vt: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``(column, score)``: Jensen-Shannon distance of value shares, natural log."""
-    t = _with_totals(vt)
+    k = keys or []
+    t = _with_totals(vt, keys)
     p = F.col("n_b") / F.col("tot_b")
     q = F.col("n_c") / F.col("tot_c")
     m = (p + q) / 2
@@ -74,76 +78,82 @@ def jensen_shannon(vt: DataFrame) -> DataFrame:
     def kl(a: Column) -> Column:
         return F.when(a > 0, a * F.ln(a / m)).otherwise(F.lit(0.0))
 
-    agg = t.groupBy("column").agg(F.sum(kl(p)).alias("_kp"), F.sum(kl(q)).alias("_kq"))
-    return agg.select("column", F.sqrt(F.greatest((F.col("_kp") + F.col("_kq")) / 2, F.lit(0.0))).alias("score"))
+    agg = t.groupBy(*k, "column").agg(F.sum(kl(p)).alias("_kp"), F.sum(kl(q)).alias("_kq"))
+    return agg.select(*k, "column", F.sqrt(F.greatest((F.col("_kp") + F.col("_kq")) / 2, F.lit(0.0))).alias("score"))
 
 
-def chi_square(vt: DataFrame) -> DataFrame:
+def chi_square(vt: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``(column, d, statistic, p_value)``: goodness of fit of current counts to baseline shares."""
-    t = _with_totals(vt)
+    k = keys or []
+    t = _with_totals(vt, keys)
     e = F.col("n_b") / F.col("tot_b") * F.col("tot_c")
-    agg = t.groupBy("column").agg(
+    agg = t.groupBy(*k, "column").agg(
         F.first("d").alias("d"),
         F.sum(F.when(F.col("n_b") > 0, (F.col("n_c") - e) * (F.col("n_c") - e) / e)).alias("_s"),
         F.count_if((F.col("n_b") == 0) & (F.col("n_c") > 0)).alias("_unseen"),
     )
     stat = F.when(F.col("_unseen") > 0, F.lit(None).cast("double")).otherwise(F.col("_s"))
-    agg = agg.select("column", F.col("d").cast("int").alias("d"), stat.alias("statistic"), "_unseen")
+    agg = agg.select(*k, "column", F.col("d").cast("int").alias("d"), stat.alias("statistic"), "_unseen")
     p = F.when(F.col("_unseen") > 0, F.lit(0.0)).otherwise(chi2_p_udf(F.col("statistic"), F.col("d") - 1))
-    return agg.select("column", "d", "statistic", p.alias("p_value"))
+    return agg.select(*k, "column", "d", "statistic", p.alias("p_value"))
 
 
-def z_test(vt: DataFrame, max_values: int = 2) -> DataFrame:
+def z_test(vt: DataFrame, max_values: int = 2, keys: list[str] | None = None) -> DataFrame:
     """``(column, z, p_value)`` for columns with at most ``max_values`` distinct values: pooled
     two-proportion test on the share of the smallest value."""
-    t = _with_totals(vt).where(F.col("d") <= max_values)
+    k = keys or []
+    t = _with_totals(vt, keys).where(F.col("d") <= max_values)
     # The smallest value: numbers in numeric order, text in binary order.
-    w = Window.partitionBy("column").orderBy(F.col("vnum").asc_nulls_last(), F.col("vstr").asc_nulls_last())
+    w = Window.partitionBy(*k, "column").orderBy(F.col("vnum").asc_nulls_last(), F.col("vstr").asc_nulls_last())
     first = t.withColumn("_r", F.row_number().over(w)).where("_r = 1")
     n1, n2 = F.col("tot_b"), F.col("tot_c")
     p1, p2 = F.col("n_b") / n1, F.col("n_c") / n2
     p = (F.col("n_b") + F.col("n_c")) / (n1 + n2)
     den = F.sqrt(p * (1 - p) * (1 / n1 + 1 / n2))
     z = F.when(F.col("d") == 1, F.lit(0.0)).otherwise((p1 - p2) / den)
-    out = first.select("column", z.cast("double").alias("z"), "d")
+    out = first.select(*k, "column", z.cast("double").alias("z"), "d")
     pval = F.when(F.col("d") == 1, F.lit(1.0)).otherwise(normal_p_udf(F.col("z")))
-    return out.select("column", "z", pval.alias("p_value"))
+    return out.select(*k, "column", "z", pval.alias("p_value"))
 
 
-def distribution_gaps(vt: DataFrame) -> DataFrame:
+def distribution_gaps(vt: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per numeric value: ``|F_b - F_c|`` and the gap to the next value, from running counts."""
-    num = vt.where(F.col("vnum").isNotNull()).select("column", "vnum", "n_b", "n_c")
-    run = running_totals(num, ["column"], "vnum", ["n_b", "n_c"], with_next=True)
-    tot = num.groupBy("column").agg(F.sum("n_b").alias("tot_b"), F.sum("n_c").alias("tot_c"))
-    run = run.join(F.broadcast(tot), "column")
+    k = keys or []
+    num = vt.where(F.col("vnum").isNotNull()).select(*k, "column", "vnum", "n_b", "n_c")
+    # Per-key reports (one per check hour) have many small groups: plain windows suffice there.
+    run = running_totals(num, [*k, "column"], "vnum", ["n_b", "n_c"], with_next=True, n_ranges=1 if k else 64)
+    tot = num.groupBy(*k, "column").agg(F.sum("n_b").alias("tot_b"), F.sum("n_c").alias("tot_c"))
+    run = run.join(tot if k else F.broadcast(tot), [*k, "column"])
     diff = F.abs(F.col("cum_n_b") / F.col("tot_b") - F.col("cum_n_c") / F.col("tot_c"))
-    return run.select("column", "vnum", "n_b", "tot_b", "tot_c", diff.alias("gap"),
+    return run.select(*k, "column", "vnum", "n_b", "tot_b", "tot_c", diff.alias("gap"),
                       (F.col("next_vnum") - F.col("vnum")).alias("step"))
 
 
-def wasserstein(vt: DataFrame) -> DataFrame:
+def wasserstein(vt: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``(column, score)``: area between the empirical distribution functions, divided by
     ``max(population std of the baseline, 0.001)``."""
-    g = distribution_gaps(vt)
-    area = g.groupBy("column").agg(F.sum(F.coalesce(F.col("gap") * F.col("step"), F.lit(0.0))).alias("_w"),
+    k = keys or []
+    g = distribution_gaps(vt, keys)
+    area = g.groupBy(*k, "column").agg(F.sum(F.coalesce(F.col("gap") * F.col("step"), F.lit(0.0))).alias("_w"),
                                    F.first("tot_b").alias("tot_b"), F.first("tot_c").alias("tot_c"))
     num = vt.where(F.col("vnum").isNotNull())
-    mean = num.groupBy("column").agg((F.sum(F.col("n_b") * F.col("vnum")) / F.sum("n_b")).alias("_mu"))
-    var = num.join(F.broadcast(mean), "column").groupBy("column").agg(
+    mean = num.groupBy(*k, "column").agg((F.sum(F.col("n_b") * F.col("vnum")) / F.sum("n_b")).alias("_mu"))
+    var = num.join(mean if k else F.broadcast(mean), [*k, "column"]).groupBy(*k, "column").agg(
         (F.sum(F.col("n_b") * (F.col("vnum") - F.col("_mu")) ** 2) / F.sum("n_b")).alias("_var"))
-    out = area.join(var, "column", "left")
+    out = area.join(var, [*k, "column"], "left")
     sd = F.greatest(F.sqrt(F.col("_var")), F.lit(0.001))
     score = F.when((F.col("tot_b") > 0) & (F.col("tot_c") > 0), F.col("_w") / sd)
-    return out.select("column", score.cast("double").alias("score"))
+    return out.select(*k, "column", score.cast("double").alias("score"))
 
 
-def kolmogorov_smirnov(vt: DataFrame) -> DataFrame:
+def kolmogorov_smirnov(vt: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``(column, statistic, p_value)``: two-sample statistic; exact p-value up to 10,000 values
     a side, the asymptotic Kolmogorov distribution beyond."""
-    g = distribution_gaps(vt)
-    s = g.groupBy("column").agg(F.max("gap").alias("statistic"), F.first("tot_b").alias("tot_b"),
+    k = keys or []
+    g = distribution_gaps(vt, keys)
+    s = g.groupBy(*k, "column").agg(F.max("gap").alias("statistic"), F.first("tot_b").alias("tot_b"),
                                 F.first("tot_c").alias("tot_c"))
-    return s.select("column", "statistic", ks_p_udf(F.col("statistic"), F.col("tot_b"), F.col("tot_c")).alias("p_value"))
+    return s.select(*k, "column", "statistic", ks_p_udf(F.col("statistic"), F.col("tot_b"), F.col("tot_c")).alias("p_value"))
 
 
 def drift_report(
@@ -170,32 +180,34 @@ def drift_report(
 
 def drift_report_from_values(vt: DataFrame, roles: list[tuple[str, str]], baseline_rows: int,
                              distance_threshold: float = DISTANCE_THRESHOLD,
-                             p_threshold: float = P_VALUE_THRESHOLD) -> DataFrame:
-    """:func:`drift_report` from a prepared value table."""
-    tot = column_totals(vt)
+                             p_threshold: float = P_VALUE_THRESHOLD, keys: list[str] | None = None) -> DataFrame:
+    """:func:`drift_report` from a prepared value table; ``keys`` add group columns (one report
+    per key value, e.g. per check hour)."""
+    k = keys or []
+    tot = column_totals(vt, keys)
     large = baseline_rows > SMALL_BASELINE_ROWS
     many = (F.col("kind") == "numerical") & (F.col("d") > MANY_VALUES)
     if large:
         method = F.when(many, F.lit("wasserstein")).otherwise(F.lit("jensen_shannon"))
-        scores = wasserstein(vt).withColumn("method", F.lit("wasserstein")).unionByName(
-            jensen_shannon(vt).withColumn("method", F.lit("jensen_shannon")))
+        scores = wasserstein(vt, keys).withColumn("method", F.lit("wasserstein")).unionByName(
+            jensen_shannon(vt, keys).withColumn("method", F.lit("jensen_shannon")))
         threshold = F.lit(float(distance_threshold))
         drifted = F.col("score") >= threshold
     else:
         method = F.when(many, F.lit("ks")).when(F.col("d") > 2, F.lit("chi_square")).otherwise(F.lit("z_test"))
-        scores = (kolmogorov_smirnov(vt).select("column", F.col("p_value").alias("score"))
+        scores = (kolmogorov_smirnov(vt, keys).select(*k, "column", F.col("p_value").alias("score"))
                   .withColumn("method", F.lit("ks"))
-                  .unionByName(chi_square(vt).select("column", F.col("p_value").alias("score"))
+                  .unionByName(chi_square(vt, keys).select(*k, "column", F.col("p_value").alias("score"))
                                .withColumn("method", F.lit("chi_square")))
-                  .unionByName(z_test(vt).select("column", F.col("p_value").alias("score"))
+                  .unionByName(z_test(vt, keys=keys).select(*k, "column", F.col("p_value").alias("score"))
                                .withColumn("method", F.lit("z_test"))))
         threshold = F.lit(float(p_threshold))
         drifted = F.col("score") < threshold
-    rep = tot.select("column", "kind", F.col("d").cast("long").alias("n_distinct"), method.alias("method"))
-    rep = rep.join(scores, ["column", "method"], "left")
-    rep = rep.select("column", "kind", "n_distinct", "method", "score", threshold.alias("threshold"),
+    rep = tot.select(*k, "column", "kind", F.col("d").cast("long").alias("n_distinct"), method.alias("method"))
+    rep = rep.join(scores, [*k, "column", "method"], "left")
+    rep = rep.select(*k, "column", "kind", "n_distinct", "method", "score", threshold.alias("threshold"),
                      F.coalesce(drifted, F.lit(False)).alias("drifted"))
-    w = Window.partitionBy()
+    w = Window.partitionBy(*k)
     n_cols = len(roles)
     rep = rep.withColumn("n_drifted_columns", F.sum(F.col("drifted").cast("int")).over(w).cast("int"))
     rep = rep.withColumn("share_drifted_columns", F.col("n_drifted_columns") / F.lit(float(n_cols)))

@@ -37,3 +37,16 @@ def streaming_score_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, data_dir, "stream_scores")
     dv.score_stream(spark, _source(data_dir), model, out, f"{out}/checkpoint", pattern=PATTERN)
     return dv.predictions_table(spark, out)
+
+
+def hourly_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly seven-day drift checks of delivered records against the training baseline."""
+    from driftwood.plans.monitoring import _roles, drift_thresholds
+    from driftwood.plans.tables import table
+    from driftwood.streaming import hourly
+
+    out = job_dir(spark, data_dir, "stream_hourly_drift")
+    dist, p = drift_thresholds(spark, data_dir)
+    hourly.hourly_drift_stream(spark, table(spark, data_dir, "bank_train"), _source(data_dir), out,
+                               f"{out}/checkpoint", _roles("all"), dist, p, pattern=PATTERN)
+    return hourly.hourly_checks_table(spark, out)
