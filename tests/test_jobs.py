@@ -82,3 +82,29 @@ def test_prepare_splits_quarantine_and_sizes(spark):
     assert quarantined.count() == 3
     assert out.where("split = 'test'").count() == 4
     assert out.select("id").distinct().count() == 20
+
+
+def test_hourly_checks_match_a_direct_report(spark, data_root):
+    from driftwood.operators import drift as dr
+    from driftwood.operators.records import current_records
+    from driftwood.plans.monitoring import _roles
+    from driftwood.streaming import hourly
+
+    d = f"{data_root}/sf0.001"
+    base = spark.read.parquet(f"{d}/bank_train.parquet")
+    deliveries = spark.read.parquet(f"{d}/monitoring_batches.parquet")
+    first, last = hourly.check_bounds(deliveries)
+    roles = _roles("all")
+    for h in (first, first + 200 * hourly.HOUR, last):
+        got = {r["column"]: r for r in hourly.hourly_drift(base, deliveries, roles, hours=(h, h)).collect()}
+        counted = deliveries.where(
+            (F.unix_micros("event_time") >= h - hourly.WINDOW) & (F.unix_micros("event_time") < h)
+            & (F.unix_micros("received_at") <= h + hourly.LATE))
+        cur = current_records(counted)
+        want = {r["column"]: r for r in dr.drift_report(base, cur, roles).collect()}
+        assert set(got) == set(want)
+        n = cur.count()
+        for c, w in want.items():
+            assert got[c]["method"] == w["method"]
+            assert got[c]["score"] == pytest.approx(w["score"], abs=1e-9)
+            assert got[c]["n_current"] == n
