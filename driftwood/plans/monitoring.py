@@ -11,7 +11,7 @@ from driftwood.operators.drift import _total
 from driftwood.operators.features import align_columns, select_by_role
 from driftwood.plans.tables import current_table, table, utc_day
 from driftwood.schema import CATEGORICAL, FEATURES, NUMERICAL, TARGET
-from driftwood.sources.storage import job_dir, write_table
+from driftwood.sources.storage import job_dir, materialize, write_table
 
 QUALITY_COLUMNS = FEATURES + [TARGET]
 
@@ -33,6 +33,13 @@ def _pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return table(spark, data_dir, "bank_train"), current_table(spark, data_dir)
 
 
+def _values(spark: SparkSession, data_dir: str, kinds: str) -> DataFrame:
+    """The baseline/current value table of one role group, stored once per job: every statistic
+    reads it instead of rescanning and restacking both tables."""
+    b, c = _pair(spark, data_dir)
+    return materialize(spark, dr.value_table(b, c, _roles(kinds)), job_dir(spark, data_dir, f"values_{kinds}"))
+
+
 def _roles(kinds: str = "all") -> list[tuple[str, str]]:
     num = [(c, "numerical") for c in NUMERICAL]
     cat = [(c, "categorical") for c in CATEGORICAL] + [(TARGET, "categorical")]
@@ -40,8 +47,7 @@ def _roles(kinds: str = "all") -> list[tuple[str, str]]:
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, c = _pair(spark, data_dir)
-    return dr.wasserstein(dr.value_table(b, c, _roles("numerical")))
+    return dr.wasserstein(_values(spark, data_dir, "numerical"))
 
 
 def approx_drift_wasserstein(spark: SparkSession, data_dir: str, resolution: float = 0.002) -> DataFrame:
@@ -67,35 +73,32 @@ def approx_drift_wasserstein(spark: SparkSession, data_dir: str, resolution: flo
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, c = _pair(spark, data_dir)
-    return dr.jensen_shannon(dr.value_table(b, c, _roles("categorical")))
+    return dr.jensen_shannon(_values(spark, data_dir, "categorical"))
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, c = _pair(spark, data_dir)
-    return dr.kolmogorov_smirnov(dr.value_table(b, c, _roles("numerical")))
+    return dr.kolmogorov_smirnov(_values(spark, data_dir, "numerical"))
 
 
 def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, c = _pair(spark, data_dir)
-    return dr.chi_square(dr.value_table(b, c, _roles("categorical")))
+    return dr.chi_square(_values(spark, data_dir, "categorical"))
 
 
 def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, c = _pair(spark, data_dir)
-    return dr.z_test(dr.value_table(b, c, _roles("all")))
+    return dr.z_test(_values(spark, data_dir, "all"))
 
 
 def data_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, c = _pair(spark, data_dir)
     dist, p = drift_thresholds(spark, data_dir)
-    return dr.drift_report(b, c, _roles("all"), dist, p)
+    n_base = table(spark, data_dir, "bank_train").count()
+    return dr.drift_report_from_values(_values(spark, data_dir, "all"), _roles("all"), n_base, dist, p)
 
 
 def target_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, c = _pair(spark, data_dir)
     dist, p = drift_thresholds(spark, data_dir)
-    rep = dr.drift_report(b, c, [(TARGET, "categorical")], dist, p)
+    n_base = table(spark, data_dir, "bank_train").count()
+    vt = _values(spark, data_dir, "all").where(F.col("column") == TARGET)
+    rep = dr.drift_report_from_values(vt, [(TARGET, "categorical")], n_base, dist, p)
     return rep.select("column", "n_distinct", "method", "score", "threshold", "drifted")
 
 

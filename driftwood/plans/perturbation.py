@@ -89,8 +89,9 @@ def _scenario_row(df: DataFrame, scenario: str) -> DataFrame:
     return df.select(*cols)
 
 
-def build_scenarios(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """``(scenario rows, report of rejected scenarios and skipped specs, valid scenario names)``."""
+def build_scenarios(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str], DataFrame]:
+    """``(scenario rows, report of rejected scenarios and skipped specs, valid scenario names,
+    the stored baseline)``."""
     base = stored_baseline(spark, data_dir)
     n = base.count()
     specs = drift_specs(spark, data_dir)
@@ -110,13 +111,13 @@ def build_scenarios(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     for t in tables[1:]:
         rows = rows.unionByName(t)
     rep = spark.createDataFrame(report, "scenario string, spec_id bigint, outcome string, reason string")
-    return rows, rep, valid
+    return rows, rep, valid, base
 
 
 def make_drift_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the scenario table partitioned by scenario and the spec report; returns the rows read back."""
     out = out_dir or job_dir(spark, data_dir, "drift_scenarios")
-    rows, rep, _ = build_scenarios(spark, data_dir)
+    rows, rep, _, _ = build_scenarios(spark, data_dir)
     write_table(rows, f"{out}/scenarios", partition_by=["scenario"])
     write_table(rep, f"{out}/report")
     back = spark.read.parquet(f"{out}/scenarios")
@@ -142,11 +143,10 @@ def make_monitoring_batch(spark: SparkSession, data_dir: str, batch_size: int |
 
 def scenario_drift_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of every valid scenario table against the baseline, per column."""
-    rows, _, valid = build_scenarios(spark, data_dir)
+    rows, _, valid, base = build_scenarios(spark, data_dir)
     out = job_dir(spark, data_dir, "scenario_drift_matrix")
     write_table(rows, f"{out}/scenarios", partition_by=["scenario"])
     rows = spark.read.parquet(f"{out}/scenarios")
-    base = spark.read.parquet(job_dir(spark, data_dir, "baseline_rows"))
     n = base.count()
     dist, _ = drift_thresholds(spark, data_dir)
     roles = [(c, "numerical") for c in NUMERICAL] + [(c, "categorical") for c in CATEGORICAL] + [(TARGET, "categorical")]

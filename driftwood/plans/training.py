@@ -418,11 +418,10 @@ def model_robustness_by_scenario(spark: SparkSession, data_dir: str) -> DataFram
     from driftwood.plans.perturbation import build_scenarios
 
     model = ensure_model(spark, data_dir)
-    rows, _, valid = build_scenarios(spark, data_dir)
+    rows, _, valid, base = build_scenarios(spark, data_dir)
     out = job_dir(spark, data_dir, "robustness")
     write_table(rows, f"{out}/scenarios", ["scenario"])
     rows = spark.read.parquet(f"{out}/scenarios")
-    base = spark.read.parquet(job_dir(spark, data_dir, "baseline_rows"))
     return model_robustness(spark, model, base, rows, valid)
 
 

@@ -7,6 +7,7 @@ commit), so a job stopped mid-write leaves nothing visible and a rerun rebuilds
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,10 +74,14 @@ def read_committed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back: cuts the lineage, so later stages read
-    the stored rows instead of recomputing them, and a lost executor costs one stage, not the job."""
-    write_table(df, path)
-    return spark.read.parquet(path)
+    """Write ``df`` under ``path`` and read it back: cuts the lineage, so later stages read the
+    stored rows instead of recomputing them, and a lost executor costs one stage, not the job.
+
+    Each call writes a folder of its own, so a table still being read is never overwritten.
+    """
+    target = f"{path.rstrip('/')}/run-{uuid.uuid4().hex[:16]}"
+    write_table(df, target)
+    return spark.read.parquet(target)
 
 
 def glob_files(spark: SparkSession, pattern: str) -> list[str]:
