@@ -51,8 +51,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def _looks_written_by_spark(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is absent or holds only what a Spark table write leaves behind (part
+    files, partition folders, markers), so replacing it cannot remove anything else."""
+    names = list_names(spark, path)
+    return all(n.startswith(("_", ".", "part-")) or "=" in n or n.startswith("run-") for n in names)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Write (replacing any uncommitted leftovers) and commit a table."""
+    """Write (replacing an earlier write of the same table, or uncommitted leftovers) and commit.
+
+    A folder holding anything but a table written by Spark is never replaced.
+    """
+    if not _looks_written_by_spark(df.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that are not a table written by this library; not replacing it")
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
