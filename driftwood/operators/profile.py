@@ -211,3 +211,43 @@ def kde_by_class(df: DataFrame, features: list[str], cls: str, points: int = 200
         F.sum(F.col("cnt") * F.exp(-0.5 * z * z)).alias("_s"), F.first("n").alias("n"), F.first("h").alias("h"))
     dens = dens.withColumn("density", F.col("_s") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))))
     return dens.select("feature", cls, "point", "x", F.col("density").cast("double"))
+
+
+def _partition_candidates(k: int):
+    """Per partition: exact value counts, keeping values above ``rows/(k+1)`` of the partition."""
+    import pandas as pd
+
+    def run(batches):
+        counts = None
+        rows = 0
+        for pdf in batches:
+            rows += len(pdf)
+            vc = pdf["v"].value_counts(dropna=False)
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is None or rows == 0:
+            return
+        keep = counts[counts > rows / (k + 1)]
+        yield pd.DataFrame({"v": keep.index.astype(object), "c": keep.to_numpy().astype("int64"),
+                            "rows": rows})
+
+    return run
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 1000) -> DataFrame:
+    """Values of ``column`` (as text) holding more than ``share`` of the rows, with exact counts.
+
+    Pass one keeps, per partition, only values above ``1/(k+1)`` of that partition; summed over
+    partitions this undercounts any value by at most ``rows/(k+1)``, so every value above ``share``
+    survives as a candidate among a bounded set. Pass two counts the candidates exactly against a
+    broadcast of that bounded set. No shuffle ever carries the full set of distinct values.
+    """
+    v = df.select(F.col(column).cast("string").alias("v"))
+    cand = v.mapInPandas(_partition_candidates(k), "v string, c long, rows long")
+    est = cand.groupBy("v").agg(F.sum("c").alias("c"))
+    total = v.count()
+    slack = total / (k + 1)
+    keep = est.where(F.col("c") >= F.lit(share * total - slack)).select("v")
+    exact = v.join(F.broadcast(keep), v["v"].eqNullSafe(keep["v"]), "left_semi").groupBy("v") \
+        .agg(F.count(F.lit(1)).alias("est_count"))
+    return exact.where(F.col("est_count") > F.lit(share * total)).select(
+        F.lit(column).alias("column"), F.col("v").alias("value"), "est_count")

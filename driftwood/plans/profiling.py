@@ -102,3 +102,16 @@ def filter_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def joint_label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.joint_label_encode(table(spark, data_dir, "bank_train"),
                                    table(spark, data_dir, "monitoring_batches"), STRING_CATEGORICAL)
+
+
+def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values above 1% of rows in the score log's record ids and the deliveries' job and batch ids."""
+    scores = table(spark, data_dir, "score_log")
+    deliveries = table(spark, data_dir, "monitoring_batches")
+    parts = [prof.heavy_hitters(scores, "record_id").withColumn("tbl", F.lit("score_log")),
+             prof.heavy_hitters(deliveries, "job").withColumn("tbl", F.lit("monitoring_batches")),
+             prof.heavy_hitters(deliveries, "batch_id").withColumn("tbl", F.lit("monitoring_batches"))]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("tbl", "column", "value", "est_count")

@@ -228,3 +228,17 @@ def test_histogram_counts_sum_to_rows(spark):
     h = prof.histogram_by_class(df, ["v"], "y")
     sums = {r["y"]: r["s"] for r in h.groupBy("y").agg(F.sum("count").alias("s")).collect()}
     assert sums == {0: 150, 1: 150}
+
+
+def test_heavy_hitters_match_exact_counts(spark):
+    # A skewed made-up column: one value holds a third of the rows, a few others 2-5%, many rare.
+    rng = np.random.default_rng(7)
+    vals = (["hot"] * 3000 + [f"warm{i}" for i in range(5) for _ in range(200 + 60 * i)]
+            + [f"rare{i}" for i in rng.integers(0, 5000, 5400)] + [None] * 150)
+    df = spark.createDataFrame([(v,) for v in vals], "c string").repartition(7)
+    got = {r["value"]: r["est_count"] for r in prof.heavy_hitters(df, "c", 0.01, 1000).collect()}
+    counts = {}
+    for v in vals:
+        counts[v] = counts.get(v, 0) + 1
+    want = {v: c for v, c in counts.items() if c > 0.01 * len(vals)}
+    assert got == want
