@@ -31,23 +31,38 @@ def keyed_normal(seed: int, salt: str, *keys: Column | str) -> Column:
     return F.sqrt(F.lit(-2.0) * F.ln(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
 
 
+# Rows ranked together in one task at most (about): bucket counts grow with the table.
+BUCKET_ROWS = 1_000_000
+MIN_BUCKETS = 1024
+
+
+def bucket_count(rows: int | None) -> int:
+    """Buckets so that one bucket holds about ``BUCKET_ROWS`` rows (at least ``MIN_BUCKETS``)."""
+    if rows is None:
+        return MIN_BUCKETS
+    return max(MIN_BUCKETS, -(-int(rows) // BUCKET_ROWS))
+
+
 def pick_smallest(
     df: DataFrame,
     quota: Column,
     u: str,
     tie: str,
     groups: list[str] | None = None,
-    n_buckets: int = 1024,
+    n_buckets: int | None = None,
     out: str = "_picked",
+    rows: int | None = None,
 ) -> DataFrame:
     """Mark exactly ``quota`` rows per group: those with the smallest ``(u, tie)``.
 
     ``u`` must be uniform in (0, 1) and ``quota`` constant within a group. A global
-    ``row_number`` would sort every row in one task; instead rows are cut into ``n_buckets``
-    ranges of ``u`` per group, bucket sizes are counted (a small table), and only rows of the
-    one bucket that holds the quota boundary are ranked. Hot groups are spread over buckets.
+    ``row_number`` would sort every row in one task; instead rows are cut into ranges of ``u``
+    per group (about a million rows each, so the count grows with the table), bucket sizes are
+    counted (a small table), and only rows of the one bucket that holds the quota boundary are
+    ranked. Hot groups are spread over buckets.
     """
     groups = groups or []
+    n_buckets = n_buckets or bucket_count(rows if rows is not None else df.count())
     b = F.least(F.floor(F.col(u) * n_buckets), F.lit(n_buckets - 1)).cast("int")
     d = df.withColumn("_bucket", b).withColumn("_quota", quota.cast("long"))
     keys = groups + ["_bucket"]
@@ -72,14 +87,15 @@ def pick_smallest(
     return res.drop("_bucket", "_quota", "_before", "_state")
 
 
-def positions(df: DataFrame, u: str, tie: str, groups: list[str] | None = None, n_buckets: int = 1024,
-              out: str = "_position") -> DataFrame:
+def positions(df: DataFrame, u: str, tie: str, groups: list[str] | None = None, n_buckets: int | None = None,
+              out: str = "_position", rows: int | None = None) -> DataFrame:
     """0-based position of each row within its group in ``(u, tie)`` order.
 
     Rows are cut into ``n_buckets`` ranges of ``u``; bucket sizes (a small table) give each
     bucket's offset, and rows are ranked only within their bucket, so no task holds a whole group.
     """
     groups = groups or []
+    n_buckets = n_buckets or bucket_count(rows if rows is not None else df.count())
     b = F.least(F.floor(F.col(u) * n_buckets), F.lit(n_buckets - 1)).cast("int")
     d = df.withColumn("_bucket", b)
     keys = groups + ["_bucket"]

@@ -48,7 +48,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_size: float = 0.2
     quota = largest_remainder(n_train, sizes)
     qmap = F.create_map(*[x for k, v in quota.items() for x in (F.lit(k), F.lit(v))])
     d = df.withColumn("_u", keyed_uniform(seed, "split", key))
-    d = pick_smallest(d, F.element_at(qmap, F.col(label)), "_u", key, [label], out="_train")
+    d = pick_smallest(d, F.element_at(qmap, F.col(label)), "_u", key, [label], out="_train", rows=n)
     return d.withColumn("split", F.when(F.col("_train"), F.lit("train")).otherwise(F.lit("test"))) \
         .drop("_u", "_train")
 
@@ -57,7 +57,7 @@ def random_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int = 42
     """Adds ``split``: exactly ``ceil(test_size n)`` uniformly chosen test rows."""
     n = df.count()
     d = df.withColumn("_u", keyed_uniform(seed, "split", key))
-    d = pick_smallest(d, F.lit(exact_count(n, test_size)), "_u", key, out="_test")
+    d = pick_smallest(d, F.lit(exact_count(n, test_size)), "_u", key, out="_test", rows=n)
     return d.withColumn("split", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))) \
         .drop("_u", "_test")
 
