@@ -34,13 +34,16 @@ def keyed_normal(seed: int, salt: str, *keys: Column | str) -> Column:
 # Rows ranked together in one task at most (about): bucket counts grow with the table.
 BUCKET_ROWS = 1_000_000
 MIN_BUCKETS = 1024
+# Without a row count: enough buckets for a trillion rows at a few million rows per bucket,
+# while the bucket table stays a few hundred thousand rows per group.
+MAX_BUCKETS = 1 << 18
 
 
 def bucket_count(rows: int | None) -> int:
     """Buckets so that one bucket holds about ``BUCKET_ROWS`` rows (at least ``MIN_BUCKETS``)."""
     if rows is None:
-        return MIN_BUCKETS
-    return max(MIN_BUCKETS, -(-int(rows) // BUCKET_ROWS))
+        return MAX_BUCKETS
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, -(-int(rows) // BUCKET_ROWS)))
 
 
 def pick_smallest(
@@ -62,7 +65,7 @@ def pick_smallest(
     ranked. Hot groups are spread over buckets.
     """
     groups = groups or []
-    n_buckets = n_buckets or bucket_count(rows if rows is not None else df.count())
+    n_buckets = n_buckets or bucket_count(rows)
     b = F.least(F.floor(F.col(u) * n_buckets), F.lit(n_buckets - 1)).cast("int")
     d = df.withColumn("_bucket", b).withColumn("_quota", quota.cast("long"))
     keys = groups + ["_bucket"]
@@ -95,7 +98,7 @@ def positions(df: DataFrame, u: str, tie: str, groups: list[str] | None = None,
     bucket's offset, and rows are ranked only within their bucket, so no task holds a whole group.
     """
     groups = groups or []
-    n_buckets = n_buckets or bucket_count(rows if rows is not None else df.count())
+    n_buckets = n_buckets or bucket_count(rows)
     b = F.least(F.floor(F.col(u) * n_buckets), F.lit(n_buckets - 1)).cast("int")
     d = df.withColumn("_bucket", b)
     keys = groups + ["_bucket"]
