@@ -108,3 +108,31 @@ def positions(df: DataFrame, u: str, tie: str, groups: list[str] | None = None,
     d = d.join(F.broadcast(offsets), keys, "left")
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(u), F.col(tie)))
     return d.withColumn(out, F.col("_before") + rank - 1).drop("_bucket", "_before")
+
+
+def pick_flags(df: DataFrame, keys_from: DataFrame, k: int, u: Column, key: str, rows: int | None = None,
+               out: str = "_picked") -> DataFrame:
+    """Add ``out``: true on exactly ``k`` rows, those with the smallest ``(u, key)``.
+
+    The choice is planned on ``keys_from`` (the same rows, only the key is read): bucket sizes
+    give each bucket's state (all in, all out, or holding the boundary), and only the boundary
+    bucket is ranked. ``df`` then gets its flags through two broadcast joins (bucket states and the
+    picked keys of the boundary bucket), so a chain of perturbations never re-plans earlier ones.
+    """
+    n_buckets = bucket_count(rows)
+    bucket = F.least(F.floor(u * n_buckets), F.lit(n_buckets - 1)).cast("int")
+    keys = keys_from.select(F.col(key), u.alias("_u"), bucket.alias("_bucket"))
+    sizes = keys.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bsize"))
+    w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    state = sizes.withColumn("_before", F.coalesce(F.sum("_bsize").over(w), F.lit(0))).select(
+        "_bucket", "_before",
+        F.when(F.col("_before") + F.col("_bsize") <= k, F.lit("in"))
+        .when(F.col("_before") >= k, F.lit("out")).otherwise(F.lit("edge")).alias("_state"))
+    edge = keys.join(F.broadcast(state.where(F.col("_state") == "edge")), "_bucket")
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col("_u"), F.col(key)))
+    edge_hits = edge.withColumn("_rank", rank).where(F.col("_before") + F.col("_rank") <= k) \
+        .select(key, F.lit(True).alias("_edge_hit"))
+    d = df.withColumn("_bucket", bucket).join(F.broadcast(state.select("_bucket", "_state")), "_bucket", "left")
+    d = d.join(F.broadcast(edge_hits), key, "left")
+    flag = (F.col("_state") == "in") | ((F.col("_state") == "edge") & F.coalesce(F.col("_edge_hit"), F.lit(False)))
+    return d.withColumn(out, F.coalesce(flag, F.lit(False))).drop("_bucket", "_state", "_edge_hit")
