@@ -46,50 +46,6 @@ def bucket_count(rows: int | None) -> int:
     return min(MAX_BUCKETS, max(MIN_BUCKETS, -(-int(rows) // BUCKET_ROWS)))
 
 
-def pick_smallest(
-    df: DataFrame,
-    quota: Column,
-    u: str,
-    tie: str,
-    groups: list[str] | None = None,
-    n_buckets: int | None = None,
-    out: str = "_picked",
-    rows: int | None = None,
-) -> DataFrame:
-    """Mark exactly ``quota`` rows per group: those with the smallest ``(u, tie)``.
-
-    ``u`` must be uniform in (0, 1) and ``quota`` constant within a group. A global
-    ``row_number`` would sort every row in one task; instead rows are cut into ranges of ``u``
-    per group (about a million rows each, so the count grows with the table), bucket sizes are
-    counted (a small table), and only rows of the one bucket that holds the quota boundary are
-    ranked. Hot groups are spread over buckets.
-    """
-    groups = groups or []
-    n_buckets = n_buckets or bucket_count(rows)
-    b = F.least(F.floor(F.col(u) * n_buckets), F.lit(n_buckets - 1)).cast("int")
-    d = df.withColumn("_bucket", b).withColumn("_quota", quota.cast("long"))
-    keys = groups + ["_bucket"]
-    sizes = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bsize"), F.first("_quota").alias("_q"))
-    w = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_bsize").over(w), F.lit(0)))
-    # Bucket table is at most groups x n_buckets rows.
-    state = sizes.select(
-        *keys,
-        "_before",
-        F.when(F.col("_before") + F.col("_bsize") <= F.col("_q"), F.lit("in"))
-        .when(F.col("_before") >= F.col("_q"), F.lit("out"))
-        .otherwise(F.lit("edge"))
-        .alias("_state"),
-    )
-    d = d.join(F.broadcast(state), keys, "left")
-    settled = d.where(F.col("_state") != "edge").withColumn(out, F.col("_state") == "in")
-    edge = d.where(F.col("_state") == "edge")
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(u), F.col(tie)))
-    edge = edge.withColumn(out, (F.col("_before") + rank) <= F.col("_quota"))
-    res = settled.unionByName(edge)
-    return res.drop("_bucket", "_quota", "_before", "_state")
-
-
 def positions(df: DataFrame, u: str, tie: str, groups: list[str] | None = None, n_buckets: int | None = None,
               out: str = "_position", rows: int | None = None) -> DataFrame:
     """0-based position of each row within its group in ``(u, tie)`` order.
@@ -110,29 +66,35 @@ def positions(df: DataFrame, u: str, tie: str, groups: list[str] | None = None,
     return d.withColumn(out, F.col("_before") + rank - 1).drop("_bucket", "_before")
 
 
-def pick_flags(df: DataFrame, keys_from: DataFrame, k: int, u: Column, key: str, rows: int | None = None,
-               out: str = "_picked") -> DataFrame:
-    """Add ``out``: true on exactly ``k`` rows, those with the smallest ``(u, key)``.
+def pick_flags(df: DataFrame, keys_from: DataFrame, k, u: Column, key: str, rows: int | None = None,
+               out: str = "_picked", groups: list[str] | None = None) -> DataFrame:
+    """Add ``out``: true on exactly ``k`` rows per group, those with the smallest ``(u, key)``.
 
-    The choice is planned on ``keys_from`` (the same rows, only the key is read): bucket sizes
-    give each bucket's state (all in, all out, or holding the boundary), and only the boundary
-    bucket is ranked. ``df`` then gets its flags through two broadcast joins (bucket states and the
-    picked keys of the boundary bucket), so a chain of perturbations never re-plans earlier ones.
+    ``k`` is an int or a column over the group columns (a quota per group). The choice is planned
+    on ``keys_from`` (the same rows; only key and group columns are read): bucket sizes give each
+    bucket's state (all in, all out, or holding the boundary), and only the boundary bucket is
+    ranked. ``df`` then gets its flags through two broadcast joins (bucket states and the picked
+    keys of boundary buckets), so chained picks never re-plan earlier ones and no task ranks more
+    than one bucket.
     """
+    groups = groups or []
+    quota = F.lit(k) if isinstance(k, int) else k
     n_buckets = bucket_count(rows)
     bucket = F.least(F.floor(u * n_buckets), F.lit(n_buckets - 1)).cast("int")
-    keys = keys_from.select(F.col(key), u.alias("_u"), bucket.alias("_bucket"))
-    sizes = keys.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bsize"))
-    w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    state = sizes.withColumn("_before", F.coalesce(F.sum("_bsize").over(w), F.lit(0))).select(
-        "_bucket", "_before",
-        F.when(F.col("_before") + F.col("_bsize") <= k, F.lit("in"))
-        .when(F.col("_before") >= k, F.lit("out")).otherwise(F.lit("edge")).alias("_state"))
-    edge = keys.join(F.broadcast(state.where(F.col("_state") == "edge")), "_bucket")
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col("_u"), F.col(key)))
-    edge_hits = edge.withColumn("_rank", rank).where(F.col("_before") + F.col("_rank") <= k) \
+    keys = keys_from.select(F.col(key), *groups, u.alias("_u"), bucket.alias("_bucket"))
+    sizes = keys.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_bsize"))
+    w = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    state = sizes.withColumn("_before", F.coalesce(F.sum("_bsize").over(w), F.lit(0))) \
+        .withColumn("_q", quota.cast("long")).select(
+            *groups, "_bucket", "_before", "_q",
+            F.when(F.col("_before") + F.col("_bsize") <= F.col("_q"), F.lit("in"))
+            .when(F.col("_before") >= F.col("_q"), F.lit("out")).otherwise(F.lit("edge")).alias("_state"))
+    edge = keys.join(F.broadcast(state.where(F.col("_state") == "edge")), [*groups, "_bucket"])
+    rank = F.row_number().over(Window.partitionBy(*groups, "_bucket").orderBy(F.col("_u"), F.col(key)))
+    edge_hits = edge.withColumn("_rank", rank).where(F.col("_before") + F.col("_rank") <= F.col("_q")) \
         .select(key, F.lit(True).alias("_edge_hit"))
-    d = df.withColumn("_bucket", bucket).join(F.broadcast(state.select("_bucket", "_state")), "_bucket", "left")
+    d = df.withColumn("_bucket", bucket).join(F.broadcast(state.select(*groups, "_bucket", "_state")),
+                                              [*groups, "_bucket"], "left")
     d = d.join(F.broadcast(edge_hits), key, "left")
     flag = (F.col("_state") == "in") | ((F.col("_state") == "edge") & F.coalesce(F.col("_edge_hit"), F.lit(False)))
     return d.withColumn(out, F.coalesce(flag, F.lit(False))).drop("_bucket", "_state", "_edge_hit")

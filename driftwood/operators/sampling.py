@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwood.functions.random import keyed_uniform, pick_smallest, positions
+from driftwood.functions.random import keyed_uniform, pick_flags, positions
 
 
 def exact_count(n: int, share: float) -> int:
@@ -47,19 +47,16 @@ def stratified_split(df: DataFrame, label: str, key: str, test_size: float = 0.2
     n_train = n - exact_count(n, test_size)
     quota = largest_remainder(n_train, sizes)
     qmap = F.create_map(*[x for k, v in quota.items() for x in (F.lit(k), F.lit(v))])
-    d = df.withColumn("_u", keyed_uniform(seed, "split", key))
-    d = pick_smallest(d, F.element_at(qmap, F.col(label)), "_u", key, [label], out="_train", rows=n)
-    return d.withColumn("split", F.when(F.col("_train"), F.lit("train")).otherwise(F.lit("test"))) \
-        .drop("_u", "_train")
+    d = pick_flags(df, df, F.element_at(qmap, F.col(label)), keyed_uniform(seed, "split", key), key, rows=n,
+                   out="_train", groups=[label])
+    return d.withColumn("split", F.when(F.col("_train"), F.lit("train")).otherwise(F.lit("test"))).drop("_train")
 
 
 def random_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Adds ``split``: exactly ``ceil(test_size n)`` uniformly chosen test rows."""
     n = df.count()
-    d = df.withColumn("_u", keyed_uniform(seed, "split", key))
-    d = pick_smallest(d, F.lit(exact_count(n, test_size)), "_u", key, out="_test", rows=n)
-    return d.withColumn("split", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))) \
-        .drop("_u", "_test")
+    d = pick_flags(df, df, exact_count(n, test_size), keyed_uniform(seed, "split", key), key, rows=n, out="_test")
+    return d.withColumn("split", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))).drop("_test")
 
 
 def stratified_kfold(df: DataFrame, label: str, key: str, k: int = 2, seed: int = 0) -> DataFrame:
@@ -78,6 +75,5 @@ def stratified_kfold(df: DataFrame, label: str, key: str, k: int = 2, seed: int
 
 def sample_exact(df: DataFrame, size: int, key: str, seed: int = 42, salt: str = "sample") -> DataFrame:
     """Exactly ``min(size, n)`` rows without replacement, each row equally likely."""
-    d = df.withColumn("_u", keyed_uniform(seed, salt, key))
-    d = pick_smallest(d, F.lit(size), "_u", key, out="_in")
-    return d.where("_in").drop("_u", "_in")
+    d = pick_flags(df, df, size, keyed_uniform(seed, salt, key), key, out="_in")
+    return d.where("_in").drop("_in")
