@@ -244,6 +244,74 @@ FROM rows r LEFT JOIN (SELECT * FROM modes WHERE rn = 1) m USING (model_name, mo
 GROUP BY r.model_name, r.model_version
 """
 
+_CURRENT = """
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY received_at DESC) AS rn FROM monitoring_batches)
+  WHERE rn = 1
+)"""
+
+NUMERIC_WASSERSTEIN_SQL = "WITH " + _CURRENT.strip() + """, long AS (
+  SELECT c."column", CAST(c.value AS DOUBLE) AS value, 0 AS side FROM bank_train,
+  LATERAL (VALUES ('age', age), ('balance', balance), ('duration', duration), ('campaign', campaign),
+                  ('pdays', pdays), ('previous', previous)) AS c("column", value)
+  UNION ALL
+  SELECT c."column", CAST(c.value AS DOUBLE), 1 FROM cur,
+  LATERAL (VALUES ('age', age), ('balance', balance), ('duration', duration), ('campaign', campaign),
+                  ('pdays', pdays), ('previous', previous)) AS c("column", value)
+), counts AS (
+  SELECT "column", value, count(*) FILTER (WHERE side = 0) AS nb, count(*) FILTER (WHERE side = 1) AS nc
+  FROM long WHERE value IS NOT NULL GROUP BY "column", value
+), run AS (
+  SELECT *, sum(nb) OVER w / sum(nb) OVER (PARTITION BY "column") AS fb,
+         sum(nc) OVER w / sum(nc) OVER (PARTITION BY "column") AS fc,
+         lead(value) OVER (PARTITION BY "column" ORDER BY value) - value AS step
+  FROM counts WINDOW w AS (PARTITION BY "column" ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), sd AS (
+  SELECT "column", stddev_pop(value) AS s FROM long WHERE side = 0 AND value IS NOT NULL GROUP BY "column"
+)
+SELECT r."column", sum(coalesce(abs(fb - fc) * step, 0)) / greatest(any_value(sd.s), 0.001) AS score
+FROM run r JOIN sd USING ("column") GROUP BY r."column"
+"""
+
+DELIVERY_QUALITY_ALERTS_SQL = """
+WITH s AS (
+  SELECT count(*) AS rows,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM monitoring_batches)) AS distinct_rows,
+         sum(CAST(age IS NULL AS INT) + CAST(job IS NULL AS INT) + CAST(marital IS NULL AS INT)
+             + CAST(education IS NULL AS INT) + CAST("default" IS NULL AS INT) + CAST(balance IS NULL AS INT)
+             + CAST(housing IS NULL AS INT) + CAST(loan IS NULL AS INT) + CAST(contact IS NULL AS INT)
+             + CAST(day IS NULL AS INT) + CAST(month IS NULL AS INT) + CAST(duration IS NULL AS INT)
+             + CAST(campaign IS NULL AS INT) + CAST(pdays IS NULL AS INT) + CAST(previous IS NULL AS INT)
+             + CAST(poutcome IS NULL AS INT) + CAST(y IS NULL AS INT)) AS nulls
+  FROM monitoring_batches
+), m AS (
+  SELECT 'missing_share' AS metric, nulls / (17.0 * rows) AS value FROM s
+  UNION ALL SELECT 'duplicate_share', (rows - distinct_rows) / rows FROM s
+), lim AS (
+  SELECT DISTINCT ON (metric) metric, op, value AS threshold FROM gate_thresholds WHERE gate = 'data_quality'
+)
+SELECT m.metric, m.value, lim.threshold,
+       coalesce(NOT CASE lim.op WHEN '>=' THEN m.value >= lim.threshold WHEN '<=' THEN m.value <= lim.threshold
+                                 WHEN '<' THEN m.value < lim.threshold WHEN '>' THEN m.value > lim.threshold END,
+                false) AS alert
+FROM m LEFT JOIN lim USING (metric)
+"""
+
+LABEL_DELAY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM monitoring_batches),
+per AS (
+  SELECT record_id, min(event_time) AS event_time, min(received_at) AS first_received,
+         min(received_at) FILTER (WHERE y IS NOT NULL) AS labelled_at
+  FROM d GROUP BY record_id
+)
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, count(*) AS records, count(labelled_at) AS labelled,
+       count(*) FILTER (WHERE labelled_at = first_received) AS labelled_on_arrival,
+       quantile_cont(epoch_us(labelled_at) - epoch_us(first_received), 0.5)
+         FILTER (WHERE labelled_at > first_received) / 3.6e9 AS median_delay_hours
+FROM per GROUP BY 1
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "flag_score": MANY_NO_SCORE_SQL,
@@ -263,4 +331,7 @@ ORACLE_SQL = {
     "weighted_prf": CHAMPION_WEIGHTED_PRF_SQL,
     "drift_jensen_shannon": CATEGORY_JENSEN_SHANNON_SQL,
     "canary_score_stability": CANARY_STABILITY_SQL,
+    "drift_wasserstein": NUMERIC_WASSERSTEIN_SQL,
+    "quality_threshold_alerts": DELIVERY_QUALITY_ALERTS_SQL,
+    "label_delay_report": LABEL_DELAY_SQL,
 }
