@@ -312,6 +312,71 @@ SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, count(*) AS records, co
 FROM per GROUP BY 1
 """
 
+_AUC_BY = """
+per AS (
+  SELECT {g}, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM {src} GROUP BY {g}, score
+), run AS (
+  SELECT *, sum(pos) OVER (PARTITION BY {g} ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         AS above FROM per
+), auc AS (
+  SELECT {g}, CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                   THEN sum(neg * (coalesce(above, 0) + pos / 2.0)) / (sum(pos) * sum(neg)) END AS roc_auc,
+         CAST(sum(pos) + sum(neg) AS BIGINT) AS n_scored
+  FROM run GROUP BY {g}
+)"""
+
+LATE_ARRIVAL_SQL = """
+WITH d AS (SELECT DISTINCT * FROM monitoring_batches),
+firsts AS (SELECT d.* FROM d JOIN (SELECT record_id, min(received_at) AS f FROM d GROUP BY record_id) m
+           ON d.record_id = m.record_id AND d.received_at = m.f),
+r AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, epoch_us(received_at) - epoch_us(event_time) AS us
+      FROM firsts),
+s AS (SELECT day, CAST(floor(us / 1e6) AS BIGINT) AS sec, count(*) AS cnt FROM r GROUP BY day, sec),
+c AS (SELECT *, sum(cnt) OVER (PARTITION BY day ORDER BY sec) AS cum, sum(cnt) OVER (PARTITION BY day) AS n FROM s),
+p AS (SELECT day, min(sec) AS p95 FROM c WHERE cum * 100 >= n * 95 GROUP BY day)
+SELECT r.day, count(*) AS rows, count(*) FILTER (WHERE us <= 3600000000) AS on_time,
+       count(*) FILTER (WHERE us > 3600000000 AND us <= 86400000000) AS late_hour_day,
+       count(*) FILTER (WHERE us > 86400000000) AS late_day_plus,
+       CAST(floor(max(us) / 1e6) AS BIGINT) AS max_delay_seconds, any_value(p.p95) AS p95_delay_seconds
+FROM r JOIN p USING (day) GROUP BY r.day
+"""
+
+CHAMPION_VERSIONS_SQL = "WITH " + _CURRENT.strip() + """, lines AS (
+  SELECT DISTINCT * FROM score_log
+  WHERE model_name = 'champion' AND score IS NOT NULL AND record_id <> 9000000000000000001
+), lab AS (
+  SELECT l.model_version, l.score, c.y AS label FROM lines l JOIN cur c USING (record_id) WHERE c.y IS NOT NULL
+), """ + _AUC_BY.format(g="model_version", src="lab").strip() + """
+SELECT l.model_version, count(*) AS n_scores, count(DISTINCT record_id) AS n_records, avg(score) AS mean_score,
+       avg(CAST(prediction = 1 AS DOUBLE)) AS positive_rate, coalesce(any_value(a.n_scored), 0) AS n_labelled,
+       any_value(a.roc_auc) AS roc_auc
+FROM lines l LEFT JOIN auc a USING (model_version) GROUP BY l.model_version
+"""
+
+DAILY_CHAMPION_SQL = "WITH " + _SCORED.replace(
+    "SELECT l.record_id, c.y AS label, l.score, l.prediction FROM latest l",
+    "SELECT l.record_id, CAST(timezone('UTC', c.event_time) AS DATE) AS day, c.y AS label, l.score, l.prediction "
+    "FROM latest l").strip() + """, """ + _AUC_BY.format(g="day", src="scored").strip() + """, c AS (
+  SELECT day, count(*) AS n, count(*) FILTER (WHERE label = 1) AS positives,
+         count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp, count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+         count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn, count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+  FROM scored GROUP BY day
+), k AS (
+  SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r1,
+         CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r0
+  FROM c
+), f AS (
+  SELECT *, CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END AS f1,
+         CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END AS f0 FROM k
+)
+SELECT f.day, n, positives, tp, fp, tn, fn, (tp + tn) / n AS accuracy,
+       (p0 * (tn + fp) + p1 * (tp + fn)) / n AS precision_weighted,
+       (r0 * (tn + fp) + r1 * (tp + fn)) / n AS recall_weighted,
+       (f0 * (tn + fp) + f1 * (tp + fn)) / n AS f1_weighted, a.roc_auc
+FROM f LEFT JOIN auc a USING (day)
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "flag_score": MANY_NO_SCORE_SQL,
@@ -334,4 +399,7 @@ ORACLE_SQL = {
     "drift_wasserstein": NUMERIC_WASSERSTEIN_SQL,
     "quality_threshold_alerts": DELIVERY_QUALITY_ALERTS_SQL,
     "label_delay_report": LABEL_DELAY_SQL,
+    "late_arrival_report": LATE_ARRIVAL_SQL,
+    "score_version_compare": CHAMPION_VERSIONS_SQL,
+    "live_classification_report": DAILY_CHAMPION_SQL,
 }
