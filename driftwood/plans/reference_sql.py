@@ -377,6 +377,100 @@ SELECT f.day, n, positives, tp, fp, tn, fn, (tp + tn) / n AS accuracy,
 FROM f LEFT JOIN auc a USING (day)
 """
 
+AGE_BOX_BY_TOP_JOB_SQL = """
+WITH top AS (
+  SELECT job FROM bank_train WHERE job IS NOT NULL GROUP BY job ORDER BY count(*) DESC, job ASC LIMIT 6
+), rows AS (
+  SELECT job, y, CAST(age AS DOUBLE) AS value FROM bank_train
+  WHERE job IN (SELECT job FROM top) AND y IS NOT NULL AND age IS NOT NULL
+), q AS (
+  SELECT job, y, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS q3 FROM rows GROUP BY job, y
+), w AS (
+  SELECT q.job, q.y, min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+         max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+  FROM rows JOIN q USING (job, y) GROUP BY q.job, q.y
+)
+SELECT q.job, q.y, q.n, q1, median, q3, q3 - q1 AS iqr, lower_whisker, upper_whisker,
+       (SELECT count(*) FROM rows r WHERE r.job = q.job AND r.y = q.y
+          AND (r.value < w.lower_whisker OR r.value > w.upper_whisker)) AS n_outliers
+FROM q JOIN w USING (job, y)
+"""
+
+CLASS_DENSITY_SQL = """
+WITH long AS (
+  SELECT c.feature, y, CAST(c.value AS DOUBLE) AS value FROM bank_train,
+  LATERAL (VALUES ('age', age), ('balance', balance), ('duration', duration), ('campaign', campaign),
+                  ('pdays', pdays), ('previous', previous)) AS c(feature, value)
+  WHERE y IS NOT NULL AND c.value IS NOT NULL
+), rng AS (SELECT feature, min(value) AS lo, max(value) AS hi FROM long GROUP BY feature),
+grid AS (
+  SELECT feature, CAST(p.point AS INT) AS point, lo + p.point * (hi - lo) / 199 AS x
+  FROM rng, range(200) AS p(point)
+), bw AS (
+  SELECT feature, y, count(*) AS n,
+         CASE WHEN stddev_samp(value) > 0 THEN stddev_samp(value) * pow(count(*), -0.2) END AS h
+  FROM long GROUP BY feature, y
+), vc AS (SELECT feature, y, value, count(*) AS cnt FROM long GROUP BY feature, y, value)
+SELECT g.feature, b.y, g.point, g.x,
+       sum(vc.cnt * exp(-0.5 * pow((g.x - vc.value) / b.h, 2))) / (b.n * b.h * sqrt(2 * pi())) AS density
+FROM grid g JOIN bw b USING (feature) JOIN vc ON vc.feature = g.feature AND vc.y = b.y
+GROUP BY g.feature, b.y, g.point, g.x, b.n, b.h
+"""
+
+CHAMPION_CHALLENGER_SQL = "WITH " + _CURRENT.strip() + """, """ + _LATEST.strip() + """, both_models AS (
+  SELECT record_id FROM latest GROUP BY record_id HAVING count(DISTINCT model_name) = 2
+), scored AS (
+  SELECT l.model_name, l.score, l.prediction, c.y AS label FROM latest l JOIN both_models USING (record_id)
+  JOIN cur c USING (record_id) WHERE c.y IS NOT NULL
+), """ + _AUC_BY.format(g="model_name", src="scored").strip() + """, m AS (
+  SELECT s.model_name, count(*) AS n, count(*) FILTER (WHERE label = 1) AS positives,
+         avg(CAST(prediction = label AS DOUBLE)) AS accuracy, any_value(a.roc_auc) AS roc_auc
+  FROM scored s JOIN auc a USING (model_name) GROUP BY s.model_name
+), champ AS (SELECT roc_auc AS ca, accuracy AS cc FROM m WHERE model_name = 'champion'),
+lim AS (
+  SELECT max(value) FILTER (WHERE metric = 'roc_auc_gain') AS ga, max(value) FILTER (WHERE metric = 'accuracy_gain') AS gc
+  FROM gate_thresholds WHERE gate = 'challenger_promotion'
+)
+SELECT model_name, n, positives, roc_auc, accuracy,
+       CASE WHEN model_name = 'champion' THEN 0.0 ELSE roc_auc - ca END AS roc_auc_gain,
+       CASE WHEN model_name = 'champion' THEN 0.0 ELSE accuracy - cc END AS accuracy_gain,
+       CASE WHEN model_name = 'champion' THEN false
+            ELSE coalesce(roc_auc - ca >= ga AND accuracy - cc >= gc, false) END AS promote
+FROM m, champ, lim
+"""
+
+COLUMN_QUALITY_SQL = "WITH " + _CURRENT.strip() + """, sides AS (
+  SELECT 'baseline' AS side, age, job, marital, education, "default", balance, housing, loan, contact, day, month,
+         duration, campaign, pdays, previous, poutcome, y FROM bank_train
+  UNION ALL
+  SELECT 'current', age, job, marital, education, "default", balance, housing, loan, contact, day, month,
+         duration, campaign, pdays, previous, poutcome, y FROM cur
+), num AS (
+  SELECT side, c."column", CAST(c.value AS DOUBLE) AS value FROM sides,
+  LATERAL (VALUES ('age', age), ('balance', balance), ('duration', duration), ('campaign', campaign),
+                  ('pdays', pdays), ('previous', previous)) AS c("column", value)
+), cat AS (
+  SELECT side, c."column", c.value FROM sides,
+  LATERAL (VALUES ('job', job), ('marital', marital), ('education', education), ('default', "default"),
+                  ('housing', housing), ('loan', loan), ('contact', contact), ('day', CAST(day AS VARCHAR)),
+                  ('month', month), ('poutcome', poutcome), ('y', CAST(y AS VARCHAR))) AS c("column", value)
+), top AS (
+  SELECT side, "column", value, cnt, row_number() OVER (PARTITION BY side, "column" ORDER BY cnt DESC, value) AS rn,
+         count(*) OVER (PARTITION BY side, "column") AS nd
+  FROM (SELECT side, "column", value, count(*) AS cnt FROM cat WHERE value IS NOT NULL GROUP BY ALL)
+)
+SELECT side, "column", 'numerical' AS kind, count(value) AS count, count(*) - count(value) AS missing,
+       min(value) AS min, max(value) AS max, avg(value) AS mean, stddev_samp(value) AS std,
+       quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
+       CAST(NULL AS BIGINT) AS n_distinct, CAST(NULL AS VARCHAR) AS top_value, CAST(NULL AS BIGINT) AS top_count
+FROM num GROUP BY side, "column"
+UNION ALL
+SELECT c.side, c."column", 'categorical', count(c.value), count(*) - count(c.value), NULL, NULL, NULL, NULL, NULL, NULL,
+       NULL, coalesce(any_value(t.nd), 0), any_value(t.value), any_value(t.cnt)
+FROM cat c LEFT JOIN (SELECT * FROM top WHERE rn = 1) t USING (side, "column") GROUP BY c.side, c."column"
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "flag_score": MANY_NO_SCORE_SQL,
@@ -402,4 +496,8 @@ ORACLE_SQL = {
     "late_arrival_report": LATE_ARRIVAL_SQL,
     "score_version_compare": CHAMPION_VERSIONS_SQL,
     "live_classification_report": DAILY_CHAMPION_SQL,
+    "faceted_box_stats": AGE_BOX_BY_TOP_JOB_SQL,
+    "kde_by_class": CLASS_DENSITY_SQL,
+    "champion_challenger_compare": CHAMPION_CHALLENGER_SQL,
+    "column_quality": COLUMN_QUALITY_SQL,
 }
