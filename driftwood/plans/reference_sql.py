@@ -471,6 +471,86 @@ SELECT c.side, c."column", 'categorical', count(c.value), count(*) - count(c.val
 FROM cat c LEFT JOIN (SELECT * FROM top WHERE rn = 1) t USING (side, "column") GROUP BY c.side, c."column"
 """
 
+_DRIFT_VALUES = _CURRENT.strip() + """, long AS (
+  SELECT c."column", c.kind, c.vnum, c.vstr, 0 AS side FROM bank_train,
+  LATERAL (VALUES ('age', 'numerical', CAST(age AS DOUBLE), NULL), ('balance', 'numerical', balance, NULL),
+                  ('duration', 'numerical', duration, NULL), ('campaign', 'numerical', campaign, NULL),
+                  ('pdays', 'numerical', pdays, NULL), ('previous', 'numerical', previous, NULL),
+                  ('job', 'categorical', NULL, coalesce(job, 'missing')),
+                  ('marital', 'categorical', NULL, coalesce(marital, 'missing')),
+                  ('education', 'categorical', NULL, coalesce(education, 'missing')),
+                  ('default', 'categorical', NULL, coalesce("default", 'missing')),
+                  ('housing', 'categorical', NULL, coalesce(housing, 'missing')),
+                  ('loan', 'categorical', NULL, coalesce(loan, 'missing')),
+                  ('contact', 'categorical', NULL, coalesce(contact, 'missing')),
+                  ('day', 'categorical', day, NULL), ('month', 'categorical', NULL, coalesce(month, 'missing')),
+                  ('poutcome', 'categorical', NULL, coalesce(poutcome, 'missing')),
+                  ('y', 'categorical', y, NULL)) AS c("column", kind, vnum, vstr)
+  UNION ALL
+  SELECT c."column", c.kind, c.vnum, c.vstr, 1 FROM cur,
+  LATERAL (VALUES ('age', 'numerical', CAST(age AS DOUBLE), NULL), ('balance', 'numerical', balance, NULL),
+                  ('duration', 'numerical', duration, NULL), ('campaign', 'numerical', campaign, NULL),
+                  ('pdays', 'numerical', pdays, NULL), ('previous', 'numerical', previous, NULL),
+                  ('job', 'categorical', NULL, coalesce(job, 'missing')),
+                  ('marital', 'categorical', NULL, coalesce(marital, 'missing')),
+                  ('education', 'categorical', NULL, coalesce(education, 'missing')),
+                  ('default', 'categorical', NULL, coalesce("default", 'missing')),
+                  ('housing', 'categorical', NULL, coalesce(housing, 'missing')),
+                  ('loan', 'categorical', NULL, coalesce(loan, 'missing')),
+                  ('contact', 'categorical', NULL, coalesce(contact, 'missing')),
+                  ('day', 'categorical', day, NULL), ('month', 'categorical', NULL, coalesce(month, 'missing')),
+                  ('poutcome', 'categorical', NULL, coalesce(poutcome, 'missing')),
+                  ('y', 'categorical', y, NULL)) AS c("column", kind, vnum, vstr)
+), counts AS (
+  SELECT "column", kind, vnum, vstr, count(*) FILTER (WHERE side = 0) AS nb, count(*) FILTER (WHERE side = 1) AS nc
+  FROM long WHERE vnum IS NOT NULL OR vstr IS NOT NULL GROUP BY ALL
+), shares AS (
+  SELECT *, nb / sum(nb) OVER (PARTITION BY "column") AS p, nc / sum(nc) OVER (PARTITION BY "column") AS q
+  FROM counts
+), js AS (
+  SELECT "column", sqrt(greatest(sum(CASE WHEN p > 0 THEN p * ln(p / ((p + q) / 2)) ELSE 0 END
+                                     + CASE WHEN q > 0 THEN q * ln(q / ((p + q) / 2)) ELSE 0 END) / 2, 0)) AS score
+  FROM shares GROUP BY "column"
+), run AS (
+  SELECT "column", sum(nb) OVER w / sum(nb) OVER (PARTITION BY "column") AS fb,
+         sum(nc) OVER w / sum(nc) OVER (PARTITION BY "column") AS fc,
+         lead(vnum) OVER (PARTITION BY "column" ORDER BY vnum) - vnum AS step
+  FROM counts WHERE kind = 'numerical'
+  WINDOW w AS (PARTITION BY "column" ORDER BY vnum ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), sd AS (
+  SELECT "column", stddev_pop(vnum) AS s FROM long WHERE side = 0 AND kind = 'numerical' AND vnum IS NOT NULL
+  GROUP BY "column"
+), ws AS (
+  SELECT r."column", sum(coalesce(abs(fb - fc) * step, 0)) / greatest(any_value(sd.s), 0.001) AS score
+  FROM run r JOIN sd USING ("column") GROUP BY r."column"
+), rep AS (
+  SELECT c."column", c.kind, count(*) AS n_distinct,
+         CASE WHEN c.kind = 'numerical' AND count(*) > 5 THEN 'wasserstein' ELSE 'jensen_shannon' END AS method
+  FROM counts c GROUP BY c."column", c.kind
+), scored AS (
+  SELECT rep.*, CASE WHEN method = 'wasserstein' THEN ws.score ELSE js.score END AS score, 0.1 AS threshold
+  FROM rep LEFT JOIN ws USING ("column") LEFT JOIN js USING ("column")
+), flagged AS (
+  SELECT *, coalesce(score >= threshold, false) AS drifted FROM scored
+)"""
+
+DATA_DRIFT_REPORT_SQL = "WITH " + _DRIFT_VALUES + """
+SELECT "column", kind, n_distinct, method, score, threshold, drifted,
+       CAST(sum(CAST(drifted AS INT)) OVER () AS INT) AS n_drifted_columns,
+       sum(CAST(drifted AS INT)) OVER () / 17.0 AS share_drifted_columns
+FROM flagged
+"""
+
+DRIFT_TESTS_SQL = "WITH " + _DRIFT_VALUES + """
+SELECT 'column_drift' AS test, "column", NOT drifted AS passed FROM flagged
+UNION ALL
+SELECT 'dataset_drift', NULL, sum(CAST(drifted AS INT)) / 17.0 < 0.5 FROM flagged
+"""
+
+TARGET_DRIFT_SQL = "WITH " + _DRIFT_VALUES + """
+SELECT "column", n_distinct, method, score, threshold, drifted FROM flagged WHERE "column" = 'y'
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "flag_score": MANY_NO_SCORE_SQL,
@@ -500,4 +580,7 @@ ORACLE_SQL = {
     "kde_by_class": CLASS_DENSITY_SQL,
     "champion_challenger_compare": CHAMPION_CHALLENGER_SQL,
     "column_quality": COLUMN_QUALITY_SQL,
+    "data_drift_report": DATA_DRIFT_REPORT_SQL,
+    "drift_tests": DRIFT_TESTS_SQL,
+    "target_drift_report": TARGET_DRIFT_SQL,
 }
