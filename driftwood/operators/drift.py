@@ -8,7 +8,6 @@ in value order. p-values are computed by a pandas UDF over one row per column.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -207,9 +206,9 @@ def drift_report_from_values(vt: DataFrame, roles: list[tuple[str, str]], baseli
     rep = rep.join(scores, [*k, "column", "method"], "left")
     rep = rep.select(*k, "column", "kind", "n_distinct", "method", "score", threshold.alias("threshold"),
                      F.coalesce(drifted, F.lit(False)).alias("drifted"))
-    w = Window.partitionBy(*k)
     n_cols = len(roles)
-    rep = rep.withColumn("n_drifted_columns", F.sum(F.col("drifted").cast("int")).over(w).cast("int"))
+    counts = rep.groupBy(*k).agg(F.sum(F.col("drifted").cast("int")).cast("int").alias("n_drifted_columns"))
+    rep = rep.join(F.broadcast(counts), k) if k else rep.crossJoin(F.broadcast(counts))
     rep = rep.withColumn("share_drifted_columns", F.col("n_drifted_columns") / F.lit(float(n_cols)))
     return rep
 

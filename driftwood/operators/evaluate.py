@@ -7,7 +7,7 @@ per distinct score, with running sums in descending score order giving ``tp`` an
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions.running import running_totals
@@ -172,7 +172,6 @@ def gate(observed: DataFrame, thresholds: DataFrame) -> DataFrame:
     j = t.join(F.broadcast(observed), "metric", "left")
     j = j.select("metric", F.col("observed").cast("double"), "op", F.col("value").alias("threshold"), "enforced",
                  compare(F.col("op"), F.col("observed"), F.col("value")).alias("met"))
-    w = Window.partitionBy()
-    passed = F.coalesce(F.min(F.when(F.col("enforced"), F.coalesce(F.col("met"), F.lit(False)).cast("int"))).over(w),
-                        F.lit(1)) == 1
-    return j.withColumn("passed", passed)
+    verdict = j.agg(F.coalesce(F.min(F.when(F.col("enforced"), F.coalesce(F.col("met"), F.lit(False)).cast("int"))),
+                               F.lit(1)).alias("_all"))
+    return j.crossJoin(F.broadcast(verdict)).withColumn("passed", F.col("_all") == 1).drop("_all")

@@ -7,8 +7,6 @@ stopped half-way leaves no model that could be loaded.
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -423,7 +421,3 @@ def model_robustness_by_scenario(spark: SparkSession, data_dir: str) -> DataFram
     write_table(rows, f"{out}/scenarios", ["scenario"])
     rows = spark.read.parquet(f"{out}/scenarios")
     return model_robustness(spark, model, base, rows, valid)
-
-
-def summary_json(d: dict) -> str:
-    return json.dumps(d, sort_keys=True)
