@@ -551,6 +551,50 @@ TARGET_DRIFT_SQL = "WITH " + _DRIFT_VALUES + """
 SELECT "column", n_distinct, method, score, threshold, drifted FROM flagged WHERE "column" = 'y'
 """
 
+_Q_INT = ["age", "balance", "duration", "campaign", "pdays", "previous", "day", "y"]
+_Q_TEXT = ["job", "marital", "education", "default", "housing", "loan", "contact", "month", "poutcome"]
+_Q_ALL = ["age", "job", "marital", "education", "default", "balance", "housing", "loan", "contact", "day", "month",
+          "duration", "campaign", "pdays", "previous", "poutcome", "y"]
+_Q_PAIRS = [(a, b) for group in (_Q_INT, _Q_TEXT) for i, a in enumerate(group) for b in group[i + 1:]]
+
+
+def _q(c: str) -> str:
+    return f'"{c}"'
+
+
+def _dataset_quality_side(side: str, source: str) -> str:
+    cols = ", ".join(_q(c) for c in _Q_ALL)
+    nulls = " + ".join(f"CAST({_q(c)} IS NULL AS INT)" for c in _Q_ALL)
+    allnull = " AND ".join(f"{_q(c)} IS NULL" for c in _Q_ALL)
+    colnull = ", ".join(f"count(*) FILTER (WHERE {_q(c)} IS NULL) AS n_{c}" for c in _Q_ALL)
+    empty = " + ".join(f"CAST(n_{c} = rows AND rows > 0 AS INT)" for c in _Q_ALL)
+    pair_eq = ", ".join(f"count(*) FILTER (WHERE {_q(a)} IS NOT DISTINCT FROM {_q(b)}) AS e_{a}_{b}"
+                        for a, b in _Q_PAIRS)
+    dup = " + ".join(f"CAST(e_{a}_{b} = rows AS INT)" for a, b in _Q_PAIRS)
+    almost_dup = " + ".join(f"CAST(e_{a}_{b} >= 0.95 * rows AS INT)" for a, b in _Q_PAIRS)
+    unpivot = ", ".join(f"('{c}', CAST({_q(c)} AS VARCHAR))" for c in _Q_ALL)
+    return f"""
+  SELECT '{side}' AS side, CAST(rows AS BIGINT) AS rows, 6 AS n_numerical, 11 AS n_categorical,
+         CAST(cells AS BIGINT) AS missing_cells, CAST(rows - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {source})) AS BIGINT)
+           AS duplicate_rows, CAST(empty_rows AS BIGINT) AS empty_rows, CAST({empty} AS INT) AS empty_columns,
+         CAST((SELECT count(*) FROM vc_{side} WHERE nv = 1) AS INT) AS constant_columns,
+         CAST((SELECT count(*) FROM vc_{side} WHERE top >= 0.95 * rows) AS INT) AS almost_constant_columns,
+         CAST({dup} AS INT) AS duplicated_columns, CAST({almost_dup} AS INT) AS almost_duplicated_columns
+  FROM (SELECT count(*) AS rows, sum({nulls}) AS cells, count(*) FILTER (WHERE {allnull}) AS empty_rows,
+               {colnull}, {pair_eq} FROM {source})
+""", f"""vc_{side} AS (
+  SELECT c, count(*) AS nv, max(n) AS top FROM (
+    SELECT u.c, u.v, count(*) AS n FROM {source}, LATERAL (VALUES {unpivot}) AS u(c, v) GROUP BY u.c, u.v)
+  GROUP BY c
+)"""
+
+
+_BASE_SIDE, _BASE_VC = _dataset_quality_side("baseline", "bank_train")
+_CUR_SIDE, _CUR_VC = _dataset_quality_side("current", "cur")
+
+DATASET_QUALITY_SQL = "WITH " + _CURRENT.strip() + ", " + _BASE_VC + ", " + _CUR_VC + "\n" + _BASE_SIDE + \
+    "  UNION ALL" + _CUR_SIDE
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "flag_score": MANY_NO_SCORE_SQL,
@@ -583,4 +627,5 @@ ORACLE_SQL = {
     "data_drift_report": DATA_DRIFT_REPORT_SQL,
     "drift_tests": DRIFT_TESTS_SQL,
     "target_drift_report": TARGET_DRIFT_SQL,
+    "dataset_quality": DATASET_QUALITY_SQL,
 }
