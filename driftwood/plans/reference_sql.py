@@ -595,6 +595,42 @@ _CUR_SIDE, _CUR_VC = _dataset_quality_side("current", "cur")
 DATASET_QUALITY_SQL = "WITH " + _CURRENT.strip() + ", " + _BASE_VC + ", " + _CUR_VC + "\n" + _BASE_SIDE + \
     "  UNION ALL" + _CUR_SIDE
 
+CLASS_HISTOGRAM_SQL = """
+WITH long AS (
+  SELECT c.feature, y, CAST(c.value AS DOUBLE) AS value FROM bank_train,
+  LATERAL (VALUES ('age', age), ('balance', balance), ('duration', duration), ('campaign', campaign),
+                  ('pdays', pdays), ('previous', previous)) AS c(feature, value)
+  WHERE y IS NOT NULL AND c.value IS NOT NULL
+), st AS (
+  SELECT feature, min(value) AS lo, max(value) AS hi, count(*) AS n,
+         quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr FROM long GROUP BY feature
+), w AS (
+  SELECT *, (hi - lo) / (log2(n) + 1) AS sturges, 2 * iqr * pow(n, -1.0 / 3) AS fd FROM st
+), b AS (
+  SELECT feature, lo, hi,
+         CAST(CASE WHEN hi > lo THEN greatest(ceil((hi - lo) / CASE WHEN iqr > 0 THEN least(sturges, fd) ELSE sturges END), 1)
+                   ELSE 1 END AS INT) AS bins
+  FROM w
+), e AS (SELECT *, (hi - lo) / bins AS step FROM b),
+raw AS (
+  SELECT l.feature, l.y, l.value, e.lo, e.hi, e.bins, e.step,
+         CASE WHEN e.step = 0 THEN 0 ELSE least(CAST(floor((l.value - e.lo) / e.step) AS INT), e.bins - 1) END AS r
+  FROM long l JOIN e USING (feature)
+), fix1 AS (
+  SELECT *, CASE WHEN value < (CASE WHEN r >= bins THEN hi ELSE lo + r * step END) THEN r - 1 ELSE r END AS r1 FROM raw
+), fix2 AS (
+  SELECT feature, y, CASE WHEN value >= (CASE WHEN r1 + 1 >= bins THEN hi ELSE lo + (r1 + 1) * step END)
+                               AND r1 <> bins - 1 THEN r1 + 1 ELSE r1 END AS bin FROM fix1
+), counts AS (SELECT feature, y, bin, count(*) AS cnt FROM fix2 GROUP BY ALL),
+classes AS (SELECT DISTINCT y FROM long),
+grid AS (SELECT e.feature, CAST(g.bin AS INT) AS bin, e.lo, e.hi, e.bins, e.step, c.y
+         FROM e, LATERAL range(e.bins) AS g(bin), classes c)
+SELECT g.feature, g.bin, CASE WHEN g.bin >= g.bins THEN g.hi ELSE g.lo + g.bin * g.step END AS bin_start,
+       CASE WHEN g.bin + 1 >= g.bins THEN g.hi ELSE g.lo + (g.bin + 1) * g.step END AS bin_end, g.y,
+       coalesce(c.cnt, 0) AS count
+FROM grid g LEFT JOIN counts c ON c.feature = g.feature AND c.y = g.y AND c.bin = g.bin
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "flag_score": MANY_NO_SCORE_SQL,
@@ -628,4 +664,5 @@ ORACLE_SQL = {
     "drift_tests": DRIFT_TESTS_SQL,
     "target_drift_report": TARGET_DRIFT_SQL,
     "dataset_quality": DATASET_QUALITY_SQL,
+    "histogram_by_class": CLASS_HISTOGRAM_SQL,
 }
