@@ -631,6 +631,37 @@ SELECT g.feature, g.bin, CASE WHEN g.bin >= g.bins THEN g.hi ELSE g.lo + g.bin *
 FROM grid g LEFT JOIN counts c ON c.feature = g.feature AND c.y = g.y AND c.bin = g.bin
 """
 
+CHAMPION_PR_CURVE_SQL = "WITH " + _SCORED.strip() + """, per AS (
+  SELECT score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM scored GROUP BY score
+), run AS (
+  SELECT *, sum(pos) OVER (ORDER BY score DESC) AS tp, sum(neg) OVER (ORDER BY score DESC) AS fp,
+         sum(pos) OVER () AS p_all, CAST(row_number() OVER (ORDER BY score) - 1 AS INT) AS point FROM per
+)
+SELECT point, score AS threshold, tp / (tp + fp) AS precision, CASE WHEN p_all > 0 THEN tp / p_all ELSE 1.0 END AS recall
+FROM run
+UNION ALL
+SELECT CAST(count(*) AS INT), NULL, 1.0, 0.0 FROM per
+"""
+
+CHAMPION_ROC_CURVE_SQL = "WITH " + _SCORED.strip() + """, per AS (
+  SELECT score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM scored GROUP BY score
+), run AS (
+  SELECT *, sum(pos) OVER (ORDER BY score DESC) AS tp, sum(neg) OVER (ORDER BY score DESC) AS fp,
+         sum(pos) OVER () AS p_all, sum(neg) OVER () AS n_all,
+         lead(pos) OVER (ORDER BY score DESC) AS next_pos, lead(neg) OVER (ORDER BY score DESC) AS next_neg,
+         row_number() OVER (ORDER BY score DESC) AS i, count(*) OVER () AS m
+  FROM per
+), kept AS (
+  SELECT * FROM run
+  WHERE p_all > 0 AND n_all > 0 AND (i = 1 OR i = m OR NOT (next_pos = pos AND next_neg = neg))
+)
+SELECT 0 AS point, CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr FROM kept HAVING count(*) > 0
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY score DESC) AS INT), score, fp / n_all, tp / p_all FROM kept
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "flag_score": MANY_NO_SCORE_SQL,
@@ -665,4 +696,6 @@ ORACLE_SQL = {
     "target_drift_report": TARGET_DRIFT_SQL,
     "dataset_quality": DATASET_QUALITY_SQL,
     "histogram_by_class": CLASS_HISTOGRAM_SQL,
+    "pr_curve": CHAMPION_PR_CURVE_SQL,
+    "roc_curve": CHAMPION_ROC_CURVE_SQL,
 }
