@@ -662,6 +662,88 @@ UNION ALL
 SELECT CAST(row_number() OVER (ORDER BY score DESC) AS INT), score, fp / n_all, tp / p_all FROM kept
 """
 
+CURRENT_RECORDS_SQL = "WITH " + _CURRENT.strip() + """
+SELECT * FROM cur
+"""
+
+BATCH_QUALITY_SQL = """
+WITH firsts AS (SELECT record_id, min(received_at) AS f FROM monitoring_batches GROUP BY record_id),
+d AS (SELECT m.*, f.f FROM monitoring_batches m JOIN firsts f USING (record_id))
+SELECT batch_id, count(*) AS rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM monitoring_batches x WHERE x.batch_id = d.batch_id))
+         AS duplicate_rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 3600000000) AS late_rows,
+       count(*) FILTER (WHERE y IS NOT NULL AND f < received_at) AS label_updates,
+       sum(CAST(age IS NULL AS INT) + CAST(job IS NULL AS INT) + CAST(marital IS NULL AS INT)
+           + CAST(education IS NULL AS INT) + CAST("default" IS NULL AS INT) + CAST(balance IS NULL AS INT)
+           + CAST(housing IS NULL AS INT) + CAST(loan IS NULL AS INT) + CAST(contact IS NULL AS INT)
+           + CAST(day IS NULL AS INT) + CAST(month IS NULL AS INT) + CAST(duration IS NULL AS INT)
+           + CAST(campaign IS NULL AS INT) + CAST(pdays IS NULL AS INT) + CAST(previous IS NULL AS INT)
+           + CAST(poutcome IS NULL AS INT) + CAST(y IS NULL AS INT)) AS missing_cells,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM d GROUP BY batch_id
+"""
+
+_BASELINE = """
+base AS (
+  SELECT * FROM (SELECT DISTINCT * FROM bank_train)
+  WHERE id IN (SELECT id FROM (SELECT DISTINCT * FROM bank_train) GROUP BY id HAVING count(*) = 1)
+)"""
+
+BALANCE_SHIFT_SQL = "WITH " + _BASELINE.strip() + """
+SELECT id, age, job, marital, education, "default",
+       balance + 0.2 * (SELECT avg(CAST(balance AS DOUBLE)) FROM base) AS balance,
+       housing, loan, contact, day, month, duration, campaign, pdays, previous, poutcome, y
+FROM base
+"""
+
+CAMPAIGN_STRETCH_SQL = "WITH " + _BASELINE.strip() + """, m AS (SELECT avg(CAST(campaign AS DOUBLE)) AS m FROM base)
+SELECT id, age, job, marital, education, "default", balance, housing, loan, contact, day, month, duration,
+       (campaign - m.m) * 1.5 + m.m AS campaign, pdays, previous, poutcome, y
+FROM base, m
+"""
+
+LABEL_SHIFT_BY_BALANCE_SQL = "WITH " + _BASELINE.strip() + """, med AS (SELECT median(CAST(balance AS DOUBLE)) AS med FROM base)
+SELECT id, age, job, marital, education, "default", balance, housing, loan, contact, day, month, duration,
+       campaign, pdays, previous, poutcome,
+       CASE WHEN balance > med.med THEN y * 1.3 ELSE CAST(y AS DOUBLE) END AS y
+FROM base, med
+"""
+
+CHAMPION_GATE_SQL = "WITH " + _SCORED.strip() + """, per AS (
+  SELECT score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM scored GROUP BY score
+), run AS (
+  SELECT *, sum(pos) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS above FROM per
+), obs AS (
+  SELECT 'roc_auc' AS metric, (SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                                           THEN sum(neg * (coalesce(above, 0) + pos / 2.0)) / (sum(pos) * sum(neg)) END
+                               FROM run) AS observed
+  UNION ALL SELECT 'accuracy', (SELECT avg(CAST(prediction = label AS DOUBLE)) FROM scored)
+), g AS (
+  SELECT DISTINCT ON (metric) metric, op, value AS threshold, enforced FROM gate_thresholds
+  WHERE gate = 'model_promotion'
+), j AS (
+  SELECT g.metric, obs.observed, g.op, g.threshold, g.enforced,
+         CASE WHEN obs.observed IS NULL THEN NULL
+              WHEN g.op = '>=' THEN obs.observed >= g.threshold WHEN g.op = '<=' THEN obs.observed <= g.threshold
+              WHEN g.op = '<' THEN obs.observed < g.threshold WHEN g.op = '>' THEN obs.observed > g.threshold END AS met
+  FROM g LEFT JOIN obs USING (metric)
+)
+SELECT *, (SELECT coalesce(bool_and(coalesce(met, false)) FILTER (WHERE enforced), true) FROM j) AS passed FROM j
+"""
+
+HEAVY_HITTERS_SQL = """
+SELECT 'score_log' AS tbl, 'record_id' AS "column", CAST(record_id AS VARCHAR) AS value, count(*) AS est_count
+FROM score_log GROUP BY record_id HAVING count(*) > 0.01 * (SELECT count(*) FROM score_log)
+UNION ALL
+SELECT 'monitoring_batches', 'job', job, count(*) FROM monitoring_batches GROUP BY job
+HAVING count(*) > 0.01 * (SELECT count(*) FROM monitoring_batches)
+UNION ALL
+SELECT 'monitoring_batches', 'batch_id', batch_id, count(*) FROM monitoring_batches GROUP BY batch_id
+HAVING count(*) > 0.01 * (SELECT count(*) FROM monitoring_batches)
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "flag_score": MANY_NO_SCORE_SQL,
@@ -698,4 +780,11 @@ ORACLE_SQL = {
     "histogram_by_class": CLASS_HISTOGRAM_SQL,
     "pr_curve": CHAMPION_PR_CURVE_SQL,
     "roc_curve": CHAMPION_ROC_CURVE_SQL,
+    "upsert_current_records": CURRENT_RECORDS_SQL,
+    "streaming_quality_counts": BATCH_QUALITY_SQL,
+    "shift_mean": BALANCE_SHIFT_SQL,
+    "scale_variance": CAMPAIGN_STRETCH_SQL,
+    "conditional_target_shift": LABEL_SHIFT_BY_BALANCE_SQL,
+    "validation_gate": CHAMPION_GATE_SQL,
+    "approx_top_categories": HEAVY_HITTERS_SQL,
 }
