@@ -744,6 +744,72 @@ SELECT 'monitoring_batches', 'batch_id', batch_id, count(*) FROM monitoring_batc
 HAVING count(*) > 0.01 * (SELECT count(*) FROM monitoring_batches)
 """
 
+def _u(seed: int, salt: str, key: str = "id") -> str:
+    """Keyed uniform in (0, 1) from the first 13 hex digits of ``md5('seed:salt:key')``."""
+    return f"((('0x' || substr(md5('{seed}:{salt}:' || CAST({key} AS VARCHAR)), 1, 13))::BIGINT + 0.5) / 4503599627370496.0)"
+
+
+_CLEAN = """
+clean AS (
+  SELECT * FROM (SELECT DISTINCT * FROM bank_train WHERE y IS NOT NULL)
+  WHERE id IN (SELECT id FROM (SELECT DISTINCT * FROM bank_train WHERE y IS NOT NULL) GROUP BY id HAVING count(*) = 1)
+)"""
+
+_STRATIFIED = _CLEAN.strip() + """, sizes AS (SELECT y, count(*) AS nc FROM clean GROUP BY y),
+tot AS (SELECT sum(nc) AS n, sum(nc) - (sum(nc) + 4) // 5 AS n_train FROM sizes),
+q0 AS (SELECT s.y, (t.n_train * s.nc) // t.n AS base, (t.n_train * s.nc) % t.n AS rem, t.n_train FROM sizes s, tot t),
+q AS (
+  SELECT y, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, y) <= n_train - sum(base) OVER () THEN 1 ELSE 0 END
+         AS quota FROM q0
+), ranked AS (
+  SELECT c.*, row_number() OVER (PARTITION BY c.y ORDER BY """ + _u(42, "split") + """, c.id) AS rk, q.quota
+  FROM clean c JOIN q USING (y)
+), split AS (SELECT *, CASE WHEN rk <= quota THEN 'train' ELSE 'test' END AS split FROM ranked)"""
+
+STRATIFIED_SPLIT_SQL = "WITH " + _STRATIFIED + """
+SELECT id, y, split FROM split
+"""
+
+PREPARED_SPLITS_SQL = "WITH " + _STRATIFIED + """
+SELECT id, y,
+       CAST([0, 3, 7, 21][1 + coalesce(CAST("default" = 'no' AS INT), 0) + coalesce(CAST(housing = 'no' AS INT), 0)
+                         + coalesce(CAST(loan = 'no' AS INT), 0)] AS INT) AS many_no, split
+FROM split
+"""
+
+RANDOM_SPLIT_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bank_test),
+r AS (SELECT id, row_number() OVER (ORDER BY """ + _u(42, "split") + """, id) AS rk FROM t)
+SELECT id, CASE WHEN rk <= ((SELECT count(*) FROM t) + 4) // 5 THEN 'test' ELSE 'train' END AS split FROM r
+"""
+
+EXACT_SAMPLE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bank_test)
+SELECT * EXCLUDE (rk) FROM (SELECT *, row_number() OVER (ORDER BY """ + _u(42, "sample") + """, id) AS rk FROM t)
+WHERE rk <= 20000
+"""
+
+STRATIFIED_FOLDS_SQL = "WITH " + _CLEAN.strip() + """
+SELECT id, y, CAST((row_number() OVER (ORDER BY y, """ + _u(0, "fold") + """, id) - 1) % 2 AS INT) AS fold FROM clean
+"""
+
+_MANY_NO = """CAST([0, 3, 7, 21][1 + coalesce(CAST("default" = 'no' AS INT), 0) + coalesce(CAST(housing = 'no' AS INT), 0)
+                         + coalesce(CAST(loan = 'no' AS INT), 0)] AS INT)"""
+_FEATURES_SQL = ('age, job, marital, education, "default", balance, housing, loan, contact, day, month, duration, '
+                 'campaign, pdays, previous, poutcome')
+
+SPLITS_ROUNDTRIP_SQL = "WITH " + _STRATIFIED + """
+SELECT id, split, """ + _FEATURES_SQL + ", " + _MANY_NO + """ AS many_no, y FROM split
+"""
+
+TRAIN_ROWS_WITH_LABELS_SQL = "WITH " + _STRATIFIED + """
+SELECT id, """ + _FEATURES_SQL + ", " + _MANY_NO + """ AS many_no, y FROM split WHERE split = 'train'
+"""
+
+BASELINE_SNAPSHOT_SQL = "WITH " + _STRATIFIED + """
+SELECT id, """ + _FEATURES_SQL + ", y, " + _MANY_NO + """ AS many_no FROM split WHERE split = 'train'
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "flag_score": MANY_NO_SCORE_SQL,
@@ -787,4 +853,12 @@ ORACLE_SQL = {
     "conditional_target_shift": LABEL_SHIFT_BY_BALANCE_SQL,
     "validation_gate": CHAMPION_GATE_SQL,
     "approx_top_categories": HEAVY_HITTERS_SQL,
+    "stratified_split": STRATIFIED_SPLIT_SQL,
+    "prepare_training_splits": PREPARED_SPLITS_SQL,
+    "random_split": RANDOM_SPLIT_SQL,
+    "sample_exact": EXACT_SAMPLE_SQL,
+    "stratified_kfold": STRATIFIED_FOLDS_SQL,
+    "splits_roundtrip": SPLITS_ROUNDTRIP_SQL,
+    "attach_labels": TRAIN_ROWS_WITH_LABELS_SQL,
+    "build_baseline_snapshot": BASELINE_SNAPSHOT_SQL,
 }
