@@ -810,6 +810,45 @@ BASELINE_SNAPSHOT_SQL = "WITH " + _STRATIFIED + """
 SELECT id, """ + _FEATURES_SQL + ", y, " + _MANY_NO + """ AS many_no FROM split WHERE split = 'train'
 """
 
+MONITORING_BATCH_SQL = "WITH " + _BASELINE.strip() + """
+SELECT * EXCLUDE (rk) FROM (SELECT *, row_number() OVER (ORDER BY """ + _u(42, "batch") + """, id) AS rk FROM base)
+WHERE rk <= 500
+"""
+
+_TE_FEATURES = ["age", "job", "marital", "education", "default", "balance", "housing", "loan", "contact", "day",
+                "month", "duration", "campaign", "pdays", "previous", "poutcome"]
+
+
+def _target_encoding_sql() -> str:
+    text = ", ".join(f"coalesce(CAST({_q(f)} AS VARCHAR), 'missing') AS {_q(f)}" for f in _TE_FEATURES)
+    stacked = ", ".join(f"('{f}', {_q(f)})" for f in _TE_FEATURES)
+    enc = ",\n       ".join(
+        f"(coalesce(t_{i}.pos, 0) - coalesce(o_{i}.pos, 0) + p.prior) / (coalesce(t_{i}.cnt, 0) - coalesce(o_{i}.cnt, 0) + 1.0)"
+        f" AS {_q(f)}" for i, f in enumerate(_TE_FEATURES))
+    joins = "\n".join(
+        f"LEFT JOIN te_tot t_{i} ON t_{i}.feature = '{f}' AND t_{i}.value = r.{_q(f)}\n"
+        f"LEFT JOIN st o_{i} ON o_{i}.feature = '{f}' AND o_{i}.value = r.{_q(f)} AND o_{i}.fold = r.fold"
+        for i, f in enumerate(_TE_FEATURES))
+    return "WITH " + _STRATIFIED + f""", rows AS (
+  SELECT id, split, y, {text} FROM split
+), folded AS (
+  SELECT r.*, CASE WHEN split = 'train' THEN CAST((row_number() OVER (PARTITION BY split ORDER BY y, """ + \
+        _u(0, "fold") + f""", id) - 1) % 2 AS INT) END AS fold FROM rows r
+), st AS (
+  SELECT s.feature, s.value, fold, sum(y) AS pos, count(*) AS cnt
+  FROM folded, LATERAL (VALUES {stacked}) AS s(feature, value) WHERE split = 'train' GROUP BY ALL
+), te_tot AS (SELECT feature, value, sum(pos) AS pos, sum(cnt) AS cnt FROM st GROUP BY ALL),
+te_p AS (SELECT avg(CAST(y AS DOUBLE)) AS prior FROM folded WHERE split = 'train'),
+r AS (SELECT * FROM folded)
+SELECT r.id, r.split, r.fold,
+       {enc}
+FROM r CROSS JOIN te_p p
+{joins}
+"""
+
+
+TARGET_ENCODING_SQL = _target_encoding_sql()
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "flag_score": MANY_NO_SCORE_SQL,
@@ -861,4 +900,6 @@ ORACLE_SQL = {
     "splits_roundtrip": SPLITS_ROUNDTRIP_SQL,
     "attach_labels": TRAIN_ROWS_WITH_LABELS_SQL,
     "build_baseline_snapshot": BASELINE_SNAPSHOT_SQL,
+    "make_monitoring_batch": MONITORING_BATCH_SQL,
+    "target_encode": TARGET_ENCODING_SQL,
 }
