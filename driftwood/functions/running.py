@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Ranges per group: a billion distinct values still leave about four million per range.
-DEFAULT_RANGES = 256
+# Ranges per group (bounds from one approximate-quantile sketch per group).
+DEFAULT_RANGES = 64
 # percentile_approx accuracy: rank error about 1/ACCURACY of a group, small next to a range.
 ACCURACY = 10_000
 
@@ -55,19 +55,8 @@ def running_totals(
     else:
         bounds = d.agg(F.percentile_approx("_o", probs, ACCURACY).alias("_bounds"))
         d = d.crossJoin(F.broadcast(bounds))
-    # Equal values always land in the same range: the range is the number of bounds below the
-    # value, found by binary search over the sorted bounds (log2 of the range count steps).
-    steps = max(1, (n_ranges).bit_length())
-    n_b = F.size("_bounds")
-    start = F.struct(F.lit(0).alias("lo"), n_b.alias("hi"))
-
-    def step(acc, _):
-        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
-        below = (acc["lo"] < acc["hi"]) & (F.element_at("_bounds", mid + 1) < F.col("_o"))
-        return F.struct(F.when(below, mid + 1).when(acc["lo"] < acc["hi"], acc["lo"]).otherwise(acc["lo"]).alias("lo"),
-                        F.when(below, acc["hi"]).when(acc["lo"] < acc["hi"], mid).otherwise(acc["hi"]).alias("hi"))
-
-    d = d.withColumn("_r", F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]).drop("_bounds")
+    # Equal values always land in the same range: the range is the number of bounds below it.
+    d = d.withColumn("_r", F.size(F.filter("_bounds", lambda b: b < F.col("_o")))).drop("_bounds")
     keys = groups + ["_r"]
     totals = d.groupBy(*keys).agg(
         *[F.sum(c).alias(f"_t_{c}") for c in sums],
