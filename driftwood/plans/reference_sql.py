@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state exactly.
 
 Each constant computes what the job of the same purpose returns, over the tables registered as
-views under their own names. The tests run both and compare. Single-node SQL is the reference, not
-the implementation: the jobs compute the same results with distributed plans.
+views under their own names. The tests run both and compare. The single-node SQL only states the
+expected result; the jobs compute the same results with distributed plans.
 """
 
 from __future__ import annotations
