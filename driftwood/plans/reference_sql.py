@@ -849,6 +849,42 @@ FROM r CROSS JOIN te_p p
 
 TARGET_ENCODING_SQL = _target_encoding_sql()
 
+_ALL_COLUMNS = ('id, age, job, marital, education, "default", balance, housing, loan, contact, day, month, duration, '
+                'campaign, pdays, previous, poutcome, y')
+
+
+def _picked_rows(salt: str, share: float) -> str:
+    return f"""picked AS (
+  SELECT id FROM (SELECT id, row_number() OVER (ORDER BY {_u(42, salt + ':pick')}, id) AS rk FROM base)
+  WHERE rk <= (SELECT floor(count(*) * {share}) FROM base)
+)"""
+
+
+def _other_value_sql(col: str, salt: str, share: float) -> str:
+    return "WITH " + _BASELINE.strip() + ", " + _picked_rows(salt, share) + f""", vocab AS (
+  SELECT v, CAST(row_number() OVER (ORDER BY v NULLS FIRST) - 1 AS BIGINT) AS code
+  FROM (SELECT DISTINCT {col} AS v FROM base)
+), m AS (SELECT count(*) AS m FROM vocab),
+b AS (
+  SELECT base.*, v1.code, CAST(floor({_u(42, salt + ':draw')} * (m.m - 1)) AS BIGINT) AS draw, m.m
+  FROM base JOIN vocab v1 ON v1.v IS NOT DISTINCT FROM base.{col} CROSS JOIN m
+)
+SELECT {", ".join(("b." + c.strip()) if c.strip() != col else f"CASE WHEN p.id IS NOT NULL THEN v2.v ELSE b.{col} END AS {col}"
+                  for c in _ALL_COLUMNS.split(","))}
+FROM b LEFT JOIN picked p ON p.id = b.id LEFT JOIN vocab v2 ON v2.code = (b.code + 1 + b.draw) % b.m
+"""
+
+
+NEW_EDUCATION_CATEGORY_SQL = "WITH " + _BASELINE.strip() + ", " + _picked_rows("newcat:education", 0.05) + """
+SELECT id, age, job, marital, CASE WHEN id IN (SELECT id FROM picked) THEN 'DRIFT_CATEGORY' ELSE education END
+       AS education, "default", balance, housing, loan, contact, day, month, duration, campaign, pdays, previous,
+       poutcome, y
+FROM base
+"""
+
+JOB_SHIFT_SQL = _other_value_sql("job", "shift:job", 0.1)
+LABEL_FLIP_SQL = _other_value_sql("y", "flip:y", 0.1)
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "flag_score": MANY_NO_SCORE_SQL,
@@ -902,4 +938,7 @@ ORACLE_SQL = {
     "build_baseline_snapshot": BASELINE_SNAPSHOT_SQL,
     "make_monitoring_batch": MONITORING_BATCH_SQL,
     "target_encode": TARGET_ENCODING_SQL,
+    "inject_new_category": NEW_EDUCATION_CATEGORY_SQL,
+    "shift_categories": JOB_SHIFT_SQL,
+    "flip_labels": LABEL_FLIP_SQL,
 }
