@@ -6,10 +6,12 @@ A folder holds one Parquet dataset per table: ``documents`` (doc_id, text, lang,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import lines, minhash, packing, quality, toxicity
+from driftwood.llm import bpe, interpolation, licenses, lines, minhash, packing, posting_lists, quality, sign_hashing, toxicity
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -53,3 +55,38 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 words."""
     return packing.pack_documents(_read(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of the documents outside fold 2 of 7."""
+    held_out = F.coalesce(_fold("doc_id", 7) == 2, F.lit(False))
+    scored = interpolation.score_texts(_read(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Number of tokens of every document, with SHA-256 digests of its ids and of the text decoded from them.
+
+    ``vocabulary`` defaults to ``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = bpe.encode_documents(_read(spark, data_dir, "documents"), vocabulary)
+    decoded = bpe.decode_documents(encoded, vocabulary)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return licenses.find_licenses(_read(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return posting_lists.nearest_neighbours(_read(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return sign_hashing.near_duplicate_vectors(_read(spark, data_dir, "embeddings"))
