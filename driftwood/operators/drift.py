@@ -70,30 +70,35 @@ def jensen_shannon(vt: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``(column, score)``: Jensen-Shannon distance of value shares, natural log."""
     k = keys or []
     t = _with_totals(vt, keys)
-    p = F.col("n_b") / F.col("tot_b")
-    q = F.col("n_c") / F.col("tot_c")
+    # A side without values has no shares, and the score is then null.
+    p = F.try_divide("n_b", "tot_b")
+    q = F.try_divide("n_c", "tot_c")
     m = (p + q) / 2
 
     def kl(a: Column) -> Column:
-        return F.when(a > 0, a * F.ln(a / m)).otherwise(F.lit(0.0))
+        return F.when(a > 0, a * F.ln(a / m)).when(m.isNotNull(), 0.0)
 
     agg = t.groupBy(*k, "column").agg(F.sum(kl(p)).alias("_kp"), F.sum(kl(q)).alias("_kq"))
-    return agg.select(*k, "column", F.sqrt(F.greatest((F.col("_kp") + F.col("_kq")) / 2, F.lit(0.0))).alias("score"))
+    mean = (F.col("_kp") + F.col("_kq")) / 2
+    score = F.when(mean > 0, F.sqrt(mean)).when(mean.isNotNull(), 0.0)
+    return agg.select(*k, "column", score.alias("score"))
 
 
 def chi_square(vt: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``(column, d, statistic, p_value)``: goodness of fit of current counts to baseline shares."""
     k = keys or []
     t = _with_totals(vt, keys)
-    e = F.col("n_b") / F.col("tot_b") * F.col("tot_c")
+    e = F.when(F.col("tot_c") > 0, F.try_divide("n_b", "tot_b") * F.col("tot_c"))
     agg = t.groupBy(*k, "column").agg(
         F.first("d").alias("d"),
         F.sum(F.when(F.col("n_b") > 0, (F.col("n_c") - e) * (F.col("n_c") - e) / e)).alias("_s"),
         F.count_if((F.col("n_b") == 0) & (F.col("n_c") > 0)).alias("_unseen"),
+        F.first((F.col("tot_b") == 0) | (F.col("tot_c") == 0)).alias("_empty"),
     )
-    stat = F.when(F.col("_unseen") > 0, F.lit(None).cast("double")).otherwise(F.col("_s"))
-    agg = agg.select(*k, "column", F.col("d").cast("int").alias("d"), stat.alias("statistic"), "_unseen")
-    p = F.when(F.col("_unseen") > 0, F.lit(0.0)).otherwise(chi2_p_udf(F.col("statistic"), F.col("d") - 1))
+    agg = agg.withColumn("_unseen", F.when(F.col("_empty"), 0).otherwise(F.col("_unseen")))
+    stat = F.when((F.col("_unseen") > 0) | F.col("_empty"), F.lit(None).cast("double")).otherwise(F.col("_s"))
+    agg = agg.select(*k, "column", F.col("d").cast("int").alias("d"), stat.alias("statistic"), "_unseen", "_empty")
+    p = F.when(F.col("_unseen") > 0, F.lit(0.0)).when(~F.col("_empty"), chi2_p_udf(F.col("statistic"), F.col("d") - 1))
     return agg.select(*k, "column", "d", "statistic", p.alias("p_value"))
 
 
@@ -106,12 +111,13 @@ def z_test(vt: DataFrame, max_values: int = 2, keys: list[str] | None = None) ->
     w = Window.partitionBy(*k, "column").orderBy(F.col("vnum").asc_nulls_last(), F.col("vstr").asc_nulls_last())
     first = t.withColumn("_r", F.row_number().over(w)).where("_r = 1")
     n1, n2 = F.col("tot_b"), F.col("tot_c")
-    p1, p2 = F.col("n_b") / n1, F.col("n_c") / n2
+    p1, p2 = F.try_divide("n_b", n1), F.try_divide("n_c", n2)
     p = (F.col("n_b") + F.col("n_c")) / (n1 + n2)
-    den = F.sqrt(p * (1 - p) * (1 / n1 + 1 / n2))
-    z = F.when(F.col("d") == 1, F.lit(0.0)).otherwise((p1 - p2) / den)
+    den = F.sqrt(p * (1 - p) * (F.try_divide(F.lit(1), n1) + F.try_divide(F.lit(1), n2)))
+    filled = (n1 > 0) & (n2 > 0)
+    z = F.when(filled & (F.col("d") == 1), F.lit(0.0)).when(filled, F.try_divide(p1 - p2, den))
     out = first.select(*k, "column", z.cast("double").alias("z"), "d")
-    pval = F.when(F.col("d") == 1, F.lit(1.0)).otherwise(normal_p_udf(F.col("z")))
+    pval = F.when(F.col("z").isNotNull() & (F.col("d") == 1), F.lit(1.0)).when(F.col("z").isNotNull(), normal_p_udf(F.col("z")))
     return out.select(*k, "column", "z", pval.alias("p_value"))
 
 
@@ -123,7 +129,7 @@ def distribution_gaps(vt: DataFrame, keys: list[str] | None = None) -> DataFrame
     run = running_totals(num, [*k, "column"], "vnum", ["n_b", "n_c"], with_next=True, n_ranges=1 if k else None)
     tot = num.groupBy(*k, "column").agg(F.sum("n_b").alias("tot_b"), F.sum("n_c").alias("tot_c"))
     run = run.join(tot if k else F.broadcast(tot), [*k, "column"])
-    diff = F.abs(F.col("cum_n_b") / F.col("tot_b") - F.col("cum_n_c") / F.col("tot_c"))
+    diff = F.abs(F.try_divide("cum_n_b", "tot_b") - F.try_divide("cum_n_c", "tot_c"))
     return run.select(*k, "column", "vnum", "n_b", "tot_b", "tot_c", diff.alias("gap"),
                       (F.col("next_vnum") - F.col("vnum")).alias("step"))
 
@@ -136,9 +142,9 @@ def wasserstein(vt: DataFrame, keys: list[str] | None = None) -> DataFrame:
     area = g.groupBy(*k, "column").agg(F.sum(F.coalesce(F.col("gap") * F.col("step"), F.lit(0.0))).alias("_w"),
                                    F.first("tot_b").alias("tot_b"), F.first("tot_c").alias("tot_c"))
     num = vt.where(F.col("vnum").isNotNull())
-    mean = num.groupBy(*k, "column").agg((F.sum(F.col("n_b") * F.col("vnum")) / F.sum("n_b")).alias("_mu"))
+    mean = num.groupBy(*k, "column").agg(F.try_divide(F.sum(F.col("n_b") * F.col("vnum")), F.sum("n_b")).alias("_mu"))
     var = num.join(mean if k else F.broadcast(mean), [*k, "column"]).groupBy(*k, "column").agg(
-        (F.sum(F.col("n_b") * (F.col("vnum") - F.col("_mu")) ** 2) / F.sum("n_b")).alias("_var"))
+        F.try_divide(F.sum(F.col("n_b") * (F.col("vnum") - F.col("_mu")) ** 2), F.sum("n_b")).alias("_var"))
     out = area.join(var, [*k, "column"], "left")
     sd = F.greatest(F.sqrt(F.col("_var")), F.lit(0.001))
     score = F.when((F.col("tot_b") > 0) & (F.col("tot_c") > 0), F.col("_w") / sd)
@@ -152,7 +158,8 @@ def kolmogorov_smirnov(vt: DataFrame, keys: list[str] | None = None) -> DataFram
     g = distribution_gaps(vt, keys)
     s = g.groupBy(*k, "column").agg(F.max("gap").alias("statistic"), F.first("tot_b").alias("tot_b"),
                                 F.first("tot_c").alias("tot_c"))
-    return s.select(*k, "column", "statistic", ks_p_udf(F.col("statistic"), F.col("tot_b"), F.col("tot_c")).alias("p_value"))
+    p = F.when(F.col("statistic").isNotNull(), ks_p_udf(F.col("statistic"), F.col("tot_b"), F.col("tot_c")))
+    return s.select(*k, "column", "statistic", p.alias("p_value"))
 
 
 def drift_report(

@@ -14,28 +14,26 @@ from driftwood.streaming import deliveries as dv
 
 
 def _source(data_dir: str) -> str:
-    return data_dir.rstrip("/")
-
-
-PATTERN = "monitoring_batches.parquet"
+    """The delivery table, a file or a folder of part files: file streams take a single file only as a pattern."""
+    return data_dir.rstrip("/") + "/monitoring_batches.parque[t]"
 
 
 def upsert_current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, data_dir, "stream_current_records")
-    dv.merge_current_records(spark, _source(data_dir), f"{out}/table", f"{out}/checkpoint", pattern=PATTERN)
+    dv.merge_current_records(spark, _source(data_dir), f"{out}/table", f"{out}/checkpoint")
     return dv.current_table(spark, f"{out}/table")
 
 
 def streaming_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, data_dir, "stream_quality_counts")
-    dv.quality_counts_stream(spark, _source(data_dir), out, f"{out}/checkpoint", pattern=PATTERN)
+    dv.quality_counts_stream(spark, _source(data_dir), out, f"{out}/checkpoint")
     return dv.quality_counts_table(spark, out)
 
 
 def streaming_score_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ensure_model(spark, data_dir)
     out = job_dir(spark, data_dir, "stream_scores")
-    dv.score_stream(spark, _source(data_dir), model, out, f"{out}/checkpoint", pattern=PATTERN)
+    dv.score_stream(spark, _source(data_dir), model, out, f"{out}/checkpoint")
     return dv.predictions_table(spark, out)
 
 
@@ -48,5 +46,5 @@ def hourly_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, data_dir, "stream_hourly_drift")
     dist, p = drift_thresholds(spark, data_dir)
     hourly.hourly_drift_stream(spark, table(spark, data_dir, "bank_train"), _source(data_dir), out,
-                               f"{out}/checkpoint", _roles("all"), dist, p, pattern=PATTERN)
+                               f"{out}/checkpoint", _roles("all"), dist, p)
     return hourly.hourly_checks_table(spark, out)

@@ -159,13 +159,17 @@ def train_model(spark: SparkSession, train_rows: DataFrame, model_path: str, fea
     """Fit the classifier on a training split and save it with its best prefix.
 
     An evaluation set is held out (stratified, seeded); the rest is encoded out of fold and fitted.
+    With an ``eval_share`` of 0 all rows are fitted, and the prefix is chosen on them.
     Returns the summary row as a dict.
     """
     features = features or MODEL_FEATURES
     work = work or model_path + "_work"
-    held = stratified_split(train_rows, TARGET, KEY, eval_share, seed + 1)
-    fit_rows = stratified_kfold(held.where(F.col("split") == "train").drop("split"), TARGET, KEY, 2, FOLD_SEED)
-    eval_rows = held.where(F.col("split") == "test").drop("split")
+    if eval_share:
+        held = stratified_split(train_rows, TARGET, KEY, eval_share, seed + 1)
+        train_rows, eval_rows = (held.where(F.col("split") == s).drop("split") for s in ("train", "test"))
+    else:
+        eval_rows = train_rows
+    fit_rows = stratified_kfold(train_rows, TARGET, KEY, 2, FOLD_SEED)
     fit_rows = materialize(spark, fit_rows, f"{work}/fit_rows")
     eval_rows = materialize(spark, eval_rows, f"{work}/eval_rows")
     oof_stats = materialize(spark, md.target_statistics(fit_rows, features, TARGET, "fold"), f"{work}/oof_stats")
@@ -346,7 +350,7 @@ def cross_validate(spark: SparkSession, labelled: DataFrame, unlabelled: DataFra
     scored, summary = [], []
     for f in range(k):
         path = f"{out}/model_{f}"
-        train_model(spark, folds.where(F.col("cv_fold") != f).drop("cv_fold"), path)
+        train_model(spark, folds.where(F.col("cv_fold") != f).drop("cv_fold"), path, eval_share=0)
         model = load_model(spark, path)
         part = folds.where(F.col("cv_fold") == f)
         s = model.score(part.drop("cv_fold"), n_trees=model.meta["trees_fitted"])
