@@ -78,7 +78,7 @@ class _Grams:
         first, second = np.divmod(pairs, len(vocabulary))
         self.keys = [mix(vocabulary), mix(mix(vocabulary[first]) + vocabulary[second])]
         self.shard = [((k >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64) for k in self.keys]
-        self.order = [np.argsort(s, kind="stable") for s in self.shard]
+        self.order = [np.argsort(k) for k in self.keys]  # shards are ranges of keys
 
     def requests(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Level, shard, keys and this block's own training counts of them."""
@@ -102,8 +102,8 @@ class _Grams:
 
 
 def _corpus_counts(blocks: DataFrame, shards: int) -> DataFrame:
-    """Answers per block, level and shard: counts over the counted texts (``a``) and over all training texts
-    (``b``). ``words_a`` and ``words_b`` are the shard's distinct words with such a count, on one row per shard."""
+    """Answers per block, level and shard: counts over the counted texts (``a``, for deleted texts only) and over
+    all training texts (``b``). ``words_a`` and ``words_b`` are the shard's distinct words with such a count, on one row per shard."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,12 +113,12 @@ def _corpus_counts(blocks: DataFrame, shards: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["block"]] * len(asked)), pa.array([row["part"]] * len(asked), pa.int32()),
                      pa.array([x[0] for x in asked], pa.int32()), pa.array([x[1] for x in asked], pa.int64()),
-                     pa.array([x[2].tobytes() for x in asked], pa.binary()), pa.array([_pack(x[3]) for x in asked], pa.binary())],
+                     pa.array([_pack(np.diff(x[2], prepend=np.uint64(0))) for x in asked], pa.binary()), pa.array([_pack(x[3]) for x in asked], pa.binary())],
                     ["block", "part", "level", "shard", "keys", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
         rows = {c: table.column(c).to_pylist() for c in ("part", "keys", "counts")}
-        keys = [np.frombuffer(x, np.uint64) for x in rows["keys"]]
+        keys = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in rows["keys"]]
         cuts = np.cumsum([len(k) for k in keys])[:-1]
         distinct, code = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.concatenate([_unpack(x, np.int64) for x in rows["counts"]])
@@ -127,7 +127,8 @@ def _corpus_counts(blocks: DataFrame, shards: int) -> DataFrame:
         once = [[int((s > 0).sum())] + [0] * (len(keys) - 1) for s in sums]
         return pa.table({
             "block": table.column("block"), "part": table.column("part"), "level": table.column("level"), "shard": table.column("shard"),
-            **{c: pa.array([_pack(x) for x in np.split(s[code], cuts)], pa.binary()) for c, s in zip("ab", sums)},
+            "a": pa.array([_pack(x) if p == DELETED else None for x, p in zip(np.split(sums[0][code], cuts), rows["part"])], pa.binary()),
+            "b": pa.array([_pack(x) for x in np.split(sums[1][code], cuts)], pa.binary()),
             "words_a": once[0], "words_b": once[1]})
 
     asked = blocks.mapInArrow(ask, "block long, part int, level int, shard long, keys binary, counts binary")
