@@ -8,14 +8,30 @@ each range in parallel, and the totals of the preceding ranges (a small table) a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Ranges per group (bounds from one approximate-quantile sketch per group).
-DEFAULT_RANGES = 64
+# Values per range: a group is cut into as many ranges as this takes, up to MAX_RANGES.
+VALUES_PER_RANGE = 100_000
+MAX_RANGES = 4096
+# Bounds are searched in two steps: every BLOCK-th one first, then those of one block.
+BLOCK = 64
 # percentile_approx accuracy: rank error about 1/ACCURACY of a group, small next to a range.
-ACCURACY = 10_000
+ACCURACY = 40_000
+
+
+def _range_bounds(n_values: Column, quantiles: Column, per_range: int) -> Column:
+    """Every ``step``-th of the quantiles, so that the ranges between them hold about ``per_range`` values."""
+    ranges = F.greatest(F.lit(1), F.least(F.lit(MAX_RANGES), F.ceil(n_values / F.lit(per_range))))
+    step = F.floor(F.lit(MAX_RANGES) / ranges).cast("int")
+    return F.filter(quantiles, lambda q, i: (i + 1) % step == 0)
+
+
+def _range_number(value: Column) -> Column:
+    """How many of the sorted ``_bounds`` lie below ``value``; equal values get equal numbers."""
+    whole = F.size(F.filter("_coarse", lambda b: b < value)) * F.lit(BLOCK)
+    return whole + F.size(F.filter(F.slice("_bounds", whole + 1, F.lit(BLOCK)), lambda b: b < value))
 
 
 def running_totals(
@@ -24,7 +40,7 @@ def running_totals(
     order: str,
     sums: list[str],
     descending: bool = False,
-    n_ranges: int | None = None,
+    values_per_range: int = VALUES_PER_RANGE,
     with_next: bool = False,
 ) -> DataFrame:
     """Add ``cum_<c>`` (inclusive running sum of ``c``) per group in ``order`` order.
@@ -35,28 +51,12 @@ def running_totals(
     """
     key = F.col(order) if not descending else -F.col(order)
     d = df.withColumn("_o", key.cast("double"))
-    n_ranges = n_ranges or DEFAULT_RANGES
-    if n_ranges <= 1:
-        # Many small groups: one window per group is already parallel across groups.
-        win = Window.partitionBy(*groups).orderBy("_o")
-        run = win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        for c in sums:
-            d = d.withColumn(f"cum_{c}", F.sum(c).over(run))
-        if with_next:
-            nxt = F.lead("_o").over(win)
-            d = d.withColumn(f"next_{order}", -nxt if descending else nxt)
-            for c in sums:
-                d = d.withColumn(f"next_{c}", F.lead(c).over(win))
-        return d.drop("_o")
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    if groups:
-        bounds = d.groupBy(*groups).agg(F.percentile_approx("_o", probs, ACCURACY).alias("_bounds"))
-        d = d.join(F.broadcast(bounds), groups, "left")
-    else:
-        bounds = d.agg(F.percentile_approx("_o", probs, ACCURACY).alias("_bounds"))
-        d = d.crossJoin(F.broadcast(bounds))
-    # Equal values always land in the same range: the range is the number of bounds below it.
-    d = d.withColumn("_r", F.size(F.filter("_bounds", lambda b: b < F.col("_o")))).drop("_bounds")
+    probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    bounds = d.groupBy(*groups).agg(F.count("_o").alias("_n"), F.percentile_approx("_o", probs, ACCURACY).alias("_q"))
+    bounds = bounds.select(*groups, _range_bounds(F.col("_n"), F.col("_q"), values_per_range).alias("_bounds"))
+    bounds = bounds.withColumn("_coarse", F.filter("_bounds", lambda b, i: (i + 1) % BLOCK == 0))
+    d = d.join(F.broadcast(bounds), groups, "left") if groups else d.crossJoin(F.broadcast(bounds))
+    d = d.withColumn("_r", _range_number(F.col("_o"))).drop("_bounds", "_coarse")
     keys = groups + ["_r"]
     totals = d.groupBy(*keys).agg(
         *[F.sum(c).alias(f"_t_{c}") for c in sums],

@@ -125,8 +125,7 @@ def distribution_gaps(vt: DataFrame, keys: list[str] | None = None) -> DataFrame
     """Per numeric value: ``|F_b - F_c|`` and the gap to the next value, from running counts."""
     k = keys or []
     num = vt.where(F.col("vnum").isNotNull()).select(*k, "column", "vnum", "n_b", "n_c")
-    # Per-key reports (one per check hour) have many small groups: plain windows suffice there.
-    run = running_totals(num, [*k, "column"], "vnum", ["n_b", "n_c"], with_next=True, n_ranges=1 if k else None)
+    run = running_totals(num, [*k, "column"], "vnum", ["n_b", "n_c"], with_next=True)
     tot = num.groupBy(*k, "column").agg(F.sum("n_b").alias("tot_b"), F.sum("n_c").alias("tot_c"))
     run = run.join(tot if k else F.broadcast(tot), [*k, "column"])
     diff = F.abs(F.try_divide("cum_n_b", "tot_b") - F.try_divide("cum_n_c", "tot_c"))

@@ -3,8 +3,7 @@
 Every feature is treated as a category (its value as text, null as ``'missing'``) and replaced by a
 smoothed subscription rate of its value, ``(positives + a prior) / (count + a)``. Training rows are
 encoded out of fold; scored rows use all training rows. The statistics are one aggregate over
-stacked ``(feature, value)`` rows; each feature's table is joined back, broadcast when its
-vocabulary is small enough, by shuffle otherwise.
+stacked ``(feature, value)`` rows; each feature's part of it is joined back by value.
 
 The classifier is MLlib's ``GBTClassifier``. After fitting, the evaluation AUC of every prefix of
 trees is measured from per-tree predictions (each tree transform runs in the JVM) and the best
@@ -15,6 +14,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -27,8 +27,6 @@ from pyspark.sql import types as T
 from driftwood.operators.evaluate import roc_auc
 from driftwood.schema import MISSING
 
-# Largest total vocabulary (distinct values over all features) broadcast as lookup maps.
-BROADCAST_VOCABULARY = 2_000_000
 SMOOTHING = 1.0
 
 
@@ -44,74 +42,39 @@ def as_category(df: DataFrame, c: str) -> Column:
 
 
 def target_statistics(train: DataFrame, features: list[str], label: str, fold: str | None = None) -> DataFrame:
-    """``(feature, value, fold, pos, cnt)`` over training rows (``fold`` null without folds)."""
+    """``(feature, value, pos, cnt)`` over training rows; with ``fold`` also ``own``, the same two sums of each fold."""
     items = F.array(*[F.struct(F.lit(f).alias("feature"), as_category(train, f).alias("value")) for f in features])
-    fcol = F.col(fold) if fold else F.lit(None).cast("int")
-    s = train.select(fcol.alias("fold"), F.col(label).alias("_y"), F.explode(items).alias("kv"))
-    return s.groupBy("kv.feature", "kv.value", "fold").agg(
+    s = train.select(*([F.col(fold).alias("fold")] if fold else []), F.col(label).alias("_y"), F.explode(items).alias("kv"))
+    s = s.groupBy("kv.feature", "kv.value", *(["fold"] if fold else [])).agg(
         F.sum("_y").cast("double").alias("pos"), F.count(F.lit(1)).cast("double").alias("cnt"))
+    if not fold:
+        return s
+    own = F.map_from_entries(F.collect_list(F.struct("fold", F.struct("pos", "cnt"))))
+    return s.groupBy("feature", "value").agg(F.sum("pos").alias("pos"), F.sum("cnt").alias("cnt"), own.alias("own"))
 
 
 def vocabulary_sizes(stats: DataFrame) -> dict[str, int]:
     """Distinct values per feature (one small row per feature)."""
-    rows = stats.groupBy("feature").agg(F.countDistinct("value").alias("n")).collect()
-    return {r["feature"]: int(r["n"]) for r in rows}
-
-
-def _lookup_row(stats: DataFrame, features: list[str], fold: str | None) -> DataFrame:
-    """One row holding, per feature, a map from value to ``(pos, cnt)`` over all training rows and,
-    with folds, a map from ``value|fold`` to the fold's own ``(pos, cnt)``."""
-    tot = stats.groupBy("feature", "value").agg(F.sum("pos").alias("pos"), F.sum("cnt").alias("cnt"))
-    maps = tot.groupBy("feature").agg(
-        F.map_from_entries(F.collect_list(F.struct("value", F.struct("pos", "cnt")))).alias("m"))
-    row = maps.groupBy().pivot("feature", features).agg(F.first("m"))
-    row = row.select(*[F.col(f"`{f}`").alias(f"_tot_{f}") for f in features])
-    if fold:
-        own = stats.withColumn("_k", F.concat_ws("|", "value", F.col("fold").cast("string")))
-        omaps = own.groupBy("feature").agg(
-            F.map_from_entries(F.collect_list(F.struct("_k", F.struct("pos", "cnt")))).alias("m"))
-        orow = omaps.groupBy().pivot("feature", features).agg(F.first("m"))
-        orow = orow.select(*[F.col(f"`{f}`").alias(f"_own_{f}") for f in features])
-        row = row.crossJoin(orow)
-    return row
-
-
-def encode(df: DataFrame, stats: DataFrame, features: list[str], prior: float, sizes: dict[str, int],
-           fold: str | None = None, a: float = SMOOTHING, suffix: str = "") -> DataFrame:
+    return {r["feature"]: int(r["count"]) for r in stats.groupBy("feature").count().collect()}
+
+
+def encode(df: DataFrame, stats: DataFrame, features: list[str], prior: float, fold: str | None = None,
+           a: float = SMOOTHING, suffix: str = "") -> DataFrame:
     """Replace each feature by its smoothed rate; with ``fold``, statistics of the row's own fold
     are subtracted (out-of-fold). A value without counted rows gets the prior.
 
-    When all vocabularies together are small enough, they travel as one broadcast row of maps and
-    every feature is a map lookup in the same pass; otherwise each feature is a shuffle join.
+    Each feature's statistics are joined by value; Spark broadcasts those that are small and shuffles the rest.
     """
-    if sum(sizes.get(f, 0) for f in features) <= BROADCAST_VOCABULARY:
-        out = df.crossJoin(F.broadcast(_lookup_row(stats, features, fold)))
-        for f in features:
-            v = as_category(df, f)
-            t = F.element_at(F.col(f"_tot_{f}"), v)
-            pos, cnt = F.coalesce(t["pos"], F.lit(0.0)), F.coalesce(t["cnt"], F.lit(0.0))
-            if fold:
-                o = F.element_at(F.col(f"_own_{f}"), F.concat_ws("|", v, F.col(fold).cast("string")))
-                pos = pos - F.coalesce(o["pos"], F.lit(0.0))
-                cnt = cnt - F.coalesce(o["cnt"], F.lit(0.0))
-            out = out.withColumn(f + suffix, (pos + F.lit(a * prior)) / (cnt + F.lit(a)))
-        drop = [f"_tot_{f}" for f in features] + ([f"_own_{f}" for f in features] if fold else [])
-        return out.drop(*drop)
     out = df
     for f in features:
-        s = stats.where(F.col("feature") == f)
-        tot = s.groupBy("value").agg(F.sum("pos").alias("_tp"), F.sum("cnt").alias("_tc"))
-        out = out.withColumn("_v", as_category(out, f))
-        out = out.join(tot.withColumnRenamed("value", "_v"), "_v", "left")
-        pos, cnt = F.coalesce(F.col("_tp"), F.lit(0.0)), F.coalesce(F.col("_tc"), F.lit(0.0))
+        own = stats.where(F.col("feature") == f).select(
+            F.col("value").alias("_v"), F.struct("pos", "cnt", *(["own"] if fold else [])).alias("_s"))
+        out = out.withColumn("_v", as_category(df, f)).join(own, "_v", "left")
+        pos, cnt = (F.coalesce(F.col(f"_s.{c}"), F.lit(0.0)) for c in ("pos", "cnt"))
         if fold:
-            own = s.select(F.col("value").alias("_v"), F.col("fold").alias(fold),
-                           F.col("pos").alias("_op"), F.col("cnt").alias("_oc"))
-            out = out.join(own, ["_v", fold], "left")
-            pos = pos - F.coalesce(F.col("_op"), F.lit(0.0))
-            cnt = cnt - F.coalesce(F.col("_oc"), F.lit(0.0))
-        enc = (pos + F.lit(a * prior)) / (cnt + F.lit(a))
-        out = out.withColumn(f + suffix, enc).drop("_v", "_tp", "_tc", "_op", "_oc")
+            same = F.try_element_at(F.col("_s.own"), F.col(fold))
+            pos, cnt = pos - F.coalesce(same["pos"], F.lit(0.0)), cnt - F.coalesce(same["cnt"], F.lit(0.0))
+        out = out.withColumn(f + suffix, (pos + F.lit(a * prior)) / (cnt + F.lit(a))).drop("_v", "_s")
     return out
 
 
@@ -170,20 +133,18 @@ class SavedModel:
     """A saved classifier: MLlib model, encoding statistics and metadata (best prefix, prior)."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
-        meta_rows = spark.read.json(f"{self.path}/meta").collect()
-        if not meta_rows:
-            raise FileNotFoundError(f"no model at {path}")
-        self.meta = json.loads(meta_rows[0]["meta"])
+        path = path.rstrip("/")
+        newest = spark.read.parquet(f"{path}/meta").orderBy(F.desc("saved_at"), "folder").first()
+        self.path = f"{path}/{newest['folder']}"
+        self.meta = json.loads(newest["meta"])
         self.model = GBTClassificationModel.load(f"{self.path}/gbt")
         self.stats = spark.read.parquet(f"{self.path}/encoding")
         self.features = self.meta["features"]
         self.best = int(self.meta["best_trees"])
         self.prior = float(self.meta["prior"])
-        self.sizes = {k: int(v) for k, v in self.meta["vocabulary"].items()}
 
     def encoded(self, df: DataFrame) -> DataFrame:
-        enc = encode(df, self.stats, self.features, self.prior, self.sizes, suffix="__enc")
+        enc = encode(df, self.stats, self.features, self.prior, suffix="__enc")
         cols = [f + "__enc" for f in self.features]
         return VectorAssembler(inputCols=cols, outputCol="features").transform(enc).drop(*cols)
 
@@ -196,11 +157,14 @@ class SavedModel:
 
 
 def save_model(spark: SparkSession, path: str, model: GBTClassificationModel, stats: DataFrame, meta: dict) -> None:
-    """Write the parts, the metadata last: a model without metadata is not a model."""
-    model.write().overwrite().save(f"{path}/gbt")
-    stats.write.mode("overwrite").parquet(f"{path}/encoding")
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(
-        f"{path}/meta")
+    """Write the model to a folder of its own under ``path``, then log it as the current one.
+
+    Until the log entry is committed, and if the job stops before, readers keep the model they had."""
+    folder = f"model-{uuid.uuid4().hex}"
+    model.write().save(f"{path}/{folder}/gbt")
+    stats.write.parquet(f"{path}/{folder}/encoding")
+    entry = spark.createDataFrame([(folder, json.dumps(meta))], "folder string, meta string")
+    entry.withColumn("saved_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{path}/meta")
 
 
 def tree_nodes(spark: SparkSession, model_path: str, n_trees: int) -> pd.DataFrame:

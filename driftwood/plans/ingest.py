@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +104,7 @@ def daily_training_run(spark: SparkSession, landing: str, gates: DataFrame, out:
     rows = spark.read.parquet(f"{splits}/features").join(spark.read.parquet(f"{splits}/labels"), [KEY, "split"])
     quarantined = spark.read.parquet(f"{splits}/quarantine").distinct().count()
     counts = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
-    model_path = f"{run}/model"
+    model_path = f"{run}/model-{uuid.uuid4().hex}"  # a promoted model stays as it is when the run is repeated
     summary = tr.train_model(spark, rows.where(F.col("split") == "train").drop("split"), model_path)
     metrics = tr.validate(spark, model_path, rows.where(F.col("split") == "test").drop("split"), gates,
                           f"{run}/validation")

@@ -20,7 +20,7 @@ from driftwood.operators.records import unique_key_rows
 from driftwood.operators.sampling import sample_exact, stratified_kfold, stratified_split
 from driftwood.plans.tables import table
 from driftwood.schema import FEATURES, KEY, TARGET, client_schema
-from driftwood.sources.storage import committed, exists, job_dir, materialize, write_table
+from driftwood.sources.storage import committed, exists, input_version, job_dir, materialize, write_table
 
 MODEL_FEATURES = FEATURES + ["many_no"]
 SEED = 42
@@ -70,7 +70,8 @@ def prepare_splits(df: DataFrame, out_dir: str | None = None, test_size: float =
 
 
 def splits_dir(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, data_dir, "training", "splits")
+    """Splits belong to the files they were made from: changed files get new ones."""
+    return job_dir(spark, data_dir, "training", input_version(table(spark, data_dir, "bank_train")), "splits")
 
 
 def ensure_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +143,8 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     test = rows.where(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
     stats = materialize(spark, target_statistics_of(train, FEATURES, "fold"), f"{work}/stats")
     prior = train.agg(F.avg(TARGET)).first()[0]
-    sizes = md.vocabulary_sizes(stats)
-    enc_train = md.encode(train, stats, FEATURES, prior, sizes, fold="fold")
-    enc_test = md.encode(test, stats, FEATURES, prior, sizes)
+    enc_train = md.encode(train, stats, FEATURES, prior, fold="fold")
+    enc_test = md.encode(test, stats, FEATURES, prior)
     cols = [KEY, "split", F.col("fold").cast("int").alias("fold")] + [F.col(f).cast("double").alias(f)
                                                                      for f in FEATURES]
     return enc_train.select(*cols).unionByName(enc_test.select(*cols))
@@ -176,12 +176,11 @@ def train_model(spark: SparkSession, train_rows: DataFrame, model_path: str, fea
     prior = float(fit_rows.agg(F.avg(TARGET)).first()[0])
     sizes = md.vocabulary_sizes(oof_stats)
     enc_cols = [f + "__enc" for f in features]
-    enc_fit = md.encode(fit_rows, oof_stats, features, prior, sizes, fold="fold", suffix="__enc")
+    enc_fit = md.encode(fit_rows, oof_stats, features, prior, fold="fold", suffix="__enc")
     enc_fit = materialize(spark, enc_fit.select(KEY, TARGET, *enc_cols), f"{work}/encoded_fit")
     model = md.fit_classifier(enc_fit, enc_cols, TARGET, seed)
-    full_stats = md.target_statistics(fit_rows, features, TARGET)
-    full_stats = materialize(spark, full_stats, f"{work}/encoding")
-    enc_eval = md.encode(eval_rows, full_stats, features, prior, sizes, suffix="__enc")
+    full_stats = oof_stats.drop("own")
+    enc_eval = md.encode(eval_rows, full_stats, features, prior, suffix="__enc")
     best, curve = md.best_prefix(model, enc_eval.select(KEY, TARGET, *enc_cols), enc_cols, TARGET, KEY)
     n_fit, n_eval = fit_rows.count(), eval_rows.count()
     meta = {"features": features, "best_trees": best, "trees_fitted": len(model.trees), "prior": prior,
@@ -192,7 +191,7 @@ def train_model(spark: SparkSession, train_rows: DataFrame, model_path: str, fea
 
 
 def model_dir(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, data_dir, "training", "model")
+    return job_dir(spark, data_dir, "training", input_version(table(spark, data_dir, "bank_train")), "model")
 
 
 def model_saved(spark: SparkSession, path: str) -> bool:
@@ -234,7 +233,8 @@ def score_clients(model: md.SavedModel, clients: DataFrame) -> DataFrame:
 
 
 def score_unlabelled_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = ensure_model(spark, data_dir)
+    """Scores of ``bank_test``; fails when no model of the current training rows is saved."""
+    model = load_model(spark, model_dir(spark, data_dir))
     out = job_dir(spark, data_dir, "predictions")
     write_table(score_clients(model, table(spark, data_dir, "bank_test")), out)
     return spark.read.parquet(out)
@@ -263,7 +263,7 @@ def shap_rows(spark: SparkSession, model: md.SavedModel, rows: DataFrame) -> Dat
     trees = {int(t): g.reset_index(drop=True) for t, g in nodes.groupby("treeID")}
     weights = list(model.model.treeWeights)
     feats = model.features
-    enc = md.encode(rows, model.stats, feats, model.prior, model.sizes, suffix="__enc")
+    enc = md.encode(rows, model.stats, feats, model.prior, suffix="__enc")
     enc = enc.select(KEY, *[F.col(f + "__enc").alias(f"x{i}") for i, f in enumerate(feats)])
 
     def run(batches):
@@ -331,9 +331,12 @@ def validate(spark: SparkSession, model_path: str, test_rows: DataFrame, gates:
 
 
 def validate_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_model(spark, data_dir)
+    """Metrics and gate verdict of the saved model; fails when there is none."""
+    path = model_dir(spark, data_dir)
+    if not model_saved(spark, path):
+        raise FileNotFoundError(f"no saved model at {path}")
     test_rows = ensure_splits(spark, data_dir).where(F.col("split") == "test").drop("split")
-    return validate(spark, model_dir(spark, data_dir), test_rows, table(spark, data_dir, "gate_thresholds"),
+    return validate(spark, path, test_rows, table(spark, data_dir, "gate_thresholds"),
                     job_dir(spark, data_dir, "validation"))
 
 
@@ -381,7 +384,7 @@ def ensemble_scores(spark: SparkSession, model_paths: list[str], clients: DataFr
 
 
 def cv_dir(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, data_dir, "cross_validation")
+    return job_dir(spark, data_dir, "cross_validation", input_version(table(spark, data_dir, "bank_train")))
 
 
 def cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,6 +29,13 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([shared_root(spark), "driftwood", tag, *parts])
 
 
+def input_version(df: DataFrame) -> str:
+    """Identity of the files a table is read from; it changes when one is added, removed or rewritten."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    found = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).alias("h")).first()
+    return hashlib.sha1(f"{found['n']}:{found['h']}".encode()).hexdigest()[:12]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -1,13 +1,17 @@
 """Inputs as live systems deliver them: folders of part files, outcomes not known yet, quoted fields."""
 
+import io
 import os
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftwood.operators import drift
 from driftwood.plans import streams, training
-from driftwood.sources.files import read_header_csv
+from driftwood.sources.files import read_by_suffix, read_header_csv, read_zipped_csv, scan_csv
+from driftwood.streaming import hourly
 
 
 def test_streams_read_a_folder_of_part_files_like_one_file(spark, sf001, tmp_path):
@@ -43,3 +47,77 @@ def test_without_an_evaluation_share_every_row_is_fitted(spark, sf001, tmp_path)
     rows = spark.read.parquet(f"{sf001}/bank_train.parquet").where("y is not null").dropDuplicates(["id"]).limit(800)
     rows = training.add_flag_score(rows).checkpoint()
     assert training.train_model(spark, rows, str(tmp_path / "model"), eval_share=0)["n_train_rows"] == 800
+
+
+def test_csv_columns_are_matched_by_each_header(spark, tmp_path):
+    (tmp_path / "a-train.csv").write_text("id,job\n1,clerk\n")  # made up for the test
+    (tmp_path / "b-train.csv").write_text("job,id\nnurse,2\n")
+    schema = T.StructType().add("id", "long").add("job", "string")
+    for read in (read_header_csv(spark, str(tmp_path), "*train*.csv", schema), scan_csv(spark, str(tmp_path))):
+        assert {(r.id, r.job) for r in read.collect()} == {(1, "clerk"), (2, "nurse")}
+    (tmp_path / "c-train.csv").write_text("job,age\nnurse,2\n")
+    with pytest.raises(ValueError):
+        read_header_csv(spark, str(tmp_path), "*train*.csv", schema)
+
+
+def test_damaged_and_encrypted_archives_are_skipped_whole(spark, tmp_path):
+    def packed(text, encrypted=False, damaged=False):
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+            z.writestr("good.csv", "c0\nx\n")
+            z.writestr("in/rows.csv", text)
+        data = bytearray(out.getvalue())
+        if encrypted:  # the flag bit of the last directory entry and of its member
+            for mark, at in ((b"PK\x01\x02", 8), (b"PK\x03\x04", 6)):
+                data[data.rindex(mark) + at] |= 1
+        if damaged:  # deliberately corrupted: bytes in the middle of the second member
+            start = data.rindex(b"PK\x03\x04") + 30 + len("in/rows.csv")
+            data[start:start + 12] = b"\xff" * 12
+        return bytes(data)
+
+    names = [f"c{i}" for i in range(70)]
+    text = ",".join(reversed(names)) + "\r\n" + ",".join(['"two\nlines"'] + ["v"] * 68 + ['"a ""b"""']) + "\r\n"
+    archives = spark.createDataFrame([("ok.zip", packed(text)), ("locked.zip", packed(text, encrypted=True)),
+                                      ("torn.zip", packed(text, damaged=True)), ("none.zip", b"no archive")], "path string, content binary")
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    rows, skipped = read_zipped_csv(archives, schema)
+    found = {r.member: r for r in rows.collect()}
+    assert set(found) == {"good.csv", "in/rows.csv"} and rows.count() == 2
+    assert found["in/rows.csv"].c69 == "two\nlines" and found["in/rows.csv"].c0 == 'a "b"' and found["good.csv"].c69 is None
+    assert {r.archive for r in skipped.collect()} == {"locked.zip", "torn.zip", "none.zip"}
+
+
+def test_tables_are_read_by_suffix_and_others_refused(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "t.parquet"))
+    assert read_by_suffix(spark, str(tmp_path / "t.parquet")).count() == 3
+    with pytest.raises(ValueError):
+        read_by_suffix(spark, str(tmp_path / "t.json"))
+
+
+def test_scoring_and_validation_fail_without_a_model_and_changed_rows_get_new_splits(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/bank_train.parquet")
+    rows.where("id % 8 = 0").write.parquet(str(tmp_path / "bank_train.parquet"))
+    for job in (training.score_unlabelled_clients, training.validate_model_job):
+        with pytest.raises(FileNotFoundError):
+            job(spark, str(tmp_path))
+    before = training.ensure_splits(spark, str(tmp_path)).count()
+    rows.where("id % 8 = 1").write.mode("append").parquet(str(tmp_path / "bank_train.parquet"))
+    assert training.ensure_splits(spark, str(tmp_path)).count() > before
+
+
+def test_hourly_checks_are_the_same_in_one_run_and_over_growing_input(spark, sf001, tmp_path):
+    roles = [("y", "categorical"), ("age", "numerical")]
+    baseline = spark.read.parquet(f"{sf001}/bank_train.parquet")
+    rows = spark.read.parquet(f"{sf001}/monitoring_batches.parquet")
+    cuts = rows.selectExpr("percentile_approx(unix_micros(received_at), array(0.4, 0.7), 1000) p").first().p
+    part = F.when(F.unix_micros("received_at") <= cuts[0], 0).when(F.unix_micros("received_at") <= cuts[1], 1).otherwise(2)
+    results = []
+    for name, steps in (("once", [rows]), ("grown", [rows.where(part == i) for i in range(3)])):
+        for step in steps:
+            step.coalesce(1).write.mode("append").parquet(str(tmp_path / name / "in"))
+            hourly.hourly_drift_stream(spark, baseline, str(tmp_path / name / "in"), str(tmp_path / name / "out"),
+                                       str(tmp_path / name / "checkpoint"), roles)
+        table = hourly.hourly_checks_table(spark, str(tmp_path / name / "out"))
+        results.append({(r.check_hour, r.column): (r.n_current, r.drifted, round(r.score or 0, 9)) for r in table.collect()})
+        assert table.count() == len(results[-1]) > 0
+    assert results[0] == results[1]
