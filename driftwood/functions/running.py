@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 # Values per range: a group is cut into as many ranges as this takes, up to MAX_RANGES.
 VALUES_PER_RANGE = 100_000
-MAX_RANGES = 4096
+MAX_RANGES = 1024
 # Bounds are searched in two steps: every BLOCK-th one first, then those of one block.
-BLOCK = 64
+BLOCK = 32
 # percentile_approx accuracy: rank error about 1/ACCURACY of a group, small next to a range.
-ACCURACY = 40_000
+ACCURACY = 10_000
 
 
 def _range_bounds(n_values: Column, quantiles: Column, per_range: int) -> Column:

@@ -307,8 +307,7 @@ def dataset_quality(tables: list[tuple[str, DataFrame]], roles: list[tuple[str,
     constant, almost constant, duplicated and almost duplicated columns.
 
     Column statistics come from one value-count aggregate over stacked ``(column, value)`` rows;
-    column pairs of the same type are compared by stacking ``(pair, equal)`` rows, so the plan
-    stays the same size whatever the number of columns.
+    column pairs of the same type are compared row by row in one aggregate.
     """
     cols = [c for c, _ in roles]
     n_num = sum(1 for _, k in roles if k == "numerical")
@@ -318,7 +317,8 @@ def dataset_quality(tables: list[tuple[str, DataFrame]], roles: list[tuple[str,
         types = {f.name: f.dataType.simpleString() for f in d.schema.fields}
         pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:] if types[a] == types[b]]
         base = d.agg(F.count(F.lit(1)).alias("rows"),
-                     F.count_if(~F.greatest(*[F.col(c).isNotNull() for c in cols])).alias("empty_rows"))
+                     F.count_if(~F.greatest(*[F.col(c).isNotNull() for c in cols])).alias("empty_rows"),
+                     F.array(*[F.count_if(F.col(a).eqNullSafe(F.col(b))) for a, b in pairs]).cast("array<bigint>").alias("_pairs"))
         distinct_rows = d.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
         long = d.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"))
                                             for c in cols])).alias("kv")).select("kv.*")
@@ -328,14 +328,7 @@ def dataset_quality(tables: list[tuple[str, DataFrame]], roles: list[tuple[str,
         pc = per_col.agg(F.count_if(F.col("nv") == 1).alias("constant_columns"),
                          F.sum("nulls").alias("missing_cells"),
                          F.collect_list(F.struct("top", "nulls")).alias("_cols"))
-        if pairs:
-            eq = d.select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(a).eqNullSafe(F.col(b)).alias("e"))
-                                              for i, (a, b) in enumerate(pairs)])).alias("kv")).select("kv.*")
-            pe = eq.groupBy("i").agg(F.count_if("e").alias("same"))
-            pp = pe.agg(F.collect_list("same").alias("_pairs"))
-        else:
-            pp = d.sparkSession.range(1).select(F.array().cast("array<bigint>").alias("_pairs"))
-        row = base.crossJoin(distinct_rows).crossJoin(pc).crossJoin(pp)
+        row = base.crossJoin(distinct_rows).crossJoin(pc)
         rows = F.col("rows")
         res = row.select(
             F.lit(side).alias("side"), rows.cast("long").alias("rows"),

@@ -205,7 +205,7 @@ def test_perturbations_change_exactly_k_rows(spark):
     assert changed == 20
     out = pt.inject_outliers(df, "duration", 0.05, 42)
     diff = df.alias("o").join(out.alias("s"), "id").where(F.col("o.duration") != F.col("s.duration")).count()
-    assert diff <= 10
+    assert diff == 10
     newcat = pt.inject_new_category(df, "job", "DRIFT_CATEGORY", 0.05, 42)
     assert newcat.where(F.col("job") == "DRIFT_CATEGORY").count() == 10
 
