@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Values per range: a group is cut into as many ranges as this takes, up to MAX_RANGES.
+# Values per range: a group is cut into as many ranges as this takes, up to a limit.
 VALUES_PER_RANGE = 100_000
 MAX_RANGES = 1024
 # Bounds are searched in two steps: every BLOCK-th one first, then those of one block.
@@ -21,10 +21,10 @@ BLOCK = 32
 ACCURACY = 10_000
 
 
-def _range_bounds(n_values: Column, quantiles: Column, per_range: int) -> Column:
+def _range_bounds(n_values: Column, quantiles: Column, per_range: int, most: int) -> Column:
     """Every ``step``-th of the quantiles, so that the ranges between them hold about ``per_range`` values."""
-    ranges = F.greatest(F.lit(1), F.least(F.lit(MAX_RANGES), F.ceil(n_values / F.lit(per_range))))
-    step = F.floor(F.lit(MAX_RANGES) / ranges).cast("int")
+    ranges = F.greatest(F.lit(1), F.least(F.lit(most), F.ceil(n_values / F.lit(per_range))))
+    step = F.floor(F.lit(most) / ranges).cast("int")
     return F.filter(quantiles, lambda q, i: (i + 1) % step == 0)
 
 
@@ -41,6 +41,7 @@ def running_totals(
     sums: list[str],
     descending: bool = False,
     values_per_range: int = VALUES_PER_RANGE,
+    max_ranges: int = MAX_RANGES,
     with_next: bool = False,
 ) -> DataFrame:
     """Add ``cum_<c>`` (inclusive running sum of ``c``) per group in ``order`` order.
@@ -51,9 +52,9 @@ def running_totals(
     """
     key = F.col(order) if not descending else -F.col(order)
     d = df.withColumn("_o", key.cast("double"))
-    probs = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    probs = [i / max_ranges for i in range(1, max_ranges)]
     bounds = d.groupBy(*groups).agg(F.count("_o").alias("_n"), F.percentile_approx("_o", probs, ACCURACY).alias("_q"))
-    bounds = bounds.select(*groups, _range_bounds(F.col("_n"), F.col("_q"), values_per_range).alias("_bounds"))
+    bounds = bounds.select(*groups, _range_bounds(F.col("_n"), F.col("_q"), values_per_range, max_ranges).alias("_bounds"))
     bounds = bounds.withColumn("_coarse", F.filter("_bounds", lambda b, i: (i + 1) % BLOCK == 0))
     d = d.join(F.broadcast(bounds), groups, "left") if groups else d.crossJoin(F.broadcast(bounds))
     d = d.withColumn("_r", _range_number(F.col("_o"))).drop("_bounds", "_coarse")

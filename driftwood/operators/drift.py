@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwood.functions.quantiles import quantiles_from_counts
-from driftwood.functions.running import running_totals
+from driftwood.functions.running import MAX_RANGES, running_totals
 from driftwood.functions.stats import chi2_p_udf, ks_p_udf, normal_p_udf
 from driftwood.schema import MISSING
 
@@ -125,7 +125,8 @@ def distribution_gaps(vt: DataFrame, keys: list[str] | None = None) -> DataFrame
     """Per numeric value: ``|F_b - F_c|`` and the gap to the next value, from running counts."""
     k = keys or []
     num = vt.where(F.col("vnum").isNotNull()).select(*k, "column", "vnum", "n_b", "n_c")
-    run = running_totals(num, [*k, "column"], "vnum", ["n_b", "n_c"], with_next=True)
+    # Reports by key (one per check hour) have thousands of groups, which run in parallel anyway.
+    run = running_totals(num, [*k, "column"], "vnum", ["n_b", "n_c"], with_next=True, max_ranges=64 if k else MAX_RANGES)
     tot = num.groupBy(*k, "column").agg(F.sum("n_b").alias("tot_b"), F.sum("n_c").alias("tot_c"))
     run = run.join(tot if k else F.broadcast(tot), [*k, "column"])
     diff = F.abs(F.try_divide("cum_n_b", "tot_b") - F.try_divide("cum_n_c", "tot_c"))
