@@ -1,6 +1,7 @@
 """Removal of boilerplate lines: lines that many different sites carry.
 
-How many sites carry a line is estimated by a HyperLogLog sketch per line, which merges while it is
+A document copied to many sites is no boilerplate, so a line must also stand in as many different texts.
+Sites and texts are estimated by HyperLogLog sketches per line, which merge while they are
 aggregated, however common the line. Lines near the threshold are counted exactly.
 """
 
@@ -19,35 +20,36 @@ def _line_hash(line: Column) -> Column:
 
 
 def line_spread(docs: DataFrame, text_col: str = "text", site_col: str = "source", min_sites: int = 10) -> DataFrame:
-    """Hashes (``line``) of the non-blank lines that at least ``min_sites`` different sites carry.
+    """Hashes (``line``) of the non-blank lines that at least ``min_sites`` different sites and different texts carry.
 
-    Lines are compared without surrounding spaces. Rows without a site count as one site.
+    Lines are compared without surrounding spaces, texts by their non-blank lines. Rows without a site
+    count as one site.
     """
     hashes = F.transform(F.filter(F.split(text_col, "\n"), lambda line: F.trim(line) != ""), _line_hash)
-    pairs = docs.select(F.xxhash64(site_col).alias("site"), F.explode(F.array_distinct(hashes)).alias("line")).distinct()
-    spread = (pairs.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
-              .select("line", F.hll_sketch_estimate("sketch").alias("sites"))
-              .where(F.col("sites") >= min_sites * (1 - MARGIN) - 1).checkpoint())
-    unsure = spread.where(F.col("sites") <= min_sites * (1 + MARGIN) + 1).select("line")
-    exact = pairs.join(unsure, "line").groupBy("line").agg(F.count_distinct("site").alias("sites"))
-    sure = spread.where(F.col("sites") > min_sites * (1 + MARGIN) + 1)
-    return sure.unionByName(exact.where(F.col("sites") >= min_sites)).select("line")
+    carried = docs.select(F.xxhash64(site_col).alias("site"), hashes.alias("lines"))
+    carried = carried.select("site", F.xxhash64("lines").alias("text"), F.explode(F.array_distinct("lines")).alias("line"))
+    sketches = [F.hll_sketch_agg(c, F.lit(SKETCH_BITS)).alias(c) for c in ("site", "text")]
+    spread = (carried.groupBy("line").agg(*sketches)
+              .select("line", F.least(F.hll_sketch_estimate("site"), F.hll_sketch_estimate("text")).alias("spread"))
+              .where(F.col("spread") >= min_sites * (1 - MARGIN) - 1).checkpoint())
+    unsure = spread.where(F.col("spread") <= min_sites * (1 + MARGIN) + 1).select("line")
+    near = carried.join(unsure, "line")
+    exact = [near.select("line", c).distinct().groupBy("line").count().where(F.col("count") >= min_sites).select("line") for c in ("site", "text")]
+    sure = spread.where(F.col("spread") > min_sites * (1 + MARGIN) + 1)
+    return sure.select("line").unionByName(exact[0].join(exact[1], "line"))
 
 
 def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
-                       min_sites: int = 10, most: float = 0.5) -> DataFrame:
+                       min_sites: int = 10) -> DataFrame:
     """``docs`` with the lines of ``line_spread`` taken out of ``text_col``; rows and columns stay as they are.
 
-    A text that would lose more than the share ``most`` of its characters stays whole: it is a copied
-    document rather than one with boilerplate, and finding those is for document-level
-    deduplication. Null texts stay null, blank lines stay.
+    A text of such lines only becomes empty. Copies of a document keep their lines, which stand in one
+    text only; finding those is for document-level deduplication. Null texts stay null, blank lines stay.
     """
     common = line_spread(docs, text_col, site_col, min_sites).checkpoint()
     lines = docs.select(F.col(id_col).alias("_id"), F.explode(F.transform(F.split(text_col, "\n"), _line_hash)).alias("line"))
     found = lines.join(common, "line").groupBy("_id").agg(F.collect_set("line").alias("_common"))
     keep = F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains("_common", _line_hash(line)) | (F.trim(line) == ""))
     joined = docs.join(found.hint("shuffle_hash"), F.col(id_col) == F.col("_id"), "left")
-    cleaned = F.when(F.col("_common").isNotNull(), F.array_join(keep, "\n"))
-    short = F.length("_cleaned") < (1 - most) * F.length(text_col)
-    text = F.when(F.col("_cleaned").isNull() | short, F.col(text_col)).otherwise(F.col("_cleaned"))
-    return joined.withColumn("_cleaned", cleaned).select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    text = F.when(F.col("_common").isNull(), F.col(text_col)).otherwise(F.array_join(keep, "\n"))
+    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns])

@@ -116,11 +116,19 @@ def test_only_lines_of_many_sites_go(spark, empty):
     rows = [(i, t, f"site{i}") for i, t in enumerate(texts)] + [(50, "shared line", "site0"), (51, None, None), (52, "", "site1")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {r.doc_id: r.text for r in lines.remove_boilerplate(frame, min_sites=10).collect()}
-    assert found == {**{i: t.replace("shared line\n", "") for i, t in enumerate(texts)}, 50: "shared line", 51: None, 52: ""}
+    assert found == {**{i: t.replace("shared line\n", "") for i, t in enumerate(texts)}, 50: "", 51: None, 52: ""}
     assert {r.doc_id: r.text for r in lines.remove_boilerplate(frame, min_sites=13).collect()} == {r[0]: r[1] for r in rows}
     assert lines.remove_boilerplate(empty).count() == 0
 
 
+def test_short_texts_lose_a_long_header_and_copied_documents_stay(spark):
+    header = "a long header that stands above every page of these sites"
+    rows = [(i, f"{header}\nown {i}", f"site{i}") for i in range(12)] + [(20 + i, "a copied story\nin two lines", f"site{i}") for i in range(12)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in lines.remove_boilerplate(frame).collect()}
+    assert found == {i: f"own {i}" if i < 20 else t for i, t, _ in rows}
+
+
 def test_packing_keeps_every_word_and_relatives_apart(docs, empty):
     rows = packing.pack_documents(docs, capacity=100).collect()
     size, words = Counter(), Counter()
