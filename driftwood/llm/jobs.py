@@ -53,8 +53,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 2,048 words."""
-    return packing.pack_documents(_read(spark, data_dir, "documents"))
+    """Every document's place in training sequences of 2,048 words, with near copies in different ones."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", F.lower("text").alias("text"), "source")
+    groups = minhash.near_duplicates(docs).where("n_shingles > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.min("component_id").alias("group"))
+    grouped = docs.join(groups.hint("shuffle_hash"), F.col("doc_id").cast("long") == F.col("_id"), "left")
+    # Blank texts have no group; equal ones form one.
+    cluster = F.coalesce("group", F.xxhash64(F.coalesce("text", F.lit(""))))
+    return packing.pack_documents(grouped.withColumn("cluster", cluster), cluster_col="cluster")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from driftwood.llm import bpe, interpolation, licenses, lines, minhash, packing, posting_lists, quality, sign_hashing, toxicity
+from driftwood.llm import bpe, interpolation, jobs, licenses, lines, minhash, packing, posting_lists, quality, sign_hashing, toxicity
 from driftwood.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, component_id string, score string, line string"
@@ -129,6 +129,15 @@ def test_short_texts_lose_a_long_header_and_copied_documents_stay(spark):
     assert found == {i: f"own {i}" if i < 20 else t for i, t, _ in rows}
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    text = " ".join(_texts(5))
+    rows = [(1, text, "a"), (2, _near_copy(text), "b"), (3, "other words", "c"), (4, "", "e"), (5, " ", "f"), (6, None, "g")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    packed = jobs.packed_sequences(spark, str(tmp_path)).collect()
+    home = {r.doc_id: r.sequence_id for r in packed}
+    assert len(packed) == 6 and home[1] != home[2]
+
+
 def test_packing_keeps_every_word_and_relatives_apart(docs, empty):
     rows = packing.pack_documents(docs, capacity=100).collect()
     size, words = Counter(), Counter()
