@@ -4,6 +4,8 @@ A multinomial logistic regression tells the licence families apart from each oth
 It learns from the notices below and from lines of the corpus at hand. What it finds must also
 share enough word pairs with a known notice of the same family.
 
+Notices are looked for in single lines and, as file headers wrap them, in runs of neighbouring lines.
+
 Everything runs as DataFrame operations. Lines without any word that is telling for a notice
 have no feature at all and are ordinary text, so only the others are scored.
 """
@@ -17,6 +19,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 #: How projects and pages state their licence, by family.
 NOTICES = {
@@ -48,6 +51,8 @@ ORDINARY = ["The driver lost his license.", "A license is required to fish here.
             "The new version was released under pressure.", "Read the license before you sign.", "The apache tribe lived here.", "She studied at MIT.",
             "Copyright is a difficult subject.", "Permission was granted by the city.", "The terms of the contract are public."]
 UNKNOWN = "unknown"
+#: A line without letters and digits, such as a blank one or a lone comment mark.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*(?:\n|$)"
 #: Words of notices that say little by themselves; an n-gram counts only if it has another word.
 COMMON = """a mit all and any are as at by can except following for form free in is it later may met more not of on only or other
 related required source terms text that the this to under use version with without work you new project person file files code
@@ -83,24 +88,51 @@ def _known_grams(spark: SparkSession) -> DataFrame:
     return rows.select("family", grams).groupBy("family").agg(F.collect_list("known").alias("known"))
 
 
+def _share(known: Column, grams: str) -> Column:
+    return F.size(F.array_intersect(known, F.col(grams))) / F.size(known)
+
+
 def _match() -> Column:
     """The largest share of a known notice's n-grams among a row's own."""
-    return F.array_max(F.transform("known", lambda k: F.size(F.array_intersect(k, F.col("grams"))) / F.size(k)))
+    return F.array_max(F.transform("known", lambda k: _share(k, "grams")))
+
+
+def _wrapped_match(least: float) -> Column:
+    """The same for a run of lines, from notices that begin in its first line; 0 if this or the next line holds one alone."""
+    alone = F.exists("known", lambda k: (_share(k, "first") >= least) | (_share(k, "second") >= least))
+    begun = F.transform("known", lambda k: F.when(_share(k, "rest") < _share(k, "grams"), _share(k, "grams")).otherwise(0.0))
+    return F.when(alone, 0.0).otherwise(F.array_max(begun))
+
+
+def _lines(text: Column, pattern: str, reach: int) -> Column:
+    """The lines that match ``pattern``, each with up to ``reach`` lines that follow it in its paragraph (``after``)."""
+
+    def after(own: Column, i: Column) -> Column:
+        # Far more characters than ``reach`` words of a notice take up with indents and comment marks.
+        following = F.transform(F.slice(own, i + 2, reach), lambda line: F.substring(F.trim(line), 1, 50 * reach))
+        return F.substring(F.element_at(F.split(F.concat(F.lit("\n"), F.array_join(following, "\n")), PARAGRAPH_END, 2), 1), 2, 50 * reach)
+
+    def entry(own: Column, line: Column, i: Column) -> Column:
+        return F.when(line.rlike(pattern), F.struct(i.alias("line"), line.alias("notice"), after(own, i).alias("after")))
+
+    # The outer array binds the lines to a name, so that the text is split once.
+    found = F.transform(F.array(F.split(text, "\n")), lambda own: F.transform(own, lambda line, i: entry(own, line, i)))
+    return F.filter(F.flatten(found), lambda e: e.isNotNull())
 
 
 def fit_notices(lines: DataFrame, max_lines: int = 1_000, ordinary_share: float = 0.99) -> tuple[list[dict], dict[str, float]]:
     """Weights per n-gram and family, and the families' intercepts, learned with about ``max_lines`` of ``lines`` as ordinary text.
 
-    In training, notices weigh as much as ordinary lines; then the intercept of ``UNKNOWN`` is raised so that
+    ``lines`` has each ``line`` with its ``paragraph``. In training, notices weigh as much as ordinary lines; then the intercept of ``UNKNOWN`` is raised so that
     probabilities hold where ordinary lines make up ``ordinary_share`` of all.
     """
     spark = lines.sparkSession
     known = [{"family": f, "line": t} for f, texts in NOTICES.items() for t in texts] + [{"family": UNKNOWN, "line": t} for t in ORDINARY]
     examples = _rows(spark, known, "family:string,line:string")
     notices = F.broadcast(_known_grams(spark).agg(F.flatten(F.collect_list("known")).alias("known")))
-    corpus = lines.distinct().orderBy(F.xxhash64("line"), "line").limit(max_lines).select(
-        F.lit(UNKNOWN).alias("family"), "line", ngrams_of(words_of(F.col("line"))).alias("grams"))
-    # Lines of the corpus that repeat a known notice are not ordinary.
+    corpus = lines.groupBy("line").agg(F.min("paragraph").alias("paragraph")).orderBy(F.xxhash64("line"), "line").limit(max_lines).select(
+        F.lit(UNKNOWN).alias("family"), "line", ngrams_of(words_of(F.col("paragraph"))).alias("grams"))
+    # Lines of a paragraph that repeats a known notice are not ordinary: they may be pieces of it.
     corpus = corpus.join(notices, F.lit(True)).where(_match() < 0.5).select("family", "line")
     families = [UNKNOWN, *NOTICES]
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
@@ -122,19 +154,32 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per licence notice: ``doc_id``, ``line`` (from 0), ``family``, ``probability``, ``match`` and the ``notice``.
 
     A line counts when some family is likelier than ordinary text and the line holds at least the share
-    ``least_match`` of the n-grams of a known notice of that family. Null and empty texts have no
+    ``least_match`` of the n-grams of a known notice of that family. So does a run of lines of one paragraph
+    that holds a notice none of them holds alone; ``line`` is its first line with a telling word, and
+    ``notice`` goes on to the end of the run, which may lie behind that of the notice. Null and empty texts have no
     notices. Rows that repeat an id are scanned each on its own; further columns are ignored.
     """
     spark = docs.sparkSession
     telling = sorted({w for texts in NOTICES.values() for t in texts for w in _plain_words(t)} - set(COMMON))
     pattern = r"(?i)(?<![a-z0-9])(?:" + "|".join(w.replace(".", r"\.").replace("+", r"\+") for w in telling) + r")(?![a-z0-9])"
+    reach = max(len(_plain_words(t)) for texts in NOTICES.values() for t in texts)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-    sample = texts.where("text is not null").limit(2_000).select(F.explode(F.split("text", "\n")).alias("line"))
+    lines = texts.select("doc_id", F.monotonically_increasing_id().alias("of"), _lines(F.col("text"), pattern, reach).alias("lines"))
+    lines = lines.select("doc_id", "of", F.inline("lines"))
+    sample = texts.where("text is not null").limit(2_000).select(F.explode(F.split("text", PARAGRAPH_END)).alias("paragraph"))
+    sample = sample.select("paragraph", F.explode(F.split("paragraph", "\n")).alias("line"))
     weights, intercepts = fit_notices(sample)
     families = list(intercepts)
-    rows = lines.where(F.col("notice").rlike(pattern)).withColumn("grams", ngrams_of(words_of(F.col("notice"))))
-    rows = rows.where(F.size("grams") > 0).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    own, later = words_of(F.col("notice")), F.slice(words_of(F.col("after")), 1, 2 * reach)
+    end = F.slice(own, F.greatest(F.size(own) - reach + 1, F.lit(1)), reach)  # a notice that goes on begins here
+    none = F.array().cast("array<string>")
+    single = F.struct(F.lit(False).alias("wrapped"), F.col("notice"), ngrams_of(own).alias("grams"),
+                      none.alias("first"), none.alias("second"), none.alias("rest"))
+    run = F.struct(F.lit(True).alias("wrapped"), F.concat_ws("\n", "notice", "after").alias("notice"), ngrams_of(F.concat(end, later)).alias("grams"),
+                   ngrams_of(own).alias("first"), ngrams_of(words_of(F.substring_index("after", "\n", 1))).alias("second"), ngrams_of(later).alias("rest"))
+    units = F.when(F.col("after").rlike(pattern), F.array(single, run)).otherwise(F.array(single))
+    rows = lines.select("doc_id", "of", "line", F.inline(units)).where(F.size("grams") > 0)
+    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     table = F.broadcast(_rows(spark, weights, "gram:string,weights:array<double>"))  # n-grams of the notices above
     hits = rows.select("row", F.explode("grams").alias("gram")).join(table, "gram")
     logits = [(F.sum(F.col("weights")[i]) + F.lit(intercepts[f])).alias(f"f{i}") for i, f in enumerate(families)]
@@ -144,7 +189,12 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     best = F.array_position(F.array(*[F.col(f"f{i}") for i in range(len(families))]), top).cast("int")
     scored = scored.select("row", F.element_at(F.array(*map(F.lit, families)), best).alias("family"), (1 / total).alias("probability"))
     found = rows.join(scored.where(F.col("family") != UNKNOWN), "row")
-    return (found.join(F.broadcast(_known_grams(spark)), "family").withColumn("match", _match()).where(F.col("match") >= least_match)
+    match = F.when(F.col("wrapped"), _wrapped_match(least_match)).otherwise(_match())
+    found = found.join(F.broadcast(_known_grams(spark)), "family").withColumn("match", match).where(F.col("match") >= least_match)
+    # Runs that begin further down in the same notice hold less of it.
+    before = Window.partitionBy("of", "family", "wrapped").orderBy("line")
+    again = F.col("wrapped") & (F.lag("line").over(before) == F.col("line") - 1) & (F.lag("match").over(before) > F.col("match"))
+    return (found.withColumn("again", F.coalesce(again, F.lit(False))).where(~F.col("again"))
             .select("doc_id", "line", "family", "probability", "match", "notice"))
 
 

@@ -187,6 +187,28 @@ def test_license_notices_are_found_and_ordinary_text_is_not(spark, docs):
     assert {(r.doc_id, r.line, r.family) for r in found} == {(100, 1, "Apache-2.0"), (101, 1, "MIT")}
 
 
+def test_wrapped_license_headers_are_found_once(spark):
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    bsd = """# Copyright (c) 2020, the authors
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:"""
+    mpl = """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    both = "Released under the MIT License.\nLicensed under the Apache License, Version 2.0."
+    plain = "The driver lost his\nlicense and was released\nby the general public."
+    rows = spark.createDataFrame(list(enumerate([gpl, bsd, mpl, both, plain])), "doc_id long, text string")
+    found = sorted((r.doc_id, r.line, r.family) for r in licenses.find_licenses(rows).collect())
+    assert found == [(0, 1, "GPL"), (1, 2, "BSD"), (2, 0, "MPL-2.0"), (3, 0, "MIT"), (3, 1, "Apache-2.0")]
+
+
 def _vectors(spark):
     rng = np.random.default_rng(1)
     points = rng.standard_normal((600, 16))
