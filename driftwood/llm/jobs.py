@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import bpe, interpolation, licenses, lines, minhash, packing, posting_lists, quality, sign_hashing, toxicity
+from driftwood.llm import (bpe, interpolation, licenses, lines, minhash, packing, pivot_search, posting_lists, quality, sign_hashing,
+                           toxicity)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -92,6 +93,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return posting_lists.nearest_neighbours(_read(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
 
 
+def exact_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, without error, on components cut to 64ths."""
+    return pivot_search.exact_neighbours(_read(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.9."""
     return sign_hashing.near_duplicate_vectors(_read(spark, data_dir, "embeddings"))
