@@ -65,22 +65,22 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     A segment is maximal when its score is positive, every proper part of it scores less, and no
     longer segment with that property holds it.
     """
-    total = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # first, last, running sum before and after
+    total = np.concatenate([[0.0], np.cumsum(scores)]).tolist()
+    # first, last, running sum before and after, and the nearest earlier segment with a lower sum before it
+    found: list[tuple[int, int, float, float, int]] = []
     for k in np.flatnonzero(scores > 0).tolist():
         first, left, right = k, total[k], total[k + 1]
-        aside = []
-        while found:
-            if found[-1][2] >= left:
-                aside.append(found.pop())  # starts no lower, so it can only be swallowed, never extended
-            elif found[-1][3] >= right:
+        near = len(found) - 1
+        while True:
+            while near >= 0 and found[near][2] >= left:
+                near = found[near][4]
+            if near < 0 or found[near][3] >= right:
                 break
-            else:
-                first, _, left, _ = found.pop()
-                aside.clear()
-        found.extend(reversed(aside))
-        found.append((first, k, left, right))
-    return [(a, b, float(r - l)) for a, b, l, r in found]
+            first, _, left, _, lower = found[near]
+            del found[near:]
+            near = lower
+        found.append((first, k, left, right, near))
+    return [(a, b, r - l) for a, b, l, r, _ in found]
 
 
 def _passages(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, list[list[tuple[int, int, float]]]]:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from driftwood.llm import bpe, interpolation, jobs, licenses, lines, minhash, packing, posting_lists, quality, sign_hashing, toxicity
 from driftwood.llm.components import connected_components
 
@@ -129,6 +130,40 @@ def test_short_texts_lose_a_long_header_and_copied_documents_stay(spark):
     assert found == {i: f"own {i}" if i < 20 else t for i, t, _ in rows}
 
 
+def test_segments_of_a_long_harmless_text_take_linear_time():
+    falling = np.tile([1.0, -1.5], 200_000)
+    assert len(toxicity.maximal_segments(falling)) == 200_000
+
+
+def test_pipeline_keeps_one_copy_of_an_article_and_drops_its_notice(spark, tmp_path):
+    # Made-up documents; the near copies differ in their first line.
+    texts = _texts(60, seed=8)
+    story = "\n".join(texts[:6])
+    docs = [(i, f"Site {i} reports\n{story}\ncookie notice", "en", f"site{i}") for i in range(12)]
+    docs += [(100 + i, f"{t}\n{texts[i - 20]} {i}\n{texts[i - 30]} {i}\ncookie notice", "en", f"site{i % 15}") for i, t in enumerate(texts) if i >= 6]
+    docs += [(None, "\n".join(_texts(4, seed=9)), "en", None), (500, None, None, None)]
+    rows = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string").withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = corpus_pipeline.drop_boilerplate(spark, rows, str(tmp_path)).checkpoint()
+    assert cleaned.columns == rows.columns and cleaned.where("text like '%cookie notice%'").count() == 0
+    kept = corpus_pipeline.drop_near_copies(spark, cleaned, str(tmp_path))
+    assert kept.columns == rows.columns
+    left = {r.doc_id: r.text for r in kept.collect()}
+    assert set(left) == {0, None, 500} | {100 + i for i in range(6, 60)} and story in left[0]
+
+
+def test_an_article_on_many_sites_stays_under_different_headers(spark):
+    # The story and the pages are made up; all pages carry the same notice.
+    story = "\n".join(f"line {i} of the story" for i in range(8))
+    copies = [(i, f"header of site {i}\n{story}\ncookie notice", f"site{i}") for i in range(40)]
+    pages = [(100 + i, "\n".join(f"page {i}, line {j}" for j in range(5)) + "\ncookie notice", f"site{i % 20}") for i in range(60)]
+    odd = [(None, "cookie notice\nno id", "site1"), (7, f"header of site 7\n{story}\ncookie notice", "site7"), (None, None, None)]
+    frame = spark.createDataFrame(copies + pages + odd, "_id long, row string, k1 string")
+    found = lines.remove_boilerplate(frame, "_id", "row", "k1")
+    assert found.columns == frame.columns
+    expected = [(i, t and t.replace("\ncookie notice", "").replace("cookie notice\n", ""), s) for i, t, s in copies + pages + odd]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))
+
+
 def test_near_copies_are_packed_apart(spark, tmp_path):
     text = " ".join(_texts(5))
     rows = [(1, text, "a"), (2, _near_copy(text), "b"), (3, "other words", "c"), (4, "", "e"), (5, " ", "f"), (6, None, "g")]
