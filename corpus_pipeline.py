@@ -15,10 +15,6 @@ from driftwood.llm import jobs, lines, minhash, packing, quality, toxicity
 from driftwood.sources.storage import shared_root
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     return toxicity.filter_toxic(docs, jobs.toxicity_model(spark, data_dir))
@@ -35,8 +31,14 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    return _keep(docs, minhash.near_duplicates(docs).where("kept"))
+    """One document of each group of near copies: the one with the smallest id, one without an id only if no other has one.
+
+    Rows that repeat an id count as one document.
+    """
+    # Ids are not negative, and those made up for rows without one are taken from the far end.
+    known = F.coalesce("doc_id", F.lit(2 ** 62) + F.abs(F.xxhash64("text", "source") % 2 ** 61))
+    kept = minhash.near_duplicates(docs.select(known.alias("_known"), "text"), "_known").where("kept").select(F.col("doc_id").alias("_kept"))
+    return docs.join(kept.hint("shuffle_hash"), known == F.col("_kept"), "left_semi")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
