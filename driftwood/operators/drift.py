@@ -162,6 +162,20 @@ def kolmogorov_smirnov(vt: DataFrame, keys: list[str] | None = None) -> DataFram
     return s.select(*k, "column", "statistic", p.alias("p_value"))
 
 
+DISTANCES = ["wasserstein", "jensen_shannon"]
+P_VALUES = ["ks", "chi_square", "z_test"]
+
+
+def every_column(result: DataFrame, roles: list[tuple[str, str]], keys: list[str] | None = None) -> DataFrame:
+    """``result`` with a row for each column of ``roles``, nulls where it had none: columns without any value."""
+    columns = F.explode(F.array(*[F.lit(c) for c, _ in roles])).alias("column")
+    if keys:
+        expected = result.select(*keys).distinct().select(*keys, columns)
+    else:
+        expected = result.sparkSession.range(1).select(columns)
+    return expected.join(result, [*(keys or []), "column"], "left").select(*result.columns)
+
+
 def drift_report(
     baseline: DataFrame,
     current: DataFrame,
@@ -169,7 +183,7 @@ def drift_report(
     distance_threshold: float = DISTANCE_THRESHOLD,
     p_threshold: float = P_VALUE_THRESHOLD,
     baseline_rows: int | None = None,
-    methods: DataFrame | None = None,
+    methods: dict[str, tuple[str, float]] | None = None,
 ) -> DataFrame:
     """Per column: kind, distinct values, method, score, threshold and drifted, plus the count and
     share of drifted columns.
@@ -178,46 +192,73 @@ def drift_report(
     normed Wasserstein distance and all others Jensen-Shannon (drift when score ≥ threshold);
     otherwise Kolmogorov-Smirnov, chi-square or the z-test by distinct values (drift when the
     p-value is below the threshold). ``baseline_rows`` may be passed when already known.
+    ``methods`` gives single columns another test and threshold: ``{column: (method, threshold)}``.
+    A column without values on a side has no score and does not drift.
     """
     vt = value_table(baseline, current, roles)
     return drift_report_from_values(vt, roles, baseline.count() if baseline_rows is None else baseline_rows,
-                                    distance_threshold, p_threshold)
+                                    distance_threshold, p_threshold, methods=methods)
 
 
-def drift_report_from_values(vt: DataFrame, roles: list[tuple[str, str]], baseline_rows: int,
+def _scores(vt: DataFrame, method: str, keys: list[str] | None) -> DataFrame:
+    """``(keys..., column, score)``: a distance or a p-value."""
+    if method in DISTANCES:
+        return {"wasserstein": wasserstein, "jensen_shannon": jensen_shannon}[method](vt, keys)
+    tested = {"ks": kolmogorov_smirnov, "chi_square": chi_square, "z_test": z_test}[method](vt, keys=keys)
+    return tested.select(*(keys or []), "column", F.col("p_value").alias("score"))
+
+
+def default_method(large: Column) -> Column:
+    """The test of a column by its ``kind``, its distinct values ``d`` and whether the baseline is ``large``."""
+    many = (F.col("kind") == "numerical") & (F.col("d") > MANY_VALUES)
+    return (F.when(large & many, "wasserstein").when(large, "jensen_shannon")
+            .when(many, "ks").when(F.col("d") > 2, "chi_square").otherwise("z_test"))
+
+
+def judged(scores: DataFrame, n_columns: int, distance_threshold: float, p_threshold: float,
+           methods: dict[str, tuple[str, float]] | None = None, keys: list[str] | None = None) -> DataFrame:
+    """``(keys..., column, kind, n_distinct, method, score)`` with threshold, drifted and the counts of drifted columns."""
+    k = keys or []
+    distance = F.col("method").isin(DISTANCES)
+    threshold = F.when(distance, float(distance_threshold)).otherwise(float(p_threshold))
+    for column, (_, chosen) in (methods or {}).items():
+        threshold = F.when(F.col("column") == column, float(chosen)).otherwise(threshold)
+    rep = scores.select(*k, "column", "kind", "n_distinct", "method", "score", threshold.alias("threshold"))
+    over = F.when(distance, F.col("score") >= F.col("threshold")).otherwise(F.col("score") < F.col("threshold"))
+    rep = rep.withColumn("drifted", F.coalesce(over, F.lit(False)))
+    counts = rep.groupBy(*k).agg(F.sum(F.col("drifted").cast("int")).cast("int").alias("n_drifted_columns"))
+    rep = rep.join(counts, k) if k else rep.crossJoin(F.broadcast(counts))
+    return rep.withColumn("share_drifted_columns", F.col("n_drifted_columns") / F.lit(float(n_columns)))
+
+
+def drift_report_from_values(vt: DataFrame, roles: list[tuple[str, str]], baseline_rows: int | DataFrame,
                              distance_threshold: float = DISTANCE_THRESHOLD,
-                             p_threshold: float = P_VALUE_THRESHOLD, keys: list[str] | None = None) -> DataFrame:
+                             p_threshold: float = P_VALUE_THRESHOLD, keys: list[str] | None = None,
+                             methods: dict[str, tuple[str, float]] | None = None) -> DataFrame:
     """:func:`drift_report` from a prepared value table; ``keys`` add group columns (one report
-    per key value, e.g. per check hour)."""
+    per key value, e.g. per check hour). If baselines differ by key, ``baseline_rows`` is a table
+    ``(keys..., baseline_rows)``."""
     k = keys or []
-    tot = column_totals(vt, keys)
-    large = baseline_rows > SMALL_BASELINE_ROWS
-    many = (F.col("kind") == "numerical") & (F.col("d") > MANY_VALUES)
-    if large:
-        method = F.when(many, F.lit("wasserstein")).otherwise(F.lit("jensen_shannon"))
-        scores = wasserstein(vt, keys).withColumn("method", F.lit("wasserstein")).unionByName(
-            jensen_shannon(vt, keys).withColumn("method", F.lit("jensen_shannon")))
-        threshold = F.lit(float(distance_threshold))
-        drifted = F.col("score") >= threshold
+    tot = every_column(column_totals(vt, keys).drop("kind"), roles, keys).fillna(0, ["d"])
+    kind = F.create_map(*[F.lit(x) for role in roles for x in role])[F.col("column")]
+    tot = tot.withColumn("kind", kind)
+    if isinstance(baseline_rows, DataFrame):
+        tot, possible = tot.join(baseline_rows, k), [*DISTANCES, *P_VALUES]
+        large = F.col("baseline_rows") > SMALL_BASELINE_ROWS
     else:
-        method = F.when(many, F.lit("ks")).when(F.col("d") > 2, F.lit("chi_square")).otherwise(F.lit("z_test"))
-        scores = (kolmogorov_smirnov(vt, keys).select(*k, "column", F.col("p_value").alias("score"))
-                  .withColumn("method", F.lit("ks"))
-                  .unionByName(chi_square(vt, keys).select(*k, "column", F.col("p_value").alias("score"))
-                               .withColumn("method", F.lit("chi_square")))
-                  .unionByName(z_test(vt, keys=keys).select(*k, "column", F.col("p_value").alias("score"))
-                               .withColumn("method", F.lit("z_test"))))
-        threshold = F.lit(float(p_threshold))
-        drifted = F.col("score") < threshold
+        large = F.lit(baseline_rows > SMALL_BASELINE_ROWS)
+        possible = DISTANCES if baseline_rows > SMALL_BASELINE_ROWS else P_VALUES
+    method, methods = default_method(large), methods or {}
+    for column, (chosen, _) in methods.items():
+        method = F.when(F.col("column") == column, chosen).otherwise(method)
+    scores = None
+    for name in dict.fromkeys([*possible, *(m for m, _ in methods.values())]):
+        columns = [c for c, _ in roles if (methods[c][0] == name if c in methods else name in possible)]
+        if columns:
+            part = _scores(vt.where(F.col("column").isin(columns)), name, keys).withColumn("method", F.lit(name))
+            scores = part if scores is None else scores.unionByName(part)
     rep = tot.select(*k, "column", "kind", F.col("d").cast("long").alias("n_distinct"), method.alias("method"))
-    rep = rep.join(scores, [*k, "column", "method"], "left")
-    rep = rep.select(*k, "column", "kind", "n_distinct", "method", "score", threshold.alias("threshold"),
-                     F.coalesce(drifted, F.lit(False)).alias("drifted"))
-    n_cols = len(roles)
-    counts = rep.groupBy(*k).agg(F.sum(F.col("drifted").cast("int")).cast("int").alias("n_drifted_columns"))
-    rep = rep.join(F.broadcast(counts), k) if k else rep.crossJoin(F.broadcast(counts))
-    rep = rep.withColumn("share_drifted_columns", F.col("n_drifted_columns") / F.lit(float(n_cols)))
-    return rep
+    return judged(rep.join(scores, [*k, "column", "method"], "left"), len(roles), distance_threshold, p_threshold, methods, keys)
 
 
 def drift_tests(report: DataFrame, dataset_share: float = 0.5) -> DataFrame:

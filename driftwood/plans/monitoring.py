@@ -47,7 +47,7 @@ def _roles(kinds: str = "all") -> list[tuple[str, str]]:
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dr.wasserstein(_values(spark, data_dir, "numerical"))
+    return dr.every_column(dr.wasserstein(_values(spark, data_dir, "numerical")), _roles("numerical"))
 
 
 def approx_drift_wasserstein(spark: SparkSession, data_dir: str, resolution: float = 0.002) -> DataFrame:
@@ -73,15 +73,15 @@ def approx_drift_wasserstein(spark: SparkSession, data_dir: str, resolution: flo
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dr.jensen_shannon(_values(spark, data_dir, "categorical"))
+    return dr.every_column(dr.jensen_shannon(_values(spark, data_dir, "categorical")), _roles("categorical"))
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dr.kolmogorov_smirnov(_values(spark, data_dir, "numerical"))
+    return dr.every_column(dr.kolmogorov_smirnov(_values(spark, data_dir, "numerical")), _roles("numerical"))
 
 
 def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dr.chi_square(_values(spark, data_dir, "categorical"))
+    return dr.every_column(dr.chi_square(_values(spark, data_dir, "categorical")), _roles("categorical")).fillna(0, ["d"])
 
 
 def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +94,19 @@ def data_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return dr.drift_report_from_values(_values(spark, data_dir, "all"), _roles("all"), n_base, dist, p)
 
 
+#: Tests that suit single columns better than the defaults: ``{column: (method, threshold)}``.
+CHOSEN_METHODS = {"age": ("ks", 0.05), "duration": ("wasserstein", 0.2), "job": ("chi_square", 0.05), TARGET: ("z_test", 0.05)}
+
+
+def drift_report_chosen_methods(spark: SparkSession, data_dir: str, methods: dict[str, tuple[str, float]] | None = None) -> DataFrame:
+    """The data drift report with another test and threshold for single columns (by default ``CHOSEN_METHODS``)."""
+    methods = CHOSEN_METHODS if methods is None else methods
+    dist, p = drift_thresholds(spark, data_dir)
+    n_base = table(spark, data_dir, "bank_train").count()
+    report = dr.drift_report_from_values(_values(spark, data_dir, "all"), _roles("all"), n_base, dist, p, methods=methods)
+    return report.select("column", "method", "score", "threshold", "drifted", F.col("column").isin(*methods).alias("chosen"))
+
+
 def target_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     dist, p = drift_thresholds(spark, data_dir)
     n_base = table(spark, data_dir, "bank_train").count()

@@ -84,10 +84,12 @@ def test_prepare_splits_quarantine_and_sizes(spark):
     assert out.select("id").distinct().count() == 20
 
 
-def test_hourly_checks_match_a_direct_report(spark, data_root):
+@pytest.mark.parametrize("most_numbers", [0, 5_000_000])
+def test_hourly_checks_match_a_direct_report(spark, data_root, tmp_path, most_numbers):
     from driftwood.operators import drift as dr
     from driftwood.operators.records import current_records
     from driftwood.plans.monitoring import _roles
+    from driftwood.operators.baseline import index_baseline
     from driftwood.streaming import hourly
 
     d = f"{data_root}/sf0.001"
@@ -95,8 +97,9 @@ def test_hourly_checks_match_a_direct_report(spark, data_root):
     deliveries = spark.read.parquet(f"{d}/monitoring_batches.parquet")
     first, last = hourly.check_bounds(deliveries)
     roles = _roles("all")
-    for h in (first, first + 200 * hourly.HOUR, last):
-        got = {r["column"]: r for r in hourly.hourly_drift(base, deliveries, roles, hours=(h, h)).collect()}
+    index = index_baseline(base, roles, str(tmp_path), most_numbers)
+    for h in (first, last) if most_numbers else (first + 200 * hourly.HOUR,):
+        got = {r["column"]: r for r in hourly.hourly_drift(index, deliveries, hours=(h, h)).collect()}
         counted = deliveries.where(
             (F.unix_micros("event_time") >= h - hourly.WINDOW) & (F.unix_micros("event_time") < h)
             & (F.unix_micros("received_at") <= h + hourly.LATE))
