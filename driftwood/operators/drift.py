@@ -242,12 +242,15 @@ def drift_report_from_values(vt: DataFrame, roles: list[tuple[str, str]], baseli
     tot = every_column(column_totals(vt, keys).drop("kind"), roles, keys).fillna(0, ["d"])
     kind = F.create_map(*[F.lit(x) for role in roles for x in role])[F.col("column")]
     tot = tot.withColumn("kind", kind)
+    by_size = {True: vt, False: vt}
     if isinstance(baseline_rows, DataFrame):
-        tot, possible = tot.join(baseline_rows, k), [*DISTANCES, *P_VALUES]
-        large = F.col("baseline_rows") > SMALL_BASELINE_ROWS
+        tot, large = tot.join(baseline_rows, k), F.col("baseline_rows") > SMALL_BASELINE_ROWS
+        sizes = {r[0] for r in baseline_rows.select(large).distinct().collect()}
+        if len(sizes) > 1:
+            by_size = {size: vt.join(baseline_rows.where(large == size).select(*k), k) for size in sizes}
     else:
-        large = F.lit(baseline_rows > SMALL_BASELINE_ROWS)
-        possible = DISTANCES if baseline_rows > SMALL_BASELINE_ROWS else P_VALUES
+        sizes, large = {baseline_rows > SMALL_BASELINE_ROWS}, F.lit(baseline_rows > SMALL_BASELINE_ROWS)
+    possible = {name: by_size[size] for size, names in ((True, DISTANCES), (False, P_VALUES)) if size in sizes for name in names}
     method, methods = default_method(large), methods or {}
     for column, (chosen, _) in methods.items():
         method = F.when(F.col("column") == column, chosen).otherwise(method)
@@ -255,7 +258,8 @@ def drift_report_from_values(vt: DataFrame, roles: list[tuple[str, str]], baseli
     for name in dict.fromkeys([*possible, *(m for m, _ in methods.values())]):
         columns = [c for c, _ in roles if (methods[c][0] == name if c in methods else name in possible)]
         if columns:
-            part = _scores(vt.where(F.col("column").isin(columns)), name, keys).withColumn("method", F.lit(name))
+            values = vt if any(m == name for m, _ in methods.values()) else possible[name]
+            part = _scores(values.where(F.col("column").isin(columns)), name, keys).withColumn("method", F.lit(name))
             scores = part if scores is None else scores.unionByName(part)
     rep = tot.select(*k, "column", "kind", F.col("d").cast("long").alias("n_distinct"), method.alias("method"))
     return judged(rep.join(scores, [*k, "column", "method"], "left"), len(roles), distance_threshold, p_threshold, methods, keys)

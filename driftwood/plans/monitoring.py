@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftwood.functions.running import running_totals
 from driftwood.operators import drift as dr
+from driftwood.operators.baseline import drift_against, index_baseline
 from driftwood.operators.drift import _total
 from driftwood.operators.features import align_columns, select_by_role
 from driftwood.plans.tables import current_table, table, utc_day
-from driftwood.schema import CATEGORICAL, FEATURES, NUMERICAL, TARGET
+from driftwood.schema import CATEGORICAL, FEATURES, NUMERICAL, TARGET, client_schema
+from driftwood.sources.contents import file_value_counts
 from driftwood.sources.storage import job_dir, materialize, write_table
 
 QUALITY_COLUMNS = FEATURES + [TARGET]
@@ -235,3 +238,27 @@ def drift_monitoring_run(spark: SparkSession, data_dir: str, with_quality: bool
         write_table(dr.dataset_quality([("baseline", base), ("current", cur)], roles), f"{out}/dataset_quality")
     return dr.drift_verdict(report, spark.read.parquet(f"{out}/drift_tests"),
                             spark.read.parquet(f"{out}/target_drift"))
+
+
+def landing_file_drift(spark: SparkSession, data_dir: str, folder: str = "/data/raw/landing/") -> DataFrame:
+    """Each file of ``raw_files`` under ``folder``, compared with the training baseline before it is used.
+
+    All files are compared in one pass. A file that cannot be read, or has neither a Parquet nor a CSV suffix, has an error
+    and nothing else.
+    """
+    files = table(spark, data_dir, "raw_files").where(F.col("path").startswith(folder))
+    schema = T.StructType([f for f in client_schema() if f.name in QUALITY_COLUMNS])
+    out = job_dir(spark, data_dir, "landing_drift")
+    counts = materialize(spark, file_value_counts(files, schema), f"{out}/counts")
+    index = index_baseline(table(spark, data_dir, "bank_train"), _roles(), f"{out}/baseline")
+    kinds = spark.createDataFrame(_roles(), "column string, kind string")
+    values = counts.select("path", "column", "vnum", "vstr", "n_c").join(F.broadcast(kinds), "column")
+    report = drift_against(index, values.select("path", "column", "kind", "vnum", "vstr", "n_c"), ["path"], *drift_thresholds(spark, data_dir))
+    drifted = report.where("drifted").groupBy("path").agg(F.sort_array(F.collect_list("column")).alias("drifted"))
+    per_file = counts.where("column is null").select("path", "n_rows", "columns", "error").join(drifted, "path", "left")
+    found = F.when(F.col("error").isNull(), F.coalesce("drifted", F.array().cast("array<string>")))
+    compared = F.when(F.col("error").isNull(), F.size("columns"))
+    return per_file.select(
+        "path", "n_rows", compared.alias("n_compared"), F.try_divide(F.size(found).cast("double"), compared).alias("share_drifted"),
+        F.array_remove(found, TARGET).alias("drifted_features"),
+        F.when(F.array_contains("columns", TARGET), F.array_contains(found, TARGET)).alias("target_drifted"), "error")

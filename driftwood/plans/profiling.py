@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from driftwood.operators import features as feat
 from driftwood.operators import profile as prof
+from driftwood.operators.validity import CLIENT_RULES, with_violations
 from driftwood.plans.tables import table
 from driftwood.schema import CATEGORICAL, FEATURES, NUMERICAL, STRING_CATEGORICAL, TARGET
 from driftwood.sources.storage import job_dir, write_table
@@ -115,3 +116,15 @@ def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("tbl", "column", "value", "est_count")
+
+
+def quarantine_invalid_clients(spark: SparkSession, data_dir: str, rules: dict[str, str] | None = None) -> DataFrame:
+    """Ids and violated columns of the labelled clients that break a validity rule (``validity.CLIENT_RULES`` by default).
+
+    All rows are written in one pass, valid ones under ``quarantined=false`` and the others under ``quarantined=true``.
+    """
+    checked = with_violations(table(spark, data_dir, "bank_train"), CLIENT_RULES if rules is None else rules)
+    checked = checked.withColumn("quarantined", F.size("violations") > 0)
+    out = job_dir(spark, data_dir, "checked_clients")
+    write_table(checked, out, ["quarantined"])
+    return spark.read.schema(checked.schema).parquet(out).where("quarantined").select("id", "violations")
