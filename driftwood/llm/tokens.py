@@ -53,7 +53,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def bounded_slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def bounded_slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows holding about ``max_bytes`` of text (a longer single text
     is a run of its own), so that the memory of a function follows the longest text, not the batch."""
     for batch in batches:
