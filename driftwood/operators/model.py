@@ -28,6 +28,8 @@ from driftwood.operators.evaluate import roc_auc
 from driftwood.schema import MISSING
 
 SMOOTHING = 1.0
+#: Stands for a missing number: below all others, so that a tree can part it from them.
+MISSING_NUMBER = -1e15
 
 
 def as_category(df: DataFrame, c: str) -> Column:
@@ -59,14 +61,18 @@ def vocabulary_sizes(stats: DataFrame) -> dict[str, int]:
 
 
 def encode(df: DataFrame, stats: DataFrame, features: list[str], prior: float, fold: str | None = None,
-           a: float = SMOOTHING, suffix: str = "") -> DataFrame:
-    """Replace each feature by its smoothed rate; with ``fold``, statistics of the row's own fold
+           a: float = SMOOTHING, suffix: str = "", numeric: list[str] | None = None) -> DataFrame:
+    """Replace each feature by its smoothed rate, but keep the ``numeric`` ones as numbers; with ``fold``, statistics of the row's own fold
     are subtracted (out-of-fold). A value without counted rows gets the prior.
 
     Each feature's statistics are joined by value; Spark broadcasts those that are small and shuffles the rest.
     """
     out = df
+    for f in numeric or []:
+        out = out.withColumn(f + suffix, F.coalesce(F.nanvl(F.col(f).cast("double"), F.lit(None)), F.lit(MISSING_NUMBER)))
     for f in features:
+        if f in (numeric or []):
+            continue
         own = stats.where(F.col("feature") == f).select(
             F.col("value").alias("_v"), F.struct("pos", "cnt", *(["own"] if fold else [])).alias("_s"))
         out = out.withColumn("_v", as_category(df, f)).join(own, "_v", "left")
@@ -144,7 +150,7 @@ class SavedModel:
         self.prior = float(self.meta["prior"])
 
     def encoded(self, df: DataFrame) -> DataFrame:
-        enc = encode(df, self.stats, self.features, self.prior, suffix="__enc")
+        enc = encode(df, self.stats, self.features, self.prior, suffix="__enc", numeric=self.meta.get("numeric"))
         cols = [f + "__enc" for f in self.features]
         return VectorAssembler(inputCols=cols, outputCol="features").transform(enc).drop(*cols)
 

@@ -19,7 +19,7 @@ from driftwood.operators.features import add_flag_score
 from driftwood.operators.records import unique_key_rows
 from driftwood.operators.sampling import sample_exact, stratified_kfold, stratified_split
 from driftwood.plans.tables import table
-from driftwood.schema import FEATURES, KEY, TARGET, client_schema
+from driftwood.schema import FEATURES, KEY, NUMERICAL, TARGET, client_schema
 from driftwood.sources.storage import committed, exists, input_version, job_dir, materialize, write_table
 
 MODEL_FEATURES = FEATURES + ["many_no"]
@@ -155,14 +155,16 @@ def target_statistics_of(train: DataFrame, features: list[str], fold: str | None
 
 
 def train_model(spark: SparkSession, train_rows: DataFrame, model_path: str, features: list[str] | None = None,
-                seed: int = SEED, eval_share: float = 0.2, work: str | None = None) -> dict:
+                seed: int = SEED, eval_share: float = 0.2, work: str | None = None, numeric: list[str] | None = None) -> dict:
     """Fit the classifier on a training split and save it with its best prefix.
 
     An evaluation set is held out (stratified, seeded); the rest is encoded out of fold and fitted.
     With an ``eval_share`` of 0 all rows are fitted, and the prefix is chosen on them.
+    Features named in ``numeric`` stay numbers, all others are encoded.
     Returns the summary row as a dict.
     """
     features = features or MODEL_FEATURES
+    encoded = [f for f in features if f not in (numeric or [])]
     work = work or model_path + "_work"
     if eval_share:
         held = stratified_split(train_rows, TARGET, KEY, eval_share, seed + 1)
@@ -172,18 +174,18 @@ def train_model(spark: SparkSession, train_rows: DataFrame, model_path: str, fea
     fit_rows = stratified_kfold(train_rows, TARGET, KEY, 2, FOLD_SEED)
     fit_rows = materialize(spark, fit_rows, f"{work}/fit_rows")
     eval_rows = materialize(spark, eval_rows, f"{work}/eval_rows")
-    oof_stats = materialize(spark, md.target_statistics(fit_rows, features, TARGET, "fold"), f"{work}/oof_stats")
+    oof_stats = materialize(spark, md.target_statistics(fit_rows, encoded, TARGET, "fold"), f"{work}/oof_stats")
     prior = float(fit_rows.agg(F.avg(TARGET)).first()[0])
     sizes = md.vocabulary_sizes(oof_stats)
     enc_cols = [f + "__enc" for f in features]
-    enc_fit = md.encode(fit_rows, oof_stats, features, prior, fold="fold", suffix="__enc")
+    enc_fit = md.encode(fit_rows, oof_stats, features, prior, fold="fold", suffix="__enc", numeric=numeric)
     enc_fit = materialize(spark, enc_fit.select(KEY, TARGET, *enc_cols), f"{work}/encoded_fit")
     model = md.fit_classifier(enc_fit, enc_cols, TARGET, seed)
     full_stats = oof_stats.drop("own")
-    enc_eval = md.encode(eval_rows, full_stats, features, prior, suffix="__enc")
+    enc_eval = md.encode(eval_rows, full_stats, features, prior, suffix="__enc", numeric=numeric)
     best, curve = md.best_prefix(model, enc_eval.select(KEY, TARGET, *enc_cols), enc_cols, TARGET, KEY)
     n_fit, n_eval = fit_rows.count(), eval_rows.count()
-    meta = {"features": features, "best_trees": best, "trees_fitted": len(model.trees), "prior": prior,
+    meta = {"features": features, "numeric": numeric or [], "best_trees": best, "trees_fitted": len(model.trees), "prior": prior,
             "vocabulary": sizes, "eval_auc_per_prefix": curve, "n_train_rows": n_fit, "n_eval_rows": n_eval}
     md.save_model(spark, model_path, model, full_stats, meta)
     return {"trees_fitted": len(model.trees), "best_trees": best, "eval_roc_auc": dict(curve)[best],
@@ -209,6 +211,21 @@ def train_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                                         "n_train_rows", "n_eval_rows"))], TRAIN_SCHEMA)
 
 
+def numeric_feature_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluation AUC with numbers kept as numbers, against the saved model, for which every feature is a category.
+
+    Both are fitted and evaluated on the same rows. The new model is saved beside the other one, which stays as it is.
+    """
+    saved = ensure_model(spark, data_dir).meta
+    known = {**saved, "eval_roc_auc": dict(saved["eval_auc_per_prefix"])[saved["best_trees"]]}
+    rows = ensure_splits(spark, data_dir).where(F.col("split") == "train").drop("split")
+    kept = train_model(spark, rows, f"{model_dir(spark, data_dir)}_numeric", numeric=NUMERICAL)
+    fields = TRAIN_SCHEMA.replace("eval_roc_auc double", "eval_roc_auc double, auc_gain double")
+    return spark.createDataFrame(
+        [(name, m["trees_fitted"], m["best_trees"], m["eval_roc_auc"], m["eval_roc_auc"] - known["eval_roc_auc"], m["n_train_rows"], m["n_eval_rows"])
+         for name, m in (("all_categorical", known), ("numeric_kept", kept))], f"encoding string, {fields}")
+
+
 def ensure_model(spark: SparkSession, data_dir: str) -> md.SavedModel:
     """The classifier trained on ``bank_train``'s train split, trained on first use."""
     path = model_dir(spark, data_dir)

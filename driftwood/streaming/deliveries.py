@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from driftwood.operators.records import current_records
 from driftwood.schema import FEATURES, TARGET, delivery_schema
+from driftwood.sources.keyed import merge_keyed, read_keyed
 from driftwood.sources.storage import list_names, write_table
 
 QUALITY_COLUMNS = FEATURES + [TARGET]
@@ -58,20 +59,17 @@ def merge_current_records(spark: SparkSession, source: str, table: str, checkpoi
                           available_now: bool = True, pattern: str | None = None):
     """Merge deliveries into a current-records table keyed by ``record_id``.
 
-    Each epoch logs its own latest row per record; the table is the latest row per record over
-    the log, which is the same whatever the number and order of increments.
+    Each epoch rewrites only the buckets of the records it brings. The latest row of a record is the
+    same whatever the number and order of increments, so a replayed epoch changes nothing.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_table(current_records(batch), _epoch_path(f"{table}/log", epoch))
+        merge_keyed(batch, table, "record_id", current_records)
 
     return _run(read_deliveries(spark, source, pattern=pattern), handle, checkpoint, available_now)
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
-    log = read_log(spark, f"{table}/log")
-    if log is None:
-        return spark.createDataFrame([], delivery_schema())
-    return current_records(log.drop("epoch")).select(*[f.name for f in delivery_schema().fields])
+    return read_keyed(spark, table, delivery_schema())
 
 
 # --- Quality counts per delivery batch -----------------------------------------------------------

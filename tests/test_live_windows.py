@@ -12,7 +12,9 @@ from driftwood.operators import drift
 from driftwood.operators.calibrate import isotonic_calibration
 from driftwood.operators.records import current_records, latest_scores
 from driftwood.operators.validity import CLIENT_RULES, with_violations
-from driftwood.plans import alerts, monitoring, profiling
+from driftwood.plans import alerts, lifecycle, monitoring, profiling, training
+from driftwood.schema import delivery_schema
+from driftwood.sources.keyed import bucket_folders, merge_keyed, read_keyed
 from driftwood.sources.storage import job_dir
 
 
@@ -115,3 +117,57 @@ def test_columns_without_values_keep_their_row(spark):
     target = drift.drift_report(rows, rows, roles[2:])
     verdict = drift.drift_verdict(drift.drift_report(rows, rows, roles), drift.drift_tests(drift.drift_report(rows, rows, roles)), target).collect()
     assert len(verdict) == 1 and not verdict[0].target_drift_detected
+
+
+def test_merges_rewrite_only_the_buckets_they_touch_and_show_in_one_step(spark, tmp_path):
+    def latest(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    path = str(tmp_path)
+    rows = spark.createDataFrame([(k, 1) for k in range(50)], "k long, v long")
+    merge_keyed(rows.limit(0), path, "k", latest, 8)
+    assert read_keyed(spark, path, rows.schema).count() == 0
+    merge_keyed(rows, path, "k", latest, 8)
+    before = bucket_folders(spark, path)
+    change = spark.createDataFrame([(3, 2), (3, 0), (77, 5)], rows.schema)
+    # A version whose write did not end, and rows of a merge that stopped before its version, change nothing.
+    rows.withColumn("v", F.lit(9)).write.parquet(f"{path}/data/stopped/bucket=0")
+    (tmp_path / "versions" / "000000000002").mkdir()
+    assert read_keyed(spark, path, rows.schema).where("v = 1").count() == 50
+    for _ in range(2):
+        merge_keyed(change, path, "k", latest, 8)
+        after = bucket_folders(spark, path)
+        assert 1 <= sum(after[b] != before.get(b) for b in after) <= 2
+        assert {(r.k, r.v) for r in read_keyed(spark, path, rows.schema).collect()} == {(k, 2 if k == 3 else 1) for k in range(50)} | {(77, 5)}
+
+
+def test_models_are_compared_recorded_and_kept(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    path = training.ensure_model(spark, folder).path
+    encodings = {r.encoding: r for r in training.numeric_feature_classifier(spark, folder).collect()}
+    assert encodings["all_categorical"].auc_gain == 0
+    assert len({(r.n_train_rows, r.n_eval_rows) for r in encodings.values()}) == 1
+    numeric = training.load_model(spark, f"{training.model_dir(spark, folder)}_numeric")
+    clients = spark.read.parquet(f"{folder}/bank_test.parquet").withColumn("age", F.lit(None).cast("long")).limit(50)
+    assert training.score_clients(numeric, clients).where("score is null").count() == 0
+
+    compared = {r.model: r for r in lifecycle.retrain_with_outcomes_job(spark, folder).collect()}
+    assert compared["candidate"].n_train_rows > compared["current"].n_train_rows and not compared["current"].promote
+    assert compared["candidate"].n_scored == compared["current"].n_scored > 0
+
+    runs = [lifecycle.model_run_record(spark, folder).collect() for _ in range(2)]
+    assert len(runs[0]) == 31 and sorted(runs[0]) == sorted(runs[1])
+    log = spark.read.parquet(job_dir(spark, folder, "model_runs"))
+    assert log.select("run").distinct().count() >= 2 and [r.model for r in log.select("model").distinct().collect()] == [path]
+
+
+def test_only_what_was_known_at_the_cutoff_is_trained_on(spark):
+    at = datetime.datetime(2026, 5, 2, tzinfo=datetime.timezone.utc)
+    early, late = at - datetime.timedelta(hours=3), at + datetime.timedelta(hours=3)
+    seen = [(1, early, early, None), (1, early, late, 1), (2, early, early, 0), (2, early, late, 1), (3, late, late, 1), (4, early, early, 1)]
+    frame = spark.createDataFrame(seen, "record_id long, event_time timestamp, received_at timestamp, y long")
+    for field in delivery_schema().fields:
+        if field.name not in frame.columns:
+            frame = frame.withColumn(field.name, F.lit(None).cast(field.dataType))
+    found = lifecycle.known_outcomes(frame, int(at.timestamp()) * 1_000_000)
+    assert sorted((r.id, r.y) for r in found.collect()) == [(2, 0), (4, 1)]
