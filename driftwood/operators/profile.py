@@ -213,6 +213,28 @@ def kde_by_class(df: DataFrame, features: list[str], cls: str, points: int = 200
     return dens.select("feature", cls, "point", "x", F.col("density").cast("double"))
 
 
+def violin_by_class(df: DataFrame, features: list[str], cls: str, points: int = 100, reach: float = 2.0) -> DataFrame:
+    """Gaussian kernel density per feature and class on ``points`` points of its own, which reach ``reach`` bandwidths past its
+    values. Equal values give one point without a density, a class without values gives none."""
+    rows = df.where(F.col(cls).isNotNull())
+    long = stack_columns(rows, features, keep=[cls], name="feature").where(F.col("value").isNotNull())
+    counts = long.groupBy("feature", cls, "value").agg(F.count("*").alias("cnt"))
+    spread = long.groupBy("feature", cls).agg(
+        F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"), F.stddev_samp("value").alias("s"))
+    spread = spread.withColumn("h", F.when(F.col("hi") > F.col("lo"), F.col("s") * F.pow(F.col("n").cast("double"), -0.2)))
+    past = F.coalesce(reach * F.col("h"), F.lit(0.0))
+    point = F.explode(F.sequence(F.lit(0), F.when(F.col("h").isNull(), 0).otherwise(points - 1))).alias("point")
+    start, width = F.col("lo") - past, F.col("hi") - F.col("lo") + 2 * past
+    grid = spread.select("feature", cls, "n", "h", point, start.alias("start"), width.alias("width"))
+    grid = grid.withColumn("x", (F.col("start") + F.col("point") * F.col("width") / (points - 1)).cast("double"))
+    # The grid has at most features x classes x points rows.
+    terms = counts.join(F.broadcast(grid), ["feature", cls])
+    z = (F.col("x") - F.col("value")) / F.col("h")
+    total = terms.groupBy("feature", cls, "point", "x", "n", "h").agg(F.sum(F.col("cnt") * F.exp(-0.5 * z * z)).alias("total"))
+    density = F.col("total") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))
+    return total.select("feature", cls, "point", "x", density.alias("density"))
+
+
 def _partition_candidates(k: int):
     """Per partition: exact value counts, keeping values above ``rows/(k+1)`` of the partition."""
     import pandas as pd

@@ -11,9 +11,11 @@ from driftwood.operators import drift as dr
 from driftwood.operators.baseline import drift_against, index_baseline
 from driftwood.operators.drift import _total
 from driftwood.operators.features import align_columns, select_by_role
+from driftwood.operators.records import current_records
 from driftwood.plans.tables import current_table, table, utc_day
 from driftwood.schema import CATEGORICAL, FEATURES, NUMERICAL, TARGET, client_schema
 from driftwood.sources.contents import file_value_counts
+from driftwood.sources.files import infer_integer_columns, read_by_suffix
 from driftwood.sources.storage import job_dir, materialize, write_table
 
 QUALITY_COLUMNS = FEATURES + [TARGET]
@@ -212,11 +214,16 @@ def label_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_monitoring_run(spark: SparkSession, data_dir: str, with_quality: bool = True,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, baseline_file: str = "bank_train.parquet",
+                         deliveries_file: str = "monitoring_batches.parquet") -> DataFrame:
     """Aligned baseline and current records: writes the drift, target drift, test and quality
-    tables and returns the verdict row recomputed from the written reports."""
+    tables and returns the verdict row recomputed from the written reports.
+
+    Input files are Parquet or header CSV files, told apart by suffix; any other suffix fails."""
     out = out_dir or job_dir(spark, data_dir, "drift_monitoring_run")
-    base, cur = align_columns(table(spark, data_dir, "bank_train"), current_table(spark, data_dir))
+    baseline, deliveries = (infer_integer_columns(read_by_suffix(spark, f"{data_dir.rstrip('/')}/{name}")) if name.endswith(".csv")
+                            else read_by_suffix(spark, f"{data_dir.rstrip('/')}/{name}") for name in (baseline_file, deliveries_file))
+    base, cur = align_columns(baseline, current_records(deliveries))
     roles = select_by_role(base, cur)
     dist, p = drift_thresholds(spark, data_dir)
     n_base = base.count()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftwood.operators import drift as dr
@@ -10,7 +10,7 @@ from driftwood.operators import perturb as pt
 from driftwood.operators.sampling import sample_exact
 from driftwood.plans.monitoring import drift_thresholds
 from driftwood.plans.tables import baseline_rows, table
-from driftwood.schema import CATEGORICAL, NUMERICAL, TARGET
+from driftwood.schema import CATEGORICAL, FEATURES, KEY, NUMERICAL, TARGET
 from driftwood.sources.storage import job_dir, materialize, write_table
 
 SEED = 42
@@ -73,9 +73,7 @@ def apply_drift_spec(spark: SparkSession, data_dir: str, scenario: str = "severe
     return pt.apply_specs(base, kept, SEED, scenario)
 
 
-SCENARIO_COLUMNS = ["scenario", "id"] + [c for c in ["age", "job", "marital", "education", "default", "balance",
-                                                     "housing", "loan", "contact", "day", "month", "duration",
-                                                     "campaign", "pdays", "previous", "poutcome", "y"]]
+SCENARIO_COLUMNS = ["scenario", KEY, *FEATURES, TARGET]
 
 
 def _scenario_row(df: DataFrame, scenario: str) -> DataFrame:
@@ -107,8 +105,8 @@ def build_scenarios(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
         report += [(name, s.get("spec_id"), "skipped", why) for s, why in skipped]
         valid.append(name)
         tables.append(_scenario_row(pt.apply_specs(base, kept, SEED, name, n=n), name))
-    rows = tables[0]
-    for t in tables[1:]:
+    rows = _scenario_row(base.limit(0), "")
+    for t in tables:
         rows = rows.unionByName(t)
     rep = spark.createDataFrame(report, "scenario string, spec_id bigint, outcome string, reason string")
     return rows, rep, valid, base
@@ -159,3 +157,40 @@ def scenario_drift_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in reports[1:]:
         out_df = out_df.unionByName(r)
     return out_df
+
+
+#: The perturbations that each kind of spec knows.
+DRIFT_TYPES = {
+    "numerical": ["gaussian_noise", "shift_mean", "scale_variance", "outlier_injection"],
+    "categorical": ["category_shift", "new_category"],
+    "concept": ["label_flip", "conditional_shift"],
+}
+
+
+def spec_faults(specs: DataFrame, table: DataFrame) -> DataFrame:
+    """The specs that cannot be applied to ``table``, each with the first reason that holds, and whether its scenario is rejected."""
+    texts = [f.name for f in table.schema.fields if f.dataType.typeName() == "string"]
+    kind, column, drift_type = F.col("kind"), F.col("column_name"), F.col("drift_type")
+    known = F.lit(False)
+    for name, types in DRIFT_TYPES.items():
+        known = known | ((kind == name) & drift_type.isin(types))
+
+    def absent(name: Column) -> Column:
+        return ~F.coalesce(name.isin(table.columns), F.lit(False))
+
+    condition = (drift_type == "conditional_shift") & absent(F.col("params.condition_feature"))
+    missing = absent(column) | ((kind == "concept") & (absent(F.col("target_column")) | condition))
+    wrong = ((kind == "numerical") & column.isin(texts)) | ((kind == "categorical") & ~column.isin(texts))
+    same = Window.partitionBy([c for c in specs.columns if c != "spec_id"]).orderBy("spec_id")
+    reason = (F.when(~F.coalesce(known, F.lit(False)), "unknown drift_type")
+              .when((kind != "concept") & (column == F.col("target_column")), "target").when(missing, "absent column")
+              .when(wrong, "wrong type").when(F.col("repeat") > 1, "repeated"))
+    judged = specs.withColumn("repeat", F.row_number().over(same)).withColumn("reason", reason)
+    rejected = F.coalesce(F.max(F.col("reason") == "unknown drift_type").over(Window.partitionBy("scenario")), F.lit(False))
+    return judged.withColumn("scenario_rejected", rejected).where(F.col("reason").isNotNull()).select(
+        "spec_id", "scenario", "column_name", "drift_type", "reason", "scenario_rejected")
+
+
+def drift_scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which specs of ``drift_specs`` cannot be applied to the labelled clients, and why."""
+    return spec_faults(table(spark, data_dir, "drift_specs"), table(spark, data_dir, "bank_train"))

@@ -71,6 +71,10 @@ def kde_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.kde_by_class(table(spark, data_dir, "bank_train"), NUMERICAL, TARGET, 200)
 
 
+def violin_density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.violin_by_class(table(spark, data_dir, "bank_train"), NUMERICAL, TARGET)
+
+
 def cast_features_string(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.cast_features_string(table(spark, data_dir, "bank_train"), FEATURES)
 

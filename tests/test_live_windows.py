@@ -1,6 +1,7 @@
 """Calibration, validity rules, landing files and daily alerts against direct computations."""
 
 import datetime
+import math
 import random
 
 import pyarrow as pa
@@ -8,11 +9,11 @@ import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
-from driftwood.operators import drift
+from driftwood.operators import drift, profile
 from driftwood.operators.calibrate import isotonic_calibration
 from driftwood.operators.records import current_records, latest_scores
 from driftwood.operators.validity import CLIENT_RULES, with_violations
-from driftwood.plans import alerts, lifecycle, monitoring, profiling, training
+from driftwood.plans import alerts, lifecycle, monitoring, perturbation, profiling, training
 from driftwood.schema import delivery_schema
 from driftwood.sources.keyed import bucket_folders, merge_keyed, read_keyed
 from driftwood.sources.storage import job_dir
@@ -171,3 +172,28 @@ def test_only_what_was_known_at_the_cutoff_is_trained_on(spark):
             frame = frame.withColumn(field.name, F.lit(None).cast(field.dataType))
     found = lifecycle.known_outcomes(frame, int(at.timestamp()) * 1_000_000)
     assert sorted((r.id, r.y) for r in found.collect()) == [(2, 0), (4, 1)]
+
+
+def test_violin_points_and_densities(spark):
+    rows = [(1, float(v)) for v in (1, 2, 4)] + [(0, 5.0), (0, 5.0), (2, None), (None, 9.0)]
+    found = profile.violin_by_class(spark.createDataFrame(rows, "y long, x double"), ["x"], "y", 5).orderBy("y", "point").collect()
+    assert tuple(found[0]) == ("x", 0, 0, 5.0, None) and len(found) == 6
+    h = math.sqrt(7 / 3) * 3 ** -0.2
+    for i, row in enumerate(found[1:]):
+        x = 1 - 2 * h + i * (3 + 4 * h) / 4
+        density = sum(math.exp(-((x - v) / h) ** 2 / 2) for v in (1, 2, 4)) / (3 * h * math.sqrt(2 * math.pi))
+        assert (row.x, row.density) == (pytest.approx(x), pytest.approx(density))
+
+
+def test_scenarios_without_a_rejected_spec_are_written(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    faults = perturbation.drift_scenario_report(spark, folder).collect()
+    assert {r.spec_id: r.reason for r in faults} == {112: "wrong type", 113: "target", 114: "absent column", 115: "unknown drift_type", 117: "repeated"}
+    written = {r.scenario for r in perturbation.make_drift_scenarios(spark, folder).select("scenario").distinct().collect()}
+    names = {r.scenario for r in spark.read.parquet(f"{folder}/drift_specs.parquet").collect()}
+    assert written == names - {r.scenario for r in faults if r.scenario_rejected}
+
+
+def test_monitoring_refuses_unknown_suffixes(spark, data_root):
+    with pytest.raises(ValueError, match="unsupported suffix"):
+        monitoring.drift_monitoring_run(spark, f"{data_root}/sf0.001", baseline_file="bank_train.txt")
