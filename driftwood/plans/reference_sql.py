@@ -886,6 +886,29 @@ JOB_SHIFT_SQL = _other_value_sql("job", "shift:job", 0.1)
 LABEL_FLIP_SQL = _other_value_sql("y", "flip:y", 0.1)
 
 # Query name -> reference SQL.
+_SEGMENT_COLUMNS = ["job", "marital", "education", "default", "housing", "loan", "contact", "day", "month", "poutcome"]
+WEAK_SEGMENTS_SQL = "WITH " + _CURRENT.strip() + ", " + _LATEST.strip() + """, scored AS (
+  SELECT cur.*, coalesce(CAST(l.prediction = cur.y AS INT), 0) AS hit FROM latest l JOIN cur USING (record_id)
+  WHERE l.model_name = 'champion' AND cur.y IS NOT NULL
+), cells AS (
+  """ + "\n  UNION ALL ".join(
+    f"""SELECT record_id, hit, {i} AS pos, '{c}' AS col, coalesce(CAST("{c}" AS VARCHAR), 'missing') AS val FROM scored"""
+    for i, c in enumerate(_SEGMENT_COLUMNS)) + """
+), overall AS (SELECT count(*) AS total, avg(hit) AS acc FROM scored),
+one AS (SELECT col, val, count(*) AS n, avg(hit) AS acc FROM cells GROUP BY ALL),
+two AS (
+  SELECT a.col AS c1, a.val AS v1, b.col AS c2, b.val AS v2, count(*) AS n, avg(a.hit) AS acc
+  FROM cells a JOIN cells b ON a.record_id = b.record_id AND a.pos < b.pos GROUP BY ALL
+), segments AS (
+  SELECT col AS column_1, val AS value_1, NULL AS column_2, NULL AS value_2, n, acc FROM one
+  UNION ALL
+  SELECT c1, v1, c2, v2, two.n, two.acc FROM two JOIN one x ON (x.col, x.val) = (c1, v1) JOIN one z ON (z.col, z.val) = (c2, v2)
+  WHERE two.acc < x.acc - 1e-12 AND two.acc < z.acc - 1e-12
+)
+SELECT column_1, value_1, column_2, value_2, n, segments.acc AS accuracy, overall.acc - segments.acc AS accuracy_gap
+FROM segments, overall WHERE n >= 0.01 * total AND overall.acc - segments.acc > 0.05 + 1e-12
+"""
+
 ORACLE_SQL = {
     "flag_score": MANY_NO_SCORE_SQL,
     "value_distribution": SUBSCRIPTION_RATE_BY_MANY_NO_SQL,
@@ -941,4 +964,5 @@ ORACLE_SQL = {
     "inject_new_category": NEW_EDUCATION_CATEGORY_SQL,
     "shift_categories": JOB_SHIFT_SQL,
     "flip_labels": LABEL_FLIP_SQL,
+    "find_weak_segments": WEAK_SEGMENTS_SQL,
 }

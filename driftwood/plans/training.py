@@ -154,6 +154,21 @@ def target_statistics_of(train: DataFrame, features: list[str], fold: str | None
     return md.target_statistics(train, features, TARGET, fold)
 
 
+def encode_training_rows(spark: SparkSession, rows: DataFrame, features: list[str], work: str,
+                         numeric: list[str] | None = None) -> tuple[DataFrame, DataFrame, float]:
+    """``(encoded rows, target statistics, share of label 1)``: each row is encoded from the half of the rows that it isn't in.
+
+    The encoded features end in ``__enc``; those named in ``numeric`` stay numbers.
+    """
+    rows = materialize(spark, stratified_kfold(rows, TARGET, KEY, 2, FOLD_SEED), f"{work}/fit_rows")
+    categories = [f for f in features if f not in (numeric or [])]
+    stats = materialize(spark, md.target_statistics(rows, categories, TARGET, "fold"), f"{work}/oof_stats")
+    prior = float(rows.agg(F.avg(TARGET)).first()[0])
+    encoded = md.encode(rows, stats, features, prior, fold="fold", suffix="__enc", numeric=numeric)
+    encoded = encoded.select(KEY, TARGET, *[f + "__enc" for f in features])
+    return materialize(spark, encoded, f"{work}/encoded_fit"), stats, prior
+
+
 def train_model(spark: SparkSession, train_rows: DataFrame, model_path: str, features: list[str] | None = None,
                 seed: int = SEED, eval_share: float = 0.2, work: str | None = None, numeric: list[str] | None = None) -> dict:
     """Fit the classifier on a training split and save it with its best prefix.
@@ -164,27 +179,21 @@ def train_model(spark: SparkSession, train_rows: DataFrame, model_path: str, fea
     Returns the summary row as a dict.
     """
     features = features or MODEL_FEATURES
-    encoded = [f for f in features if f not in (numeric or [])]
     work = work or model_path + "_work"
     if eval_share:
         held = stratified_split(train_rows, TARGET, KEY, eval_share, seed + 1)
         train_rows, eval_rows = (held.where(F.col("split") == s).drop("split") for s in ("train", "test"))
     else:
         eval_rows = train_rows
-    fit_rows = stratified_kfold(train_rows, TARGET, KEY, 2, FOLD_SEED)
-    fit_rows = materialize(spark, fit_rows, f"{work}/fit_rows")
     eval_rows = materialize(spark, eval_rows, f"{work}/eval_rows")
-    oof_stats = materialize(spark, md.target_statistics(fit_rows, encoded, TARGET, "fold"), f"{work}/oof_stats")
-    prior = float(fit_rows.agg(F.avg(TARGET)).first()[0])
+    enc_fit, oof_stats, prior = encode_training_rows(spark, train_rows, features, work, numeric)
     sizes = md.vocabulary_sizes(oof_stats)
     enc_cols = [f + "__enc" for f in features]
-    enc_fit = md.encode(fit_rows, oof_stats, features, prior, fold="fold", suffix="__enc", numeric=numeric)
-    enc_fit = materialize(spark, enc_fit.select(KEY, TARGET, *enc_cols), f"{work}/encoded_fit")
     model = md.fit_classifier(enc_fit, enc_cols, TARGET, seed)
     full_stats = oof_stats.drop("own")
     enc_eval = md.encode(eval_rows, full_stats, features, prior, suffix="__enc", numeric=numeric)
     best, curve = md.best_prefix(model, enc_eval.select(KEY, TARGET, *enc_cols), enc_cols, TARGET, KEY)
-    n_fit, n_eval = fit_rows.count(), eval_rows.count()
+    n_fit, n_eval = enc_fit.count(), eval_rows.count()
     meta = {"features": features, "numeric": numeric or [], "best_trees": best, "trees_fitted": len(model.trees), "prior": prior,
             "vocabulary": sizes, "eval_auc_per_prefix": curve, "n_train_rows": n_fit, "n_eval_rows": n_eval}
     md.save_model(spark, model_path, model, full_stats, meta)
