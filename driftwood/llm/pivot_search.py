@@ -80,9 +80,13 @@ def search_block(pivots: Pivots, ids: np.ndarray, points: np.ndarray, table: np.
                  to_pivots: np.ndarray, k: int, least: int | None) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` best rows of a block for one query, and their scores; none below ``least``.
 
+    ``points`` come from ``exact_numbers``; ``table`` has a row per pivot with the distances of all points.
     Rows are compared in the order of their bounds, until the next bound is below the k-th best score.
     """
-    bound = pivots.most(float(query.astype(float) @ query.astype(float)), np.abs(table - to_pivots).max(axis=1))
+    gap = np.zeros(len(points))
+    for own, asked in zip(table, to_pivots):
+        np.maximum(gap, np.abs(own - asked), out=gap)
+    bound = pivots.most(float(query.astype(float) @ query.astype(float)), gap)
     bound[ids == query_id] = -np.inf
     waiting = np.flatnonzero(bound >= (least if least is not None else np.finfo(float).min))
     best, scores, step = np.empty(0, np.int64), np.empty(0, np.int64), 256
@@ -92,7 +96,7 @@ def search_block(pivots: Pivots, ids: np.ndarray, points: np.ndarray, table: np.
             now, waiting = waiting[part[:step]], waiting[part[step:]]
         else:
             now, waiting = waiting, waiting[:0]
-        best, scores = np.append(best, now), np.append(scores, _products(points[now], query, pivots.longest))
+        best, scores = np.append(best, now), np.append(scores, _products(points, now, query))
         order = np.lexsort((ids[best], -scores))[:k]
         best, scores = best[order], scores[order]
         if len(best) == k:
@@ -101,11 +105,16 @@ def search_block(pivots: Pivots, ids: np.ndarray, points: np.ndarray, table: np.
     return best, scores
 
 
-def _products(points: np.ndarray, query: np.ndarray, longest: float) -> np.ndarray:
-    """Inner products of whole numbers: as doubles while these are exact, which is much faster."""
-    if longest ** 2 < 2 ** 52:
-        return np.rint(points.astype(float) @ query.astype(float)).astype(np.int64)
-    return points.astype(np.int64) @ query.astype(np.int64)
+def exact_numbers(points: np.ndarray, longest: float) -> np.ndarray:
+    """Whole numbers in the fastest type in which inner products of vectors up to ``longest`` are exact."""
+    return points.astype(np.float32 if longest ** 2 < 2 ** 23 else np.float64 if longest ** 2 < 2 ** 52 else np.int64)
+
+
+def _products(points: np.ndarray, chosen: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of the ``chosen`` points; those of all points take less time than copying most of them."""
+    query = query.astype(points.dtype)
+    found = (points @ query)[chosen] if 2 * len(chosen) > len(points) else points[chosen] @ query
+    return found.astype(np.int64)
 
 
 def exact_neighbours(table: DataFrame, queries: Column, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 20,
@@ -173,6 +182,7 @@ def exact_neighbours(table: DataFrame, queries: Column, id_col: str = "vec_id",
         found = {"query_id": [], "vec_id": [], "score": []}
         if len(rows) and len(visitors):
             ids, points, distances = rows.column("id").to_numpy(), matrix(rows.column("vector")), matrix(rows.column("far"))
+            points, distances = exact_numbers(points, pivots.longest), np.ascontiguousarray(distances.T)
             asking, far, least = matrix(visitors.column("vector")), matrix(visitors.column("far")), visitors.column("least").to_pylist()
             for i, query_id in enumerate(visitors.column("id").to_pylist()):
                 best, scores = search_block(pivots, ids, points, distances, query_id, asking[i], far[i], k, least[i])
