@@ -1,8 +1,8 @@
 """Text quality without hand-made labels: heuristic labellers, weighed against each other, teach a scorer.
 
 Each labeller votes good, bad or nothing on a text. Expectation-maximisation estimates from their
-agreement how often each is right, which gives every sampled text a probability of being good. A linear
-model over hashed word shapes learns these probabilities and then scores all texts.
+agreement on all texts how often each is right, which gives every text a probability of being good. A linear
+model over hashed word shapes learns these probabilities from a sample and then scores all texts.
 """
 
 from __future__ import annotations
@@ -84,8 +84,9 @@ def votes(statistics: np.ndarray) -> np.ndarray:
     return np.column_stack(columns)
 
 
-def agreed_labels(cast: np.ndarray, good_share: float = 0.8, steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
-    """Probability that each text is good, and each labeller's vote chances on bad and good texts.
+def agreed_labels(cast: np.ndarray, texts: np.ndarray, good_share: float = 0.8, steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Probability that a text is good for each combination of votes, which ``texts`` many texts got, and each labeller's
+    vote chances on bad and good texts.
 
     Expectation-maximisation for labellers that err independently given the truth. It starts from
     the belief that any bad vote is usually right, which fixes which of the two classes is the good one.
@@ -93,14 +94,14 @@ def agreed_labels(cast: np.ndarray, good_share: float = 0.8, steps: int = 200) -
     good = np.where((cast < 0).any(axis=1), 0.1, 0.95)
     one_hot = np.stack([(cast == v) for v in (-1, 0, 1)], axis=2).astype(float)
     for _ in range(steps):
-        weight = np.stack([1 - good, good])
+        weight = np.stack([1 - good, good]) * texts
         chance = np.einsum("cn,nlv->lcv", weight, one_hot) + np.array([[2.0, 1.0, 0.5], [0.5, 1.0, 2.0]])
         chance /= chance.sum(axis=2, keepdims=True)
         score = np.einsum("nlv,lcv->nc", one_hot, np.log(chance)) + np.log([1 - good_share, good_share])
         new = sigmoid(score[:, 1] - score[:, 0])
         if np.abs(new - good).max() < 1e-6:
             break
-        good, good_share = new, float(np.clip(new.mean(), 0.01, 0.99))
+        good, good_share = new, float(np.clip(np.average(new, weights=texts), 0.01, 0.99))
     return good, chance
 
 
@@ -126,9 +127,45 @@ def shape_features(counts: np.ndarray, lengths: np.ndarray, usual: np.ndarray) -
     return np.sqrt((counts + PADDING * usual) / (lengths + PADDING)[:, None])
 
 
+def _combination(cast: np.ndarray) -> np.ndarray:
+    """A number for each combination of votes."""
+    return (cast + 1) @ 3 ** np.arange(cast.shape[1])
+
+
+def vote_totals(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each combination of votes among all ``texts`` with words, the number of texts, and the sum of their shares of word shapes.
+
+    There are at most 3 ** 8 combinations of the eight labellers' votes, however many texts there are.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in bounded_slices(batches, "text"):
+            words = split_words(batch.column("text"), lower=False)
+            some = words.lengths > 0
+            shares = shape_counts(words, buckets)[some] / words.lengths[some, None]
+            found, at = np.unique(_combination(votes(text_statistics(words)))[some], return_inverse=True)
+            for i, number in enumerate(found.tolist()):
+                own = shares[at == i]
+                totals[number] = totals.get(number, 0) + np.append(own.sum(axis=0), len(own))
+        if totals:
+            numbers, sums = np.array(list(totals)), np.stack(list(totals.values()))
+            row, column = np.nonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(numbers[row]), pa.array(column), pa.array(sums[row, column])], ["votes", "part", "total"])
+
+    parts = texts.mapInArrow(add_up, "votes long, part long, total double")
+    rows = parts.groupBy("votes", "part").agg(F.sum("total").alias("total")).toPandas()
+    numbers, at = np.unique(rows["votes"].to_numpy(np.int64), return_inverse=True)
+    sums = np.zeros((len(numbers), buckets + 1))
+    sums[at, rows["part"].to_numpy(np.int64)] = rows["total"]
+    cast = numbers[:, None] // 3 ** np.arange(len(HIGH_IS_BAD) + len(LOW_IS_BAD)) % 3 - 1
+    return cast, sums[:, -1], sums[:, :-1]
+
+
 def fit_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_docs: int = 10_000,
                 buckets: int = 256) -> QualityModel:
-    """Learn from all texts, or from about ``max_docs`` of them, chosen by a hash of the id.
+    """Weigh the labellers and find the usual word shapes on all texts; fit the linear scorer on all of them, or on about
+    ``max_docs``, chosen by a hash of the id.
 
     Without any text that has words, the model calls every text good.
     """
@@ -139,16 +176,18 @@ def fit_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for batch in bounded_slices(batches, "text"):
             words = split_words(batch.column("text"), lower=False)
             flat = [pa.array(list(x), pa.list_(t)) for x, t in (
-                (votes(text_statistics(words)), pa.int64()), (shape_counts(words, buckets), pa.float32()))]
+                (votes(text_statistics(words)), pa.int8()), (shape_counts(words, buckets), pa.float32()))]
             yield pa.RecordBatch.from_arrays([pa.array(words.lengths), *flat], ["n", "votes", "shapes"])
 
-    texts = docs.where(chosen).select(F.col(text_col).cast("string").alias("text"))
-    rows = texts.mapInArrow(describe, "n long, votes array<long>, shapes array<float>").where("n > 0").toPandas()
+    text = F.col(text_col).cast("string").alias("text")
+    cast, texts, shares = vote_totals(docs.select(text), buckets)
+    rows = docs.where(chosen).select(text).mapInArrow(describe, "n long, votes array<byte>, shapes array<float>").where("n > 0").toPandas()
     if not len(rows):
         return QualityModel(np.append(np.zeros(buckets), 10.0), np.zeros(buckets))
-    good, accuracy = agreed_labels(np.stack(rows.votes.to_numpy()))
+    likely, accuracy = agreed_labels(cast, texts)
+    usual = likely @ shares / (likely @ texts)
+    good = likely[np.searchsorted(_combination(cast), _combination(np.stack(rows.votes.to_numpy()).astype(np.int64)))]
     counts, lengths = np.stack(rows.shapes.to_numpy()), rows.n.to_numpy()
-    usual = good @ (counts / lengths[:, None]) / good.sum()
     return QualityModel(fit_logistic(shape_features(counts, lengths, usual), good), usual, accuracy)
 
 
