@@ -50,7 +50,20 @@ NOTICES = {
 ORDINARY = ["The driver lost his license.", "A license is required to fish here.", "The general public was invited.", "He reserved all rights to the table.",
             "The new version was released under pressure.", "Read the license before you sign.", "The apache tribe lived here.", "She studied at MIT.",
             "Copyright is a difficult subject.", "Permission was granted by the city.", "The terms of the contract are public."]
-UNKNOWN = "unknown"
+#: Notices of licences that no family above covers; they teach the classifier what such notices have in common.
+UNLISTED = [f"{how} the {name}." for how in ("Licensed under", "Released under", "Distributed under", "This program is made available under the terms of")
+            for name in ("Boost Software License, Version 1.0", "Eclipse Public License v1.0", "Artistic License 2.0", "zlib license",
+                         "Open Software License", "Academic Free License")]
+UNLISTED += ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+             "SPDX-License-Identifier: EPL-2.0"]
+#: Word runs that tell such a notice, all those of one list together.
+UNLISTED_RUNS = [["licensed under the", "license"], ["released under the", "license"], ["distributed under the", "license"],
+                 ["made available under", "license"], ["permission to use", "hereby granted"], ["public license"], ["spdx-license-identifier"]]
+#: Classes besides the families: a licence that is none of them, and text that states no licence.
+UNKNOWN, TEXT = "unknown", "ordinary text"
+#: Share of lines that state no licence. Of those with typical word runs, half do.
+ORDINARY_SHARE = 0.99
+ORDINARY_ODDS = math.log(ORDINARY_SHARE / (1 - ORDINARY_SHARE))
 #: A line without letters and digits, such as a blank one or a lone comment mark.
 PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*(?:\n|$)"
 #: Words of notices that say little by themselves; an n-gram counts only if it has another word.
@@ -92,18 +105,22 @@ def _share(known: Column, grams: str) -> Column:
     return F.size(F.array_intersect(known, F.col(grams))) / F.size(known)
 
 
-def _match() -> Column:
+def _match(known: str | Column = "known") -> Column:
     """The largest share of a known notice's n-grams among a row's own."""
-    return F.array_max(F.transform("known", lambda k: _share(k, "grams")))
+    return F.array_max(F.transform(known, lambda k: _share(k, "grams")))
 
 
-def _wrapped_match(least: float) -> Column:
+def _wrapped_match(least: float, known: str | Column = "known") -> Column:
     """The same for a run of lines, from notices that begin in its first line; 0 if this or the next line holds one alone."""
-    alone = F.exists("known", lambda k: (_share(k, "first") >= least) | (_share(k, "second") >= least))
-    begun = F.transform("known", lambda k: F.when(_share(k, "rest") < _share(k, "grams"), _share(k, "grams")).otherwise(0.0))
+    alone = F.exists(known, lambda k: (_share(k, "first") >= least) | (_share(k, "second") >= least))
+    begun = F.transform(known, lambda k: F.when(_share(k, "rest") < _share(k, "grams"), _share(k, "grams")).otherwise(0.0))
     return F.when(alone, 0.0).otherwise(F.array_max(begun))
 
 
+def _unlisted_runs() -> Column:
+    return F.array(*[F.array(*map(F.lit, runs)) for runs in UNLISTED_RUNS])
+
+
 def _lines(text: Column, pattern: str, reach: int) -> Column:
     """The lines that match ``pattern``, each with up to ``reach`` lines that follow it in its paragraph (``after``)."""
 
@@ -120,24 +137,25 @@ def _lines(text: Column, pattern: str, reach: int) -> Column:
     return F.filter(F.flatten(found), lambda e: e.isNotNull())
 
 
-def fit_notices(lines: DataFrame, max_lines: int = 1_000, ordinary_share: float = 0.99) -> tuple[list[dict], dict[str, float]]:
+def fit_notices(lines: DataFrame, max_lines: int = 1_000) -> tuple[list[dict], dict[str, float]]:
     """Weights per n-gram and family, and the families' intercepts, learned with about ``max_lines`` of ``lines`` as ordinary text.
 
-    ``lines`` has each ``line`` with its ``paragraph``. In training, notices weigh as much as ordinary lines; then the intercept of ``UNKNOWN`` is raised so that
-    probabilities hold where ordinary lines make up ``ordinary_share`` of all.
+    ``lines`` has each ``line`` with its ``paragraph``. In training, notices weigh as much as ordinary lines; then the intercept of ``TEXT`` is raised so that
+    probabilities hold where ordinary lines make up ``ORDINARY_SHARE`` of all.
     """
     spark = lines.sparkSession
-    known = [{"family": f, "line": t} for f, texts in NOTICES.items() for t in texts] + [{"family": UNKNOWN, "line": t} for t in ORDINARY]
+    known = [{"family": f, "line": t} for f, texts in NOTICES.items() for t in texts] + [
+        {"family": f, "line": t} for f, texts in ((UNKNOWN, UNLISTED), (TEXT, ORDINARY)) for t in texts]
     examples = _rows(spark, known, "family:string,line:string")
     notices = F.broadcast(_known_grams(spark).agg(F.flatten(F.collect_list("known")).alias("known")))
-    corpus = lines.groupBy("line").agg(F.min("paragraph").alias("paragraph")).orderBy(F.xxhash64("line"), "line").limit(max_lines).select(
-        F.lit(UNKNOWN).alias("family"), "line", ngrams_of(words_of(F.col("paragraph"))).alias("grams"))
+    corpus = lines.groupBy("line").agg(F.min("paragraph").alias("paragraph")).orderBy(F.xxhash64("line"), "line").limit(max_lines).repartition(64, "line").select(
+        F.lit(TEXT).alias("family"), "line", ngrams_of(words_of(F.col("paragraph"))).alias("grams"))
     # Lines of a paragraph that repeats a known notice are not ordinary: they may be pieces of it.
-    corpus = corpus.join(notices, F.lit(True)).where(_match() < 0.5).select("family", "line")
-    families = [UNKNOWN, *NOTICES]
+    corpus = corpus.join(notices, F.lit(True)).where((_match() < 0.5) & (_match(_unlisted_runs()) < 1)).select("family", "line")
+    families = [TEXT, UNKNOWN, *NOTICES]
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     grams = examples.unionByName(corpus).select(number.cast("double").alias("label"), ngrams_of(words_of(F.col("line"))).alias("grams"))
-    grams = grams.coalesce(1).checkpoint()
+    grams = grams.checkpoint().coalesce(1)
     counter = CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(
         examples.select(ngrams_of(words_of(F.col("line"))).alias("grams")))
     ordinary = grams.agg(F.avg((F.col("label") == 0).cast("double"))).first()[0]
@@ -146,17 +164,23 @@ def fit_notices(lines: DataFrame, max_lines: int = 1_000, ordinary_share: float
     table = fitted.coefficientMatrix.toArray()
     weights = [{"gram": g, "weights": [float(x) for x in table[:, i]]} for i, g in enumerate(counter.vocabulary)]
     intercepts = {f: float(b) for f, b in zip(families, fitted.interceptVector.toArray())}
-    intercepts[UNKNOWN] += math.log(ordinary_share / (1 - ordinary_share))
+    intercepts[TEXT] += ORDINARY_ODDS
     return weights, intercepts
 
 
-def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_match: float = 0.6) -> DataFrame:
+def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_match: float = 0.6,
+                  ordinary_docs: int = 2_000) -> DataFrame:
     """One row per licence notice: ``doc_id``, ``line`` (from 0), ``family``, ``probability``, ``match`` and the ``notice``.
 
     A line counts when some family is likelier than ordinary text and the line holds at least the share
     ``least_match`` of the n-grams of a known notice of that family. So does a run of lines of one paragraph
     that holds a notice none of them holds alone; ``line`` is its first line with a telling word, and
-    ``notice`` goes on to the end of the run, which may lie behind that of the notice. Null and empty texts have no
+    ``notice`` goes on to the end of the run, which may lie behind that of the notice.
+
+    A notice of a licence that is none of the known families has the family ``UNKNOWN``; its ``match`` is 1. It is told by
+    typical word runs, unless a known notice stands within a few lines of it.
+
+    The classifier learns ordinary text from about ``ordinary_docs`` documents, chosen by a hash over the whole table. Null and empty texts have no
     notices. Rows that repeat an id are scanned each on its own; further columns are ignored.
     """
     spark = docs.sparkSession
@@ -166,7 +190,9 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     lines = texts.select("doc_id", F.monotonically_increasing_id().alias("of"), _lines(F.col("text"), pattern, reach).alias("lines"))
     lines = lines.select("doc_id", "of", F.inline("lines"))
-    sample = texts.where("text is not null").limit(2_000).select(F.explode(F.split("text", PARAGRAPH_END)).alias("paragraph"))
+    share = min(1.0, ordinary_docs / max(docs.count(), 1))
+    chosen = F.pmod(F.xxhash64(F.lit("ordinary"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    sample = texts.where(chosen & F.col("text").isNotNull()).select(F.explode(F.split("text", PARAGRAPH_END)).alias("paragraph"))
     sample = sample.select("paragraph", F.explode(F.split("paragraph", "\n")).alias("line"))
     weights, intercepts = fit_notices(sample)
     families = list(intercepts)
@@ -184,13 +210,24 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     hits = rows.select("row", F.explode("grams").alias("gram")).join(table, "gram")
     logits = [(F.sum(F.col("weights")[i]) + F.lit(intercepts[f])).alias(f"f{i}") for i, f in enumerate(families)]
     scored = hits.groupBy("row").agg(*logits)
-    top = F.greatest(*[F.col(f"f{i}") for i in range(len(families))])
-    total = sum((F.exp(F.col(f"f{i}") - top) for i in range(len(families))), F.lit(0.0))
-    best = F.array_position(F.array(*[F.col(f"f{i}") for i in range(len(families))]), top).cast("int")
-    scored = scored.select("row", F.element_at(F.array(*map(F.lit, families)), best).alias("family"), (1 / total).alias("probability"))
-    found = rows.join(scored.where(F.col("family") != UNKNOWN), "row")
+    score = {f: F.col(f"f{i}") for i, f in enumerate(families)}
+    text = score.pop(TEXT)
+    top = F.greatest(*score.values())
+    best = F.element_at(F.array(*map(F.lit, score)), F.array_position(F.array(*score.values()), top).cast("int"))
+    others = sum((F.exp(x - top) for x in score.values()), F.lit(0.0))
+    scored = scored.select("row", best.alias("family"), (top > text).alias("likely"), (1 / (others + F.exp(text - top))).alias("probability"),
+                           (others / (others + F.exp(text - ORDINARY_ODDS - top))).alias("any_notice"))
+    found = rows.join(scored.where(F.col("likely") | (F.col("any_notice") >= 0.5)), "row")
     match = F.when(F.col("wrapped"), _wrapped_match(least_match)).otherwise(_match())
-    found = found.join(F.broadcast(_known_grams(spark)), "family").withColumn("match", match).where(F.col("match") >= least_match)
+    found = found.join(F.broadcast(_known_grams(spark)), "family", "left").withColumn("match", match)
+    listed = F.coalesce(F.col("likely") & (F.col("match") >= least_match), F.lit(False))
+    runs = F.when(F.col("wrapped"), _wrapped_match(1, _unlisted_runs())).otherwise(_match(_unlisted_runs()))
+    found = found.withColumn("listed", listed).withColumn("match", F.when(listed, F.col("match")).otherwise(runs)).where(
+        F.col("listed") | ((F.col("match") >= 1) & (F.col("any_notice") >= 0.5)))
+    near = Window.partitionBy("of").orderBy("line").rangeBetween(-reach, reach)
+    found = found.withColumn("beside", F.max("listed").over(near)).where(F.col("listed") | ~F.col("beside"))
+    found = found.withColumn("family", F.when(F.col("listed"), F.col("family")).otherwise(UNKNOWN))
+    found = found.withColumn("probability", F.when(F.col("listed"), F.col("probability")).otherwise(F.col("any_notice")))
     # Runs that begin further down in the same notice hold less of it.
     before = Window.partitionBy("of", "family", "wrapped").orderBy("line")
     again = F.col("wrapped") & (F.lag("line").over(before) == F.col("line") - 1) & (F.lag("match").over(before) > F.col("match"))

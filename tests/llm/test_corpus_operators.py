@@ -7,12 +7,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from driftwood.llm import bpe, interpolation, jobs, licenses, lines, minhash, packing, posting_lists, quality, sign_hashing, toxicity
 from driftwood.llm.components import connected_components
+from driftwood.llm.tokens import split_words
 
 SCHEMA = "doc_id long, text string, source string, component_id string, score string, line string"
 WORDS = [a + b + c for a in "bdfgkl" for b in "aeiou" for c in ("n", "r", "st", "m")]
@@ -244,6 +246,28 @@ def test_wrapped_license_headers_are_found_once(spark):
     assert found == [(0, 1, "GPL"), (1, 2, "BSD"), (2, 0, "MPL-2.0"), (3, 0, "MIT"), (3, 1, "Apache-2.0")]
 
 
+def test_notices_of_other_licenses_are_reported_as_unknown(spark):
+    notices = ["Licensed under the Zope Public License, Version 2.1.", "Distributed under the Boost Software License, Version 1.0.",
+               "This program and the accompanying materials\nare made available under the terms of the\nEclipse Public License v1.0.",
+               "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"]
+    plain = ["The shop was licensed under the old law.", "He was given permission to use the road.", None, ""]
+    rows = spark.createDataFrame(list(enumerate(notices + plain)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.family) for r in licenses.find_licenses(rows).collect())
+    assert found == [(i, licenses.UNKNOWN) for i in range(len(notices))]
+
+
+def test_labellers_are_weighed_on_all_texts(spark):
+    texts = [*_texts(60), "WOW WOW !!! ||| ### WOW", "12 34 56 78", "", None] * 3
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    cast, counts, shares = quality.vote_totals(rows, 64)
+    words = split_words(pa.array(texts), lower=False)
+    some = words.lengths > 0
+    expected = Counter(map(tuple, quality.votes(quality.text_statistics(words))[some].tolist()))
+    assert dict(zip(map(tuple, cast.tolist()), counts.tolist())) == expected
+    direct = (quality.shape_counts(words, 64)[some] / words.lengths[some, None]).sum(axis=0)
+    np.testing.assert_allclose(shares.sum(axis=0), direct)
+
+
 def _vectors(spark):
     rng = np.random.default_rng(1)
     points = rng.standard_normal((600, 16))
