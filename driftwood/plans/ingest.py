@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.operators.vocabulary import misspelt_values, standardise
 from driftwood.plans import training as tr
 from driftwood.plans.tables import table
 from driftwood.schema import FEATURES, KEY, TARGET, client_schema
@@ -129,3 +130,11 @@ def current_model(spark: SparkSession, out: str) -> str | None:
         return None
     row = spark.read.parquet(f"{out}/registry").orderBy(F.col("promoted_at").desc()).first()
     return row["model"] if row else None
+
+
+def standardise_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the client and contact tables with misspelt categories put right, and list every value that was not standard."""
+    tables = {name: table(spark, data_dir, name) for name in ("bank_train", "bank_test", "monitoring_batches")}
+    for name, rows in tables.items():
+        write_table(standardise(rows), job_dir(spark, data_dir, "standard_values", f"{name}.parquet"))
+    return misspelt_values(list(tables.values()))

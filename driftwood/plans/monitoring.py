@@ -11,9 +11,10 @@ from driftwood.operators import drift as dr
 from driftwood.operators.baseline import drift_against, index_baseline
 from driftwood.operators.drift import _total
 from driftwood.operators.features import align_columns, select_by_role
+from driftwood.operators.onset import drift_onset
 from driftwood.operators.records import current_records
 from driftwood.plans.tables import current_table, table, utc_day
-from driftwood.schema import CATEGORICAL, FEATURES, NUMERICAL, TARGET, client_schema
+from driftwood.schema import CATEGORICAL, FEATURES, NUMERICAL, STRING_CATEGORICAL, TARGET, client_schema
 from driftwood.sources.contents import file_value_counts
 from driftwood.sources.files import infer_integer_columns, read_by_suffix
 from driftwood.sources.storage import job_dir, materialize, write_table
@@ -269,3 +270,9 @@ def landing_file_drift(spark: SparkSession, data_dir: str, folder: str = "/data/
         "path", "n_rows", compared.alias("n_compared"), F.try_divide(F.size(found).cast("double"), compared).alias("share_drifted"),
         F.array_remove(found, TARGET).alias("drifted_features"),
         F.when(F.array_contains("columns", TARGET), F.array_contains(found, TARGET)).alias("target_drifted"), "error")
+
+
+def drift_onset_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each column of the contacts began to differ most from before."""
+    categorical = [*(c for c in STRING_CATEGORICAL if c != "month"), TARGET]  # the month only dates the contact
+    return drift_onset(current_table(spark, data_dir), NUMERICAL, categorical, job_dir(spark, data_dir, "drift_onset"))
