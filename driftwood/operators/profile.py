@@ -236,21 +236,23 @@ def violin_by_class(df: DataFrame, features: list[str], cls: str, points: int =
 
 
 def _partition_candidates(k: int):
-    """Per partition: exact value counts, keeping values above ``rows/(k+1)`` of the partition."""
+    """Per partition: at most ``k`` values with counts that are too small by ``rows/(k+1)`` at most.
+
+    Whenever more than ``k`` values are held, all lose the count of the ``k+1``-th. Each time that takes as much from ``k+1``
+    values or more, so it cannot add up to more than ``rows/(k+1)``, and a batch costs the same however many came before it.
+    """
     import pandas as pd
 
     def run(batches):
         counts = None
-        rows = 0
         for pdf in batches:
-            rows += len(pdf)
             vc = pdf["v"].value_counts(dropna=False)
             counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or rows == 0:
-            return
-        keep = counts[counts > rows / (k + 1)]
-        yield pd.DataFrame({"v": keep.index.astype(object), "c": keep.to_numpy().astype("int64"),
-                            "rows": rows})
+            if len(counts) > k:
+                counts = counts - counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > 0]
+        if counts is not None and len(counts):
+            yield pd.DataFrame({"v": counts.index.astype(object), "c": counts.to_numpy().astype("int64")})
 
     return run
 
@@ -258,13 +260,13 @@ def _partition_candidates(k: int):
 def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 1000) -> DataFrame:
     """Values of ``column`` (as text) holding more than ``share`` of the rows, with exact counts.
 
-    Pass one keeps, per partition, only values above ``1/(k+1)`` of that partition; summed over
+    Pass one keeps, per partition, at most ``k`` values with their least counts; summed over
     partitions this undercounts any value by at most ``rows/(k+1)``, so every value above ``share``
     survives as a candidate among a bounded set. Pass two counts the candidates exactly against a
     broadcast of that bounded set. No shuffle ever carries the full set of distinct values.
     """
     v = df.select(F.col(column).cast("string").alias("v"))
-    cand = v.mapInPandas(_partition_candidates(k), "v string, c long, rows long")
+    cand = v.mapInPandas(_partition_candidates(k), "v string, c long")
     est = cand.groupBy("v").agg(F.sum("c").alias("c"))
     total = v.count()
     slack = total / (k + 1)

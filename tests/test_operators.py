@@ -1,8 +1,10 @@
 """Hand-computed cases and laws of the operators, on small tables built here."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -242,3 +244,15 @@ def test_heavy_hitters_match_exact_counts(spark):
         counts[v] = counts.get(v, 0) + 1
     want = {v: c for v, c in counts.items() if c > 0.01 * len(vals)}
     assert got == want
+
+
+def test_heavy_hitters_hold_few_counts_however_many_values_there_are():
+    held = prof._partition_candidates(20)
+    hot = ["hot"] * 100
+    batches = (pd.DataFrame({"v": hot + [f"{batch}-{i}" for i in range(900)]}) for batch in range(300))
+    tracemalloc.start()
+    found = pd.concat(held(batches)).set_index("v")["c"]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 300 * 100 - 300 * 1000 / 21 <= found["hot"] <= 300 * 100
+    assert len(found) <= 20 and most < 3_000_000
