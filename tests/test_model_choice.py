@@ -4,11 +4,12 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftwood.operators import evaluate as ev
 from driftwood.operators.segments import weak_segments
 from driftwood.plans import explanation, training, tuning
-from driftwood.schema import KEY, TARGET
+from driftwood.schema import FEATURES, KEY, NUMERICAL, TARGET
 
 
 @pytest.fixture(scope="module")
@@ -16,6 +17,24 @@ def train_rows(spark, data_root):
     return training.ensure_splits(spark, f"{data_root}/sf0.001").where("split = 'train'").drop("split")
 
 
+def test_splits_are_read_without_a_join_and_set_bad_rows_aside(spark, tmp_path):
+    features = [T.StructField(f, T.LongType() if f in NUMERICAL else T.StringType()) for f in FEATURES]
+    schema = T.StructType([T.StructField(KEY, T.LongType()), *features, T.StructField(TARGET, T.LongType())])
+
+    def client(key, label, age=30):
+        return (key, *[(age if f == "age" else 1) if f in NUMERICAL else "no" for f in FEATURES], label)
+
+    good = [client(i, i % 2) for i in range(20)]
+    bad = [client(50, 0), client(50, 1), client(51, None), client(None, 1), client(None, 0)]
+    # An id that has one labelled row is kept, and so is one whose rows are verbatim copies.
+    rows = good + bad + [client(3, None), client(4, 0)]
+    kept, aside = training.prepare_splits(spark.createDataFrame(rows, schema), f"{tmp_path}/splits")
+    assert sorted(r[KEY] for r in kept.collect()) == list(range(20))
+    assert sorted(map(str, aside.select(KEY, TARGET).collect())) == sorted(
+        f"Row(id={k}, y={y})" for k, y in [(50, 0), (50, 1), (51, None), (None, 1), (None, 0), (3, None)])
+    assert "Join" not in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_shared_fit_scores_like_a_model_of_its_own(spark, train_rows, tmp_path):
     found = tuning.fold_aucs(spark, train_rows, f"{tmp_path}/shared", depths=(6,), trees=(5, 7), k=2).collect()
     assert {(r["trees"], r["fold"]) for r in found} == {(5, 0), (5, 1), (7, 0), (7, 1)}
