@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwood.operators import evaluate as ev
+from driftwood.operators import model as md
 from driftwood.operators.segments import weak_segments
 from driftwood.plans import explanation, training, tuning
 from driftwood.schema import FEATURES, KEY, NUMERICAL, TARGET
@@ -35,6 +36,20 @@ def test_splits_are_read_without_a_join_and_set_bad_rows_aside(spark, tmp_path):
     assert "Join" not in kept._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_encoding_by_few_values_leaves_rows_in_place(spark):
+    rows = spark.createDataFrame([(i, "a" if i % 3 else None, i % 2) for i in range(12)], "id long, c string, y int")
+    stats = md.target_statistics(rows, ["c"], "y")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        encoded = md.encode(rows, stats, ["c"], 0.5, suffix="_rate")
+        plan = encoded._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {r["c"]: r["c_rate"] for r in encoded.collect()} == {"a": 4.5 / 9, None: 2.5 / 5}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_a_shared_fit_scores_like_a_model_of_its_own(spark, train_rows, tmp_path):
     found = tuning.fold_aucs(spark, train_rows, f"{tmp_path}/shared", depths=(6,), trees=(5, 7), k=2).collect()
     assert {(r["trees"], r["fold"]) for r in found} == {(5, 0), (5, 1), (7, 0), (7, 1)}
