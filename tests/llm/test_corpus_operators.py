@@ -292,6 +292,19 @@ def test_nearest_neighbours_reach_their_recall(spark):
     assert len(found) == 30 and hit / 300 >= 0.9
 
 
+def test_tasks_of_a_search_stay_small_as_the_table_grows(spark):
+    for vectors in (1_000, 50_000_000, 10_000_000_000):
+        lists = min(8192, vectors // 8)
+        together, parts = posting_lists.tasks_of_lists(4 * vectors, lists, 64, 400_000)
+        assert together == 1 or parts == 1
+        assert together * 4 * vectors / lists / parts <= 400_000
+    _, frame = _vectors(spark)
+    whole, small = (sorted(map(tuple, posting_lists.nearest_neighbours(
+        frame.withColumn("embedding", F.col("embedding").cast("array<float>")), F.col("id") % 20 == 0, k=10, list_size=30, task_rows=size).collect()))
+        for size in (400_000, 20))
+    assert whole == small and len(whole) == 300
+
+
 @pytest.mark.parametrize("most", [4_000, 15])
 def test_near_duplicate_vectors_equal_brute_force(spark, most):
     points, frame = _vectors(spark)
