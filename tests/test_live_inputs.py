@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from driftwood.operators import drift
 from driftwood.plans import streams, training
+from driftwood.sources import files
 from driftwood.sources.files import read_by_suffix, read_header_csv, read_zipped_csv, scan_csv
 from driftwood.streaming import hourly
 
@@ -121,3 +122,20 @@ def test_hourly_checks_are_the_same_in_one_run_and_over_growing_input(spark, sf0
         results.append({(r.check_hour, r.column): (r.n_current, r.drifted, round(r.score or 0, 9)) for r in table.collect()})
         assert table.count() == len(results[-1]) > 0
     assert results[0] == results[1]
+
+
+def test_files_with_the_same_header_are_described_by_one_of_them(spark, tmp_path, monkeypatch):
+    for i in range(6):
+        (tmp_path / f"a{i}.csv").write_text("x,y\n" + "1,2\n" * i)
+    (tmp_path / "b.csv").write_text("x,y,z\n1,2,3\n")
+    (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "notes.txt").write_text("x")
+    spark.range(4).write.parquet(f"{tmp_path}/p")
+    next((tmp_path / "p").glob("part-*.parquet")).rename(tmp_path / "p.parquet")
+    described = []
+    monkeypatch.setattr(files, "read_by_suffix", lambda spark, path: described.append(path) or read_by_suffix(spark, path))
+    found = {r.path.rsplit("/", 1)[1]: (r.format, r.n_rows, r.n_columns) for r in files.scan_by_extension(spark, str(tmp_path)).collect()}
+    assert len(described) == 4
+    assert {n: found[n] for n in ("b.csv", "empty.csv", "notes.txt")} == {"b.csv": ("csv", 1, 3), "empty.csv": ("csv", 0, 0), "notes.txt": (None, None, None)}
+    assert [found[f"a{i}.csv"] for i in range(6)] == [("csv", i, 2) for i in range(6)]
+    assert found["p.parquet"][::2] == ("parquet", 1)
