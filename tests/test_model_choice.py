@@ -106,3 +106,11 @@ def test_weak_segments_of_few_rows(spark, tmp_path):
     assert found["missing", "1"]["accuracy"] == 0 and found["missing", "1"]["n"] == 10
     assert found["missing", None]["accuracy_gap"] == pytest.approx(0.89 - 0.45)
     assert weak_segments(scored.limit(0), ["a", "b"], f"{tmp_path}/e").count() == 0
+
+
+def test_a_task_fits_a_bounded_number_of_rows(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(md, "FIT_ROWS", 100)
+    monkeypatch.setattr(md.GBTClassifier, "fit", lambda self, rows: fitted.append((rows.rdd.getNumPartitions(), rows.count())))
+    md.fit_classifier(spark.range(1000).coalesce(1).selectExpr("id % 7 + 0D AS x", "id % 2 AS y"), ["x"], "y")
+    assert fitted == [(10, 1000)]
