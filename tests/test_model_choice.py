@@ -114,3 +114,16 @@ def test_a_task_fits_a_bounded_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(md.GBTClassifier, "fit", lambda self, rows: fitted.append((rows.rdd.getNumPartitions(), rows.count())))
     md.fit_classifier(spark.range(1000).coalesce(1).selectExpr("id % 7 + 0D AS x", "id % 2 AS y"), ["x"], "y")
     assert fitted == [(10, 1000)]
+
+
+def test_the_rows_to_train_on_are_stored_once(spark, train_rows, tmp_path, monkeypatch):
+    read = []
+
+    def encode(spark, rows, *_):
+        read.append(rows.inputFiles())
+        raise InterruptedError
+
+    monkeypatch.setattr(training, "encode_training_rows", encode)
+    with pytest.raises(InterruptedError):
+        training.train_model(spark, train_rows, f"{tmp_path}/model")
+    assert read[0] and all(f"{tmp_path}/model_work/" in path for path in read[0])
