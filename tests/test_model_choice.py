@@ -127,3 +127,36 @@ def test_the_rows_to_train_on_are_stored_once(spark, train_rows, tmp_path, monke
     with pytest.raises(InterruptedError):
         training.train_model(spark, train_rows, f"{tmp_path}/model")
     assert read[0] and all(f"{tmp_path}/model_work/" in path for path in read[0])
+
+
+def _counted(spark, rows, schema):
+    """The rows, and a counter of how often one of them is read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return spark.createDataFrame(rows, schema).mapInPandas(count, schema), read
+
+
+def test_the_area_under_a_curve_scores_its_rows_once(spark):
+    scored, read = _counted(spark, [(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.9)], "label int, score double")
+    assert ev.roc_auc(scored).first()["roc_auc"] == 0.875
+    assert read.value == 4
+
+
+def test_robustness_scores_all_scenarios_together(spark, tmp_path):
+    class Model:
+        def score(self, rows):
+            score = F.col("age") / 100
+            return rows.withColumn("score", score).withColumn("prediction", (score >= 0.5).cast("int"))
+
+    schema = "id long, age double, y double"
+    base, read = _counted(spark, [(1, 10.0, 0.0), (2, 90.0, 1.0), (3, 20.0, None)], schema)
+    changed = [("turned", 1, 90.0, 0.0), ("turned", 2, 10.0, 1.3), ("unknown", 1, 10.0, 0.0)]
+    scenarios = spark.createDataFrame(changed, f"scenario string, {schema}")
+    found = training.model_robustness(spark, Model(), base, scenarios, ["turned"], str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in found) == [("baseline", 2, 1.0, 1.0, 0.0), ("turned", 2, 0.0, 0.0, 1.0)]
+    assert read.value == 3
