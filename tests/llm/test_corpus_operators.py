@@ -314,3 +314,18 @@ def test_near_duplicate_vectors_equal_brute_force(spark, most):
     assert len(rows) == 605 and all(rows[i].n_links == 0 and rows[i].kept for i in range(600, 605))
     assert [rows[i].n_links for i in range(600)] == (near.sum(axis=1) - 1).tolist()
     assert {rows[i].component_id for i in [0, *range(300, 340)]} == {0}
+
+
+def test_near_duplicate_search_sends_little_of_each_vector():
+    widths, tables = sign_hashing.table_shape(15_000_000, 0.9)
+    points = np.random.default_rng(5).standard_normal((400, 64)) * np.where(np.arange(64) < 3, 40, 1)
+    points[200:] = points[:200] + np.random.default_rng(6).standard_normal((200, 64)) * 2
+    unit = sign_hashing.unit_rows(points)
+    sketches = sign_hashing.sketch(unit)
+    # All tables together take less than six times the room of the vectors as floats.
+    assert tables * sketches.shape[1] <= 6 * 64 * 4
+    near = unit @ unit.T >= 0.9
+    np.fill_diagonal(near, False)
+    assert near.any() and sign_hashing.maybe_linked(sketches, None, 0.9)[near.any(axis=1)].all()
+    unrelated = sign_hashing.unit_rows(np.random.default_rng(7).standard_normal((2000, 64)))
+    assert sign_hashing.maybe_linked(sign_hashing.sketch(unrelated), None, 0.9).mean() < 0.01
