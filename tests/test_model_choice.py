@@ -160,3 +160,11 @@ def test_robustness_scores_all_scenarios_together(spark, tmp_path):
     found = training.model_robustness(spark, Model(), base, scenarios, ["turned"], str(tmp_path)).collect()
     assert sorted(tuple(r) for r in found) == [("baseline", 2, 1.0, 1.0, 0.0), ("turned", 2, 0.0, 0.0, 1.0)]
     assert read.value == 3
+
+
+def test_no_task_gets_far_more_rows_than_allowed(spark):
+    # Five partitions, but one of them holds nearly all rows.
+    uneven = spark.range(0, 4000, 1, 1).union(spark.range(4000, 4004, 1, 4))
+    sizes = [r["count"] for r in md.spread_rows(uneven, 1000).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4004 and max(sizes) <= 1010
+    assert md.spread_rows(uneven, 4000).rdd.getNumPartitions() == 5
